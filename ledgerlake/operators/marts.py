@@ -76,7 +76,7 @@ def turnover_detail(postings: DataFrame, islands: DataFrame, rate_days: DataFram
     daily = daily_legs(postings, lo, hi)
     versions = islands.select(
         F.col("account_rk").alias("_acc"), "valid_from", "valid_to", "island",
-        "char_type", "currency_rk", "currency_code")
+        "char_type", "currency_rk", "currency_code", "account_number")
     valid = daily.join(
         versions, (daily["account_rk"] == versions["_acc"])
         & daily["on_date"].between(versions["valid_from"], versions["valid_to"]))
@@ -87,7 +87,7 @@ def turnover_detail(postings: DataFrame, islands: DataFrame, rate_days: DataFram
                     "debet_amount",
                     convert_to_rub(F.col("debet_amount"), F.col("reduced_cource"))
                     .alias("debet_amount_rub"),
-                    "island", "char_type", "currency_rk", "currency_code"))
+                    "island", "char_type", "currency_rk", "currency_code", "account_number"))
 
 
 TURNOVER_COLUMNS = ["on_date", "account_rk", "credit_amount", "credit_amount_rub",
@@ -121,20 +121,24 @@ def rolled_balances(seed: DataFrame, detail: DataFrame, islands: DataFrame,
     island that starts on ``lo``. Within a day the movement sorts before the
     day row, so the day row carries the closing balance.
     """
+    no_text = F.lit(None).cast("string")
     seed_rows = seed.select(
         "account_rk", F.lit(lo).alias("island"), "on_date", F.lit(0).alias("ord"),
         zero_if_null(F.col("balance_out")).alias("mv"), "currency_rk",
-        F.col("balance_out").alias("stated"))
+        F.col("balance_out").alias("stated"), no_text.alias("char_type"),
+        no_text.alias("currency_code"), no_text.alias("account_number"))
     move_rows = detail.select(
         "account_rk", "island", "on_date", F.lit(1).alias("ord"),
         (sign_of(F.col("char_type"))
          * (zero_if_null(F.col("debet_amount")) - zero_if_null(F.col("credit_amount"))))
         .cast(MONEY).alias("mv"),
-        F.lit(None).cast("bigint").alias("currency_rk"), null_money().alias("stated"))
+        F.lit(None).cast("bigint").alias("currency_rk"), null_money().alias("stated"),
+        no_text.alias("char_type"), no_text.alias("currency_code"),
+        no_text.alias("account_number"))
     day_rows = islands.select(
         "account_rk", "island", F.explode(F.sequence("valid_from", "valid_to")).alias("on_date"),
         F.lit(2).alias("ord"), F.lit(0).cast(MONEY).alias("mv"), "currency_rk",
-        null_money().alias("stated"))
+        null_money().alias("stated"), "char_type", "currency_code", "account_number")
     rows = seed_rows.unionByName(move_rows).unionByName(day_rows)
     w = (Window.partitionBy("account_rk", "island").orderBy("on_date", "ord")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -142,15 +146,27 @@ def rolled_balances(seed: DataFrame, detail: DataFrame, islands: DataFrame,
     return (rows.withColumn("balance_out", F.when(F.col("ord") == 0, F.col("stated"))
                             .otherwise(running))
             .where(F.col("ord") != 1)
-            .select("on_date", "account_rk", "currency_rk", "balance_out"))
+            .select("on_date", "account_rk", "currency_rk", "balance_out", "island",
+                    "char_type", "currency_code", "account_number"))
 
 
 def revalue(balances: DataFrame, rate_days: DataFrame) -> DataFrame:
-    """Add ``balance_out_rub``: the balance at that day's rate of its currency."""
+    """Add ``balance_out_rub``: the balance at that day's rate of its currency.
+
+    Columns beyond the mart's own are kept after the five mart columns.
+    """
+    extra = [c for c in balances.columns if c not in BALANCE_COLUMNS]
     return (_with_rate(balances, rate_days)
             .select(*BALANCE_COLUMNS[:4],
                     convert_to_rub(F.col("balance_out"), F.col("reduced_cource"))
-                    .alias("balance_out_rub")))
+                    .alias("balance_out_rub"), *extra))
+
+
+def balance_detail(detail: DataFrame, islands: DataFrame, loaded_balances: DataFrame,
+                   rate_days: DataFrame, lo: dt.date) -> DataFrame:
+    """Balance rows with the version attributes of each day (NULL on seed rows)."""
+    seed = loaded_balances.where(F.col("on_date") == F.lit(lo - DAY))
+    return revalue(rolled_balances(seed, detail, islands, lo), rate_days)
 
 
 def balances(postings: DataFrame, accounts_ok: DataFrame, loaded_balances: DataFrame,
@@ -158,8 +174,8 @@ def balances(postings: DataFrame, accounts_ok: DataFrame, loaded_balances: DataF
     """Balance mart over [lo, hi] plus the seed day ``lo - 1``."""
     islands = account_islands(accounts_ok, lo, hi)
     detail = turnover_detail(postings, islands, rate_days, lo, hi)
-    seed = loaded_balances.where(F.col("on_date") == F.lit(lo - DAY))
-    return revalue(rolled_balances(seed, detail, islands, lo), rate_days)
+    return balance_detail(detail, islands, loaded_balances, rate_days, lo).select(
+        *BALANCE_COLUMNS)
 
 
 def balance_day(previous: DataFrame, day_turnover: DataFrame, accounts_ok: DataFrame,

@@ -30,6 +30,7 @@ class Ledger:
         self.feeds = Feeds(spark, folder)
         self.lo = lo
         self.hi = hi
+        self._memo: dict = {}
 
     # detail tables
     @cached_property
@@ -69,14 +70,37 @@ class Ledger:
         """Rate per currency and day from ``lo - 1`` to ``hi``, size-checked broadcast."""
         lo = lo or self.lo
         hi = hi or self.hi
-        return temporal.rate_lookup(self.rates, lo - DAY, hi)
+        key = ("rate_days", lo, hi)
+        if key not in self._memo:
+            self._memo[key] = temporal.rate_lookup(self.rates, lo - DAY, hi)
+        return self._memo[key]
+
+    def islands(self, lo: dt.date | None = None, hi: dt.date | None = None) -> DataFrame:
+        lo, hi = lo or self.lo, hi or self.hi
+        return temporal.account_islands(self.accounts_ok, lo, hi)
 
     # marts
-    def turnover(self, lo: dt.date | None = None, hi: dt.date | None = None) -> DataFrame:
+    def turnover_detail(self, lo: dt.date | None = None, hi: dt.date | None = None) -> DataFrame:
+        """Turnover rows with the version they were valued with (island, type, currency)."""
         lo, hi = lo or self.lo, hi or self.hi
-        return marts.turnover(self.postings, self.accounts_ok, self.rate_days(lo, hi), lo, hi)
+        key = ("turnover_detail", lo, hi)
+        if key not in self._memo:
+            self._memo[key] = marts.turnover_detail(
+                self.postings, self.islands(lo, hi), self.rate_days(lo, hi), lo, hi)
+        return self._memo[key]
 
-    def balance_mart(self, hi: dt.date | None = None) -> DataFrame:
+    def turnover(self, lo: dt.date | None = None, hi: dt.date | None = None) -> DataFrame:
+        return self.turnover_detail(lo, hi).select(*marts.TURNOVER_COLUMNS)
+
+    def balance_detail(self, hi: dt.date | None = None) -> DataFrame:
+        """Balance rows plus the day's version attributes (char_type, currency_code, ...)."""
         hi = hi or self.hi
-        return marts.balances(self.postings, self.accounts_ok, self.balances,
-                              self.rate_days(self.lo, hi), self.lo, hi)
+        key = ("balance_detail", hi)
+        if key not in self._memo:
+            self._memo[key] = marts.balance_detail(
+                self.turnover_detail(self.lo, hi), self.islands(self.lo, hi), self.balances,
+                self.rate_days(self.lo, hi), self.lo)
+        return self._memo[key]
+
+    def balance_mart(self, hi: dt.date | None = None) -> DataFrame:
+        return self.balance_detail(hi).select(*marts.BALANCE_COLUMNS)
