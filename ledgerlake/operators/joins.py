@@ -18,3 +18,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def ship_by_value(module) -> None:
+    """Send a module's Python functions to executors by value.
+
+    Executors then run pandas functions of the library even where the
+    package is not installed on their Python path.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)

@@ -17,6 +17,7 @@ balance loop becomes one running-sum window per validity island.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from ledgerlake.functions.money import (
     round_money,
     zero_if_null,
 )
+from ledgerlake.operators.joins import ship_by_value
 from ledgerlake.operators.temporal import account_islands
 
 DAY = dt.timedelta(days=1)
@@ -272,35 +274,39 @@ def _roll_account(pdf):
     import pandas as pd
 
     account = pdf["account_rk"].iloc[0]
-    seed = pdf[pdf["kind"] == "seed"]
     state: dict = {}
-    if len(seed):
-        value = seed["value"].iloc[0]
-        state[None if pd.isna(value) else value] = int(len(seed))
-    moves = {row.on_date: (row.debet, row.credit)
-             for row in pdf[pdf["kind"] == "move"].itertuples()}
-    versions = pdf[pdf["kind"] == "version"]
-    out = []
+    seed_day = None
+    moves: dict = {}
+    days: dict = {}
+    for row in pdf.itertuples(index=False):
+        if row.kind == "seed":
+            value = None if pd.isna(row.value) else row.value
+            state[value] = state.get(value, 0) + 1
+            seed_day = row.on_date
+        elif row.kind == "move":
+            moves[row.on_date] = (row.debet, row.credit)
+        else:
+            versions = days.setdefault(row.on_date, {})
+            sign = None if pd.isna(row.sign) else int(row.sign)
+            entry = versions.setdefault(row.version, (sign, []))
+            entry[1].append(None if pd.isna(row.rate) else row.rate)
     zero = decimal.Decimal(0)
-    previous_day = None
-    for day, on_day in versions.groupby("on_date", sort=True):
-        if previous_day is not None and (day - previous_day).days != 1:
-            state = {}
-        elif previous_day is None and len(seed) and (day - seed["on_date"].iloc[0]).days != 1:
+    out = []
+    previous_day = seed_day
+    for day in sorted(days):
+        if previous_day is None or (day - previous_day).days != 1:
             state = {}
         debet, credit = moves.get(day, (None, None))
         debet = zero if debet is None or pd.isna(debet) else debet
         credit = zero if credit is None or pd.isna(credit) else credit
         prev = state or {None: 1}
         new_state: dict = {}
-        for _, copies in on_day.groupby("version", sort=False):
-            sign = copies["sign"].iloc[0]
-            rates = [None if pd.isna(r) else r for r in copies["rate"]]
+        for sign, rates in days[day].values():
             for value, weight in prev.items():
-                if pd.isna(sign):
+                if sign is None:
                     closing = None
                 else:
-                    closing = (zero if value is None else value) + int(sign) * (debet - credit)
+                    closing = (zero if value is None else value) + sign * (debet - credit)
                 for rate in rates:
                     out.append((day, account, closing, rate, weight))
                 new_state[closing] = new_state.get(closing, 0) + weight * len(rates)
@@ -358,6 +364,7 @@ def balances_as_written(turnover_written: DataFrame, accounts: DataFrame,
         empty_num.alias("debet"), empty_num.alias("credit"), "version",
         sign_of(F.col("char_type")).alias("sign"), F.col("reduced_cource").alias("rate")))
     rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    ship_by_value(sys.modules[__name__])
     rolled = rows.groupBy("account_rk").applyInPandas(_roll_account, _ROLL_SCHEMA)
     daily = (rolled.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("weight"))))
              .select("on_date", "account_rk", F.lit(None).cast("bigint").alias("currency_rk"),

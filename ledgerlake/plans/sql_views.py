@@ -161,3 +161,67 @@ def with_ctes(*parts: str) -> str:
 
 MART_VIEWS = with_ctes(ACCOUNTS_CTE, POSTINGS_CTE, RATES_CTE, BALANCES_CTE, TURNOVER_CTE,
                        BALANCE_CTE)
+
+
+# Parity mode: the procedures' own joins, copies included.
+AS_WRITTEN_CTE = """
+aw_rates AS (SELECT * FROM rates WHERE data_actual_end_date IS NOT NULL),
+aw_legs AS (
+  SELECT p.oper_date AS on_date, p.credit_account_rk AS label, p.credit_account_rk AS side_rk,
+         p.credit_amount AS credit, CAST(NULL AS DECIMAL(23,8)) AS debet FROM postings p
+  UNION ALL
+  SELECT p.oper_date, p.credit_account_rk, p.debet_account_rk, NULL, p.debet_amount
+  FROM postings p
+), aw_turnover AS (
+  SELECT l.on_date, l.label AS account_rk,
+         CAST(SUM(l.credit) AS DECIMAL(23,8)) AS credit_amount,
+         CAST(ROUND(SUM(l.credit * COALESCE(r.reduced_cource, 1)), 8) AS DECIMAL(23,8))
+           AS credit_amount_rub,
+         CAST(SUM(l.debet) AS DECIMAL(23,8)) AS debet_amount,
+         CAST(ROUND(SUM(l.debet * COALESCE(r.reduced_cource, 1)), 8) AS DECIMAL(23,8))
+           AS debet_amount_rub
+  FROM aw_legs l
+  JOIN accounts a ON a.account_rk = l.side_rk
+   AND l.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+   AND date_trunc('month', a.data_actual_date) = date_trunc('month', l.on_date)
+  LEFT JOIN aw_rates r ON r.currency_rk = a.currency_rk
+   AND l.on_date BETWEEN r.data_actual_date AND r.data_actual_end_date
+  WHERE l.on_date BETWEEN DATE '2018-01-01' AND DATE '{hi}'
+  GROUP BY l.on_date, l.label
+), aw_vday AS (
+  SELECT CAST(g.d AS DATE) AS on_date, a.account_rk, a.char_type, a.currency_rk
+  FROM accounts a,
+       generate_series(CAST(greatest(a.data_actual_date, DATE '2018-01-01') AS TIMESTAMP),
+                       CAST(least(a.data_actual_end_date, DATE '{hi}') AS TIMESTAMP),
+                       INTERVAL 1 DAY) AS g(d)
+  WHERE a.data_actual_end_date IS NOT NULL
+), aw_balance AS (
+  SELECT b.on_date, b.account_rk, b.currency_rk, b.balance_out,
+         CAST(ROUND(b.balance_out * COALESCE(r.reduced_cource, 1), 8) AS DECIMAL(23,8))
+           AS balance_out_rub
+  FROM balances b LEFT JOIN aw_rates r ON r.currency_rk = b.currency_rk
+   AND b.on_date BETWEEN r.data_actual_date AND r.data_actual_end_date
+  WHERE b.on_date = DATE '2017-12-31'
+  UNION ALL
+  SELECT v.on_date, v.account_rk, CAST(NULL AS BIGINT),
+         CAST(COALESCE(p.balance_out, 0)
+              + CASE v.char_type WHEN 'А' THEN 1 WHEN 'П' THEN -1 END
+                * (COALESCE(t.debet_amount, 0) - COALESCE(t.credit_amount, 0))
+              AS DECIMAL(23,8)),
+         CAST(ROUND(CAST(COALESCE(p.balance_out, 0)
+              + CASE v.char_type WHEN 'А' THEN 1 WHEN 'П' THEN -1 END
+                * (COALESCE(t.debet_amount, 0) - COALESCE(t.credit_amount, 0))
+              AS DECIMAL(23,8)) * COALESCE(r.reduced_cource, 1), 8) AS DECIMAL(23,8))
+  FROM aw_vday v
+  LEFT JOIN aw_balance p ON p.account_rk = v.account_rk AND p.on_date = v.on_date - 1
+  LEFT JOIN aw_turnover t ON t.account_rk = v.account_rk AND t.on_date = v.on_date
+  LEFT JOIN aw_rates r ON r.currency_rk = v.currency_rk
+   AND v.on_date BETWEEN r.data_actual_date AND r.data_actual_end_date
+  WHERE v.on_date = (SELECT MAX(on_date) + 1 FROM aw_balance)
+)"""
+
+
+def as_written_views(hi: str) -> str:
+    """Loaded tables plus the parity-mode marts up to ``hi`` (ISO date)."""
+    return with_ctes(ACCOUNTS_CTE, POSTINGS_CTE, RATES_CTE, BALANCES_CTE,
+                     AS_WRITTEN_CTE.replace("{hi}", hi))
