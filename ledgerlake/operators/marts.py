@@ -372,3 +372,14 @@ def balances_as_written(turnover_written: DataFrame, accounts: DataFrame,
                      convert_to_rub(F.col("balance_out"), F.col("reduced_cource"))
                      .alias("balance_out_rub")))
     return seed_out.unionByName(daily)
+
+
+def attach_versions(turnover_rows: DataFrame, islands: DataFrame) -> DataFrame:
+    """Stored turnover rows with the island and type of the version valid that day."""
+    versions = islands.select(F.col("account_rk").alias("_acc"), "valid_from", "valid_to",
+                              "island", "char_type", "currency_rk", "currency_code",
+                              "account_number")
+    return (turnover_rows.join(
+        versions, (turnover_rows["account_rk"] == versions["_acc"])
+        & turnover_rows["on_date"].between(versions["valid_from"], versions["valid_to"]))
+        .drop("_acc", "valid_from", "valid_to"))
