@@ -13,6 +13,7 @@ from ledgerlake.plans.context import Ledger
 from ledgerlake.plans.sql_views import (
     ACCOUNTS_CTE,
     BALANCES_CTE,
+    LEDGER_CTE,
     POSTINGS_CTE,
     RATES_CTE,
     with_ctes,
@@ -72,8 +73,8 @@ def load_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return Ledger(spark, folder).ledger
 
 
-LOAD_LEDGER_SQL = """
-SELECT DISTINCT chapter, chapter_name, section_number, section_name, subsection_name,
+LOAD_LEDGER_SQL = with_ctes(LEDGER_CTE) + """
+SELECT chapter, chapter_name, section_number, section_name, subsection_name,
        ledger1_account, ledger1_account_name, ledger_account, ledger_account_name,
        characteristic, CAST(NULL AS INTEGER) AS is_resident,
        CAST(NULL AS INTEGER) AS is_reserve, CAST(NULL AS INTEGER) AS is_reserved,
@@ -85,4 +86,4 @@ SELECT DISTINCT chapter, chapter_name, section_number, section_name, subsection_
        CAST(NULL AS VARCHAR) AS max_term_measure,
        CAST(NULL AS VARCHAR) AS ledger_acc_full_name_translit,
        CAST(NULL AS VARCHAR) AS is_revaluation, CAST(NULL AS VARCHAR) AS is_correct
-FROM ledger_account"""
+FROM ledger_rows"""

@@ -154,13 +154,25 @@ spine AS (
 )"""
 
 
+# Loaded chart of accounts: one row per (ledger_account, start_date), the later
+# feed line winning (DuckDB numbers rows of a plain scan in file order).
+LEDGER_CTE = """
+ledger_lines AS (
+  SELECT *, row_number() OVER () AS pos FROM ledger_account
+), ledger_rows AS (
+  SELECT * EXCLUDE (pos, rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY ledger_account, start_date ORDER BY pos DESC) AS rn
+    FROM ledger_lines) WHERE rn = 1
+)"""
+
+
 def with_ctes(*parts: str) -> str:
     """Join CTE fragments into one WITH RECURSIVE clause."""
     return "WITH RECURSIVE " + ",".join(parts)
 
 
 MART_VIEWS = with_ctes(ACCOUNTS_CTE, POSTINGS_CTE, RATES_CTE, BALANCES_CTE, TURNOVER_CTE,
-                       BALANCE_CTE)
+                       BALANCE_CTE, LEDGER_CTE)
 
 
 # Parity mode: the procedures' own joins, copies included.
@@ -224,4 +236,4 @@ aw_legs AS (
 def as_written_views(hi: str) -> str:
     """Loaded tables plus the parity-mode marts up to ``hi`` (ISO date)."""
     return with_ctes(ACCOUNTS_CTE, POSTINGS_CTE, RATES_CTE, BALANCES_CTE,
-                     AS_WRITTEN_CTE.replace("{hi}", hi))
+                     AS_WRITTEN_CTE.replace("{hi}", hi), LEDGER_CTE)
