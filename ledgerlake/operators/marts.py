@@ -312,8 +312,11 @@ def _roll_account(pdf):
                 new_state[closing] = new_state.get(closing, 0) + weight * len(rates)
         state = new_state
         previous_day = day
-    return pd.DataFrame(out, columns=["on_date", "account_rk", "balance_out",
-                                      "reduced_cource", "weight"])
+    columns = ["on_date", "account_rk", "balance_out", "reduced_cource", "weight"]
+    if not out:
+        return pd.DataFrame({c: pd.Series([], dtype="int64" if c in ("account_rk", "weight")
+                                          else "object") for c in columns})
+    return pd.DataFrame(out, columns=columns)
 
 
 def balances_as_written(turnover_written: DataFrame, accounts: DataFrame,

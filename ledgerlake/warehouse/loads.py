@@ -94,7 +94,8 @@ def _replay_account(pdf):
         if any(o and f for o, f in zip(overlapping, from_batch)):
             return pd.DataFrame({"account_rk": [pdf["account_rk"].iloc[0]],
                                  "failed_batch": [batch]})
-    return pd.DataFrame({"account_rk": [], "failed_batch": []})
+    return pd.DataFrame({"account_rk": pd.Series([], dtype="int64"),
+                         "failed_batch": pd.Series([], dtype="object")})
 
 
 def first_failing_account_batch(feed: DataFrame) -> dt.date | None:
