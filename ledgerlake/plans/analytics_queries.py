@@ -197,7 +197,7 @@ WHERE b.on_date >= DATE '2018-01-01' GROUP BY ALL
 
 def fx_revaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Change in rouble balance of foreign accounts not explained by that day's movement."""
-    ledger = Ledger(spark, folder)
+    ledger = Ledger(spark, folder, share=True)
     rows = ledger.balance_detail()
     w = Window.partitionBy("account_rk").orderBy("on_date")
     prev = (rows.withColumn("prev_date", F.lag("on_date").over(w))
@@ -234,7 +234,7 @@ WHERE b.on_date >= DATE '2018-01-01' AND a.currency_code NOT IN ('810', '643')
 
 def dormant_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts valid at the end of the range with no turnover for 30 days or more."""
-    ledger = Ledger(spark, folder)
+    ledger = Ledger(spark, folder, share=True)
     end = F.lit(ledger.hi)
     valid = (ledger.accounts_ok.where(end.between(F.col("data_actual_date"),
                                                   F.col("data_actual_end_date")))
@@ -419,7 +419,7 @@ WHERE s.on_date IN (DATE '2018-01-31', DATE '2018-02-28')
 
 def balance_identity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Opening plus signed turnover equals closing, per account and fully covered month."""
-    ledger = Ledger(spark, folder)
+    ledger = Ledger(spark, folder, share=True)
     rows = ledger.balance_detail()
     month = F.trunc("on_date", "month")
     days = (rows.where(F.col("on_date") >= F.lit(ledger.lo))

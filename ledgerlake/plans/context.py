@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import ingest, marts, temporal
+from ledgerlake.session import shared_dir
 from ledgerlake.sources.feeds import Feeds
 
 # The business range the feeds cover: opening balances are stated on the
@@ -23,15 +24,31 @@ DAY = dt.timedelta(days=1)
 
 
 class Ledger:
+    """Loaded tables and marts of one feed folder.
+
+    With ``share=True`` the version islands and the turnover detail are
+    checkpointed to the shared folder the first time they are built, so a
+    query that consumes the turnover and the balances (which are derived
+    from it) computes the posting shuffles once instead of once per branch,
+    and its lineage restarts from the checkpoint after a lost executor.
+    """
+
     def __init__(self, spark: SparkSession, folder: str,
-                 lo: dt.date = RANGE_LO, hi: dt.date = RANGE_HI):
+                 lo: dt.date = RANGE_LO, hi: dt.date = RANGE_HI, share: bool = False):
         self.spark = spark
         self.folder = folder
         self.feeds = Feeds(spark, folder)
         self.lo = lo
         self.hi = hi
+        self.share = share
         self._memo: dict = {}
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.share:
+            return df
+        shared_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     # detail tables
     @cached_property
     def balances(self) -> DataFrame:
@@ -77,7 +94,10 @@ class Ledger:
 
     def islands(self, lo: dt.date | None = None, hi: dt.date | None = None) -> DataFrame:
         lo, hi = lo or self.lo, hi or self.hi
-        return temporal.account_islands(self.accounts_ok, lo, hi)
+        key = ("islands", lo, hi)
+        if key not in self._memo:
+            self._memo[key] = self._keep(temporal.account_islands(self.accounts_ok, lo, hi))
+        return self._memo[key]
 
     # marts
     def turnover_detail(self, lo: dt.date | None = None, hi: dt.date | None = None) -> DataFrame:
@@ -85,8 +105,8 @@ class Ledger:
         lo, hi = lo or self.lo, hi or self.hi
         key = ("turnover_detail", lo, hi)
         if key not in self._memo:
-            self._memo[key] = marts.turnover_detail(
-                self.postings, self.islands(lo, hi), self.rate_days(lo, hi), lo, hi)
+            self._memo[key] = self._keep(marts.turnover_detail(
+                self.postings, self.islands(lo, hi), self.rate_days(lo, hi), lo, hi))
         return self._memo[key]
 
     def turnover(self, lo: dt.date | None = None, hi: dt.date | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 Large tables are partitioned by their business date, so replacing a day
 (or a report period) rewrites only that partition through Spark's dynamic
 partition overwrite. A requested slice that recomputes to no rows is cleared
-by overwriting its partition with an empty frame. Small reference tables are
+by overwriting its partition with an empty frame. Small dimension tables are
 rewritten whole after their new contents are checkpointed.
 """
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import reporting_period
 from ledgerlake.operators import ingest, marts, temporal
@@ -269,4 +268,3 @@ def test_export_round_trip_keeps_nulls_decimals_and_text(spark, tmp_path):
     assert b"\r\n" in raw and b"E-" not in raw and "А".encode() in raw
     back = csv.read_by_header(spark, path, FORM101).collect()
     assert [tuple(r) for r in back] == [tuple(r) for r in rows.collect()]
-    assert F is not None
