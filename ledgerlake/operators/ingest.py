@@ -71,19 +71,14 @@ def _row_rule() -> F.Column:
 def load_accounts(feed: DataFrame) -> DataFrame:
     """Account versions keyed by (data_actual_date, account_rk) with a status.
 
-    The last line per key wins. ``status`` is the first broken rule, checked
-    in the order of ``ACCOUNT_RULES``, else ``'ok'``. Overlaps are searched
-    among the versions of one account that pass the row rules; both members
-    of an overlapping pair are flagged. Everything runs in one shuffle on
-    ``account_rk``: the key winner and the overlap test are two windows over
-    the same partitioning.
+    The last line per key wins (repeats of a key are cut to one per task
+    before the shuffle). ``status`` is the first broken rule, checked in the
+    order of ``ACCOUNT_RULES``, else ``'ok'``. Overlaps are searched among
+    the versions of one account that pass the row rules, in one window per
+    account over its keyed versions; both members of an overlapping pair
+    are flagged.
     """
-    by_account = Window.partitionBy("account_rk").orderBy(
-        F.col("data_actual_date"), F.col("line_no").desc())
-    winners = (feed.withColumn("_prev_start", F.lag("data_actual_date").over(by_account))
-               .where(F.col("_prev_start").isNull()
-                      | (F.col("_prev_start") != F.col("data_actual_date")))
-               .drop("_prev_start"))
+    winners = last_line_per_key(feed, ["data_actual_date", "account_rk"])
     ruled = winners.withColumn("_rule", _row_rule())
     candidate = F.col("_rule").isNull()
     ordered = Window.partitionBy("account_rk").orderBy("data_actual_date")
@@ -119,12 +114,12 @@ def consolidate_postings(feed: DataFrame) -> DataFrame:
     """Posting table after applying every file (load_date) in order.
 
     Lines of one file are added per key (NULL only when all are NULL); a key
-    stored by an earlier file is never replaced. The feed is shuffled once on
-    the posting key, and both aggregations reuse that partitioning. The key
-    holds both accounts and the date, so a hot account spreads evenly.
+    stored by an earlier file is never replaced. Repeated lines of a key are
+    summed map-side before the first shuffle, so even a key repeated
+    millions of times reaches the shuffle as one row per task and file; the
+    second shuffle only moves those per-file sums.
     """
-    per_file = (feed.repartition(*POSTING_KEY)
-                .groupBy(*POSTING_KEY, "load_date")
+    per_file = (feed.groupBy(*POSTING_KEY, "load_date")
                 .agg(F.sum("credit_amount").cast(MONEY).alias("credit_amount"),
                      F.sum("debet_amount").cast(MONEY).alias("debet_amount")))
     return (per_file.groupBy(*POSTING_KEY)

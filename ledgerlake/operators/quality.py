@@ -97,11 +97,11 @@ def validity_gaps(versions: DataFrame) -> DataFrame:
 def posting_duplicates(lines: DataFrame, key: list[str]) -> DataFrame:
     """Keys with more than one line: counts of lines, files and exact repeats.
 
-    Lines are shuffled once on the key; the three aggregation levels (exact
-    line, file, key) reuse that partitioning.
+    Exact repeats collapse map-side in the first aggregation, so a key
+    repeated many times never reaches one task as raw lines; the file and
+    key levels aggregate those counts.
     """
-    exact = (lines.repartition(*key)
-             .groupBy(*key, "load_date", "credit_amount", "debet_amount")
+    exact = (lines.groupBy(*key, "load_date", "credit_amount", "debet_amount")
              .agg(F.count(F.lit(1)).alias("copies")))
     files = exact.groupBy(*key, "load_date").agg(F.sum("copies").alias("lines"),
                                                  F.count(F.lit(1)).alias("distinct_lines"))

@@ -109,8 +109,15 @@ def first_failing_account_batch(feed: DataFrame) -> dt.date | None:
               & F.coalesce(F.col("account_number").rlike("^[0-9]{20}$"), F.lit(False))
               & F.coalesce(F.col("char_type").isin(ASSET, LIABILITY), F.lit(False))
               & F.coalesce(F.col("currency_code").rlike("^[0-9]{3}$"), F.lit(False)))
-    lines = feed.select("account_rk", "data_actual_date", "data_actual_end_date", "load_date",
-                        "line_no", F.coalesce(row_ok, F.lit(False)).alias("row_ok"))
+    # Within one batch only the last line of a key can win, so each
+    # (account, start, batch) is cut to that line before the per-account groups.
+    lines = (feed.select("account_rk", "data_actual_date", "data_actual_end_date", "load_date",
+                         "line_no", F.coalesce(row_ok, F.lit(False)).alias("row_ok"))
+             .groupBy("account_rk", "data_actual_date", "load_date")
+             .agg(F.max_by(F.struct("data_actual_end_date", "line_no", "row_ok"), "line_no")
+                  .alias("w"))
+             .select("account_rk", "data_actual_date", "w.data_actual_end_date", "load_date",
+                     "w.line_no", "w.row_ok"))
     ship_by_value(sys.modules[__name__])
     failed = lines.groupBy("account_rk").applyInPandas(_replay_account, _BATCH_SCHEMA)
     return failed.agg(F.min("failed_batch")).first()[0]

@@ -30,10 +30,10 @@ def test_turnover_scans_postings_once_and_pushes_the_range(spark, data_dir):
     assert "GreaterThanOrEqual(oper_date,2018-01-01)" in scans[0]
 
 
-def test_posting_consolidation_shuffles_once(spark, data_dir):
+def test_posting_repeats_collapse_before_the_shuffle(spark, data_dir):
     plan = _plan(mart_queries.turnover_range(spark, f"{data_dir}/sf0.001"))
-    below_scan = plan.split("posting.parquet")[0].rsplit("Generate inline", 1)[1]
-    assert below_scan.count("Exchange") == 1
+    near_scan = plan.split("posting.parquet")[0].rsplit("Exchange", 1)[1]
+    assert "partial_sum(credit_amount" in near_scan
 
 
 def test_listing_newest_first(spark, data_dir):
