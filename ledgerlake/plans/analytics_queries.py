@@ -470,3 +470,52 @@ FROM month_rows m
 JOIN balance_mart o ON o.account_rk = m.account_rk AND o.on_date = m.month - 1
 WHERE m.days = day(last_day(m.month)) AND m.types = 1
 """
+
+
+def turnover_by_currency_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rouble debit and credit turnover per account currency, with active accounts."""
+    detail = Ledger(spark, folder).turnover_detail()
+    return (detail.groupBy("on_date", "currency_rk")
+            .agg(F.sum(zero_if_null(F.col("debet_amount_rub"))).cast(MONEY).alias("debit_rub"),
+                 F.sum(zero_if_null(F.col("credit_amount_rub"))).cast(MONEY).alias("credit_rub"),
+                 F.count(F.lit(1)).alias("accounts")))
+
+
+TURNOVER_BY_CURRENCY_DAY_SQL = MART_VIEWS + """
+SELECT t.on_date, a.currency_rk,
+       CAST(SUM(COALESCE(t.debet_amount_rub, 0)) AS DECIMAL(23,8)) AS debit_rub,
+       CAST(SUM(COALESCE(t.credit_amount_rub, 0)) AS DECIMAL(23,8)) AS credit_rub,
+       COUNT(*) AS accounts
+FROM turnover t JOIN ok_accounts a ON a.account_rk = t.account_rk
+ AND t.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+GROUP BY ALL
+"""
+
+
+def account_type_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which an account's next ok version changes its type or currency."""
+    versions = Ledger(spark, folder).accounts_ok
+    w = Window.partitionBy("account_rk").orderBy("data_actual_date")
+    nxt = versions.select(
+        "account_rk", "char_type", "currency_code",
+        F.lead("data_actual_date").over(w).alias("change_date"),
+        F.lead("char_type").over(w).alias("new_char_type"),
+        F.lead("currency_code").over(w).alias("new_currency_code"))
+    return (nxt.where(F.col("change_date").isNotNull()
+                      & ((F.col("char_type") != F.col("new_char_type"))
+                         | (F.col("currency_code") != F.col("new_currency_code"))))
+            .select("account_rk", "change_date", F.col("char_type").alias("old_char_type"),
+                    "new_char_type", F.col("currency_code").alias("old_currency_code"),
+                    "new_currency_code"))
+
+
+ACCOUNT_TYPE_CHANGES_SQL = MART_VIEWS + """
+SELECT account_rk, change_date, char_type AS old_char_type, new_char_type,
+       currency_code AS old_currency_code, new_currency_code
+FROM (SELECT *, lead(data_actual_date) OVER w AS change_date,
+             lead(char_type) OVER w AS new_char_type,
+             lead(currency_code) OVER w AS new_currency_code
+      FROM ok_accounts WINDOW w AS (PARTITION BY account_rk ORDER BY data_actual_date))
+WHERE change_date IS NOT NULL
+  AND (char_type <> new_char_type OR currency_code <> new_currency_code)
+"""
