@@ -78,7 +78,7 @@ def account_islands(accounts: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     island and restart from zero after a gap.
     """
     lo_c, hi_c = F.lit(lo), F.lit(hi)
-    clipped = (accounts
+    clipped = (accounts.where(F.col("account_rk").isNotNull())
                .withColumn("valid_from", F.greatest(F.col("data_actual_date"), lo_c))
                .withColumn("valid_to", F.least(F.col("data_actual_end_date"), hi_c))
                .where(F.col("valid_from") <= F.col("valid_to")))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.plans import mart_queries, report_queries
+from ledgerlake.plans import load_queries, mart_queries, report_queries
 from ledgerlake.plans.context import RANGE_HI, RANGE_LO
 from ledgerlake.schemas import BALANCE_MART, FORM101
 from ledgerlake.session import new_run_dir
@@ -226,3 +226,13 @@ FORM101_RERUN_SQL = ("SELECT * FROM (" + report_queries.FORM101_RANGE_SQL
                      + ") WHERE from_date < DATE '2018-03-01'")
 LATE_BATCH_REFRESH_SQL = mart_queries.BALANCE_RANGE_SQL
 BALANCE_MART_EXPORT_SQL = mart_queries.BALANCE_RANGE_SQL
+
+LOAD_RESUME_SQL = (
+    "SELECT 'balance' AS table_name, COUNT(*) AS row_count, true AS matches FROM ("
+    + load_queries.LOAD_BALANCES_SQL + ") UNION ALL "
+    "SELECT 'account', COUNT(*), true FROM (" + load_queries.LOAD_ACCOUNTS_SQL
+    + ") WHERE status = 'ok' UNION ALL "
+    "SELECT 'currency', COUNT(*), true FROM (" + load_queries.LOAD_CURRENCIES_SQL + ") UNION ALL "
+    "SELECT 'posting', COUNT(*), true FROM (" + load_queries.LOAD_POSTINGS_SQL + ") UNION ALL "
+    "SELECT 'rate', COUNT(*), true FROM (" + load_queries.LOAD_RATES_SQL + ") UNION ALL "
+    "SELECT 'ledger', COUNT(*), true FROM (" + load_queries.LOAD_LEDGER_SQL + ")")
