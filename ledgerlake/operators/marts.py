@@ -386,3 +386,61 @@ def attach_versions(turnover_rows: DataFrame, islands: DataFrame) -> DataFrame:
         versions, (turnover_rows["account_rk"] == versions["_acc"])
         & turnover_rows["on_date"].between(versions["valid_from"], versions["valid_to"]))
         .drop("_acc", "valid_from", "valid_to"))
+
+
+def balances_from_legs(daily: DataFrame, islands: DataFrame, seed: DataFrame,
+                       rate_days: DataFrame, lo: dt.date) -> DataFrame:
+    """Balance rows (with the day's version attributes) straight from daily leg sums.
+
+    Calendar days of each version island, the day's movements (``daily_legs``
+    output, not yet checked against versions) and the seed are unioned and
+    shuffled once on the account. A first window carries each day row's
+    island and type onto that day's movement (movements on days without a
+    valid version are dropped); a second, RANGE-framed window sums the signed
+    movements per island up to and including each day. Both windows share the
+    one exchange on ``account_rk``.
+    """
+    no_text = F.lit(None).cast("string")
+    no_date = F.lit(None).cast("date")
+    no_long = F.lit(None).cast("bigint")
+    day_rows = islands.select(
+        "account_rk", F.explode(F.sequence("valid_from", "valid_to")).alias("on_date"),
+        F.lit(0).alias("ord"), F.lit("day").alias("kind"), "island", "char_type", "currency_rk",
+        "currency_code", "account_number", null_money().alias("credit"),
+        null_money().alias("debet"), null_money().alias("stated"))
+    move_rows = daily.select(
+        "account_rk", "on_date", F.lit(1).alias("ord"), F.lit("move").alias("kind"),
+        no_date.alias("island"), no_text.alias("char_type"), no_long.alias("currency_rk"),
+        no_text.alias("currency_code"), no_text.alias("account_number"),
+        F.col("credit_amount").alias("credit"), F.col("debet_amount").alias("debet"),
+        null_money().alias("stated"))
+    seed_rows = seed.select(
+        "account_rk", "on_date", F.lit(0).alias("ord"), F.lit("seed").alias("kind"),
+        F.lit(lo).alias("island"), no_text.alias("char_type"), "currency_rk",
+        no_text.alias("currency_code"), no_text.alias("account_number"),
+        null_money().alias("credit"), null_money().alias("debet"),
+        F.col("balance_out").alias("stated"))
+    rows = day_rows.unionByName(move_rows).unionByName(seed_rows)
+    is_day = F.col("kind") == "day"
+    upto = (Window.partitionBy("account_rk").orderBy("on_date", "ord")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = (rows
+               .withColumn("_day", F.last(F.when(is_day, F.col("on_date")), True).over(upto))
+               .withColumn("_island", F.last(F.when(is_day, F.col("island")), True).over(upto))
+               .withColumn("_type", F.last(F.when(is_day, F.col("char_type")), True).over(upto)))
+    valid = carried.where((F.col("kind") != "move") | (F.col("_day") == F.col("on_date")))
+    mv = (F.when(F.col("kind") == "seed", zero_if_null(F.col("stated")))
+          .when(F.col("kind") == "move",
+                sign_of(F.col("_type"))
+                * (zero_if_null(F.col("debet")) - zero_if_null(F.col("credit"))))
+          .otherwise(F.lit(0)).cast(MONEY))
+    island = F.when(F.col("kind") == "move", F.col("_island")).otherwise(F.col("island"))
+    through_day = (Window.partitionBy("account_rk", "island").orderBy("on_date")
+                   .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    summed = (valid.withColumn("island", island).withColumn("mv", mv)
+              .withColumn("balance_out", F.when(F.col("kind") == "seed", F.col("stated"))
+                          .otherwise(F.sum("mv").over(through_day).cast(MONEY)))
+              .where(F.col("kind") != "move")
+              .select("on_date", "account_rk", "currency_rk", "balance_out", "island",
+                      "char_type", "currency_code", "account_number"))
+    return revalue(summed, rate_days)

@@ -11,6 +11,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import ingest, marts, temporal
 from ledgerlake.session import shared_dir
@@ -117,9 +118,15 @@ class Ledger:
         hi = hi or self.hi
         key = ("balance_detail", hi)
         if key not in self._memo:
-            self._memo[key] = marts.balance_detail(
-                self.turnover_detail(self.lo, hi), self.islands(self.lo, hi), self.balances,
-                self.rate_days(self.lo, hi), self.lo)
+            islands, rate_days = self.islands(self.lo, hi), self.rate_days(self.lo, hi)
+            if self.share:
+                rows = marts.balance_detail(self.turnover_detail(self.lo, hi), islands,
+                                            self.balances, rate_days, self.lo)
+            else:
+                seed = self.balances.where(F.col("on_date") == F.lit(self.lo - DAY))
+                rows = marts.balances_from_legs(marts.daily_legs(self.postings, self.lo, hi),
+                                                islands, seed, rate_days, self.lo)
+            self._memo[key] = rows
         return self._memo[key]
 
     def balance_mart(self, hi: dt.date | None = None) -> DataFrame:
