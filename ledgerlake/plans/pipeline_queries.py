@@ -101,6 +101,8 @@ def month_close(spark: SparkSession, folder: str) -> DataFrame:
     lo, hi = RANGE_LO, dt.date(2018, 1, 31)
     export = f"{wh.root}/export/form101"
     try:
+        with audit.stage("warehouse init"):
+            wh.initialize()
         _lenient_load(spark, folder, wh, audit)
         publish.build_seed(wh, audit, lo)
         publish.build_turnover(wh, audit, lo, hi)

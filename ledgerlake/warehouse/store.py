@@ -78,6 +78,11 @@ class Warehouse:
                 writer = writer.partitionBy(part)
             writer.parquet(self.path(name))
 
+    def initialize(self) -> None:
+        """Create every warehouse table empty and typed, leaving existing ones as they are."""
+        for name in SCHEMAS:
+            self.create(name)
+
     def overwrite(self, name: str, rows: DataFrame) -> int:
         """Replace the whole table; returns the rows written.
 
