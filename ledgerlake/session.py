@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,8 +58,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the shared folder for one run's tables."""
-    path = f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unused folder name under the shared folder for one run's tables.
+
+    Spark creates the folder when the run first writes into it.
+    """
+    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
