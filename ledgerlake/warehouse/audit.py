@@ -28,8 +28,8 @@ class AuditLog:
     def start(self, stage: str) -> None:
         self.event(f"{stage}: started")
 
-    def end(self, stage: str, rows: int) -> None:
-        self.event(f"{stage}: finished, {rows} rows written")
+    def end(self, stage: str, rows: int, note: str = "") -> None:
+        self.event(f"{stage}: finished, {rows} rows written" + (f"; {note}" if note else ""))
 
     def error(self, stage: str, exc: BaseException) -> None:
         self.event(f"{stage}: failed: {type(exc).__name__}: {exc}"[:4000])
@@ -53,6 +53,7 @@ class _Stage:
         self.log = log
         self.name = name
         self.rows = 0
+        self.note = ""
 
     def __enter__(self):
         self.log.start(self.name)
@@ -60,7 +61,7 @@ class _Stage:
 
     def __exit__(self, kind, exc, tb):
         if exc is None:
-            self.log.end(self.name, self.rows)
+            self.log.end(self.name, self.rows, self.note)
         else:
             self.log.error(self.name, exc)
         return False

@@ -134,16 +134,16 @@ class Loader:
         self.feeds = feeds
         self.audit = audit
         self.strict = strict
+        self.notes: dict[str, str] = {}
 
     def load_balances(self) -> int:
         feed = self.feeds.opening_balance
         rejected = ingest.rejected_balances(feed).select("line_no").orderBy("line_no")
         bad = [r[0] for r in rejected.limit(1000).collect()]
-        if bad:
-            self.audit.event(f"load_balances: rejected lines {bad}")
-            if self.strict:
-                raise LoadFailed(f"opening_balance: {len(bad)} line(s) with an invalid date")
+        if bad and self.strict:
+            raise LoadFailed(f"opening_balance: lines with an invalid date, line_no {bad}")
         upsert(self.warehouse, "balance", ingest.load_balances(feed))
+        self.notes["load_balances"] = f"rejected line_no {bad}" if bad else ""
         return self.warehouse.count("balance")
 
     def load_accounts(self) -> int:
@@ -179,6 +179,7 @@ class Loader:
     def run(self, name: str) -> int:
         with self.audit.stage(name) as stage:
             stage.rows = getattr(self, name)()
+            stage.note = self.notes.get(name, "")
         return stage.rows
 
 

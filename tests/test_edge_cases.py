@@ -208,7 +208,7 @@ def test_strict_account_load_stops_at_bad_batch(spark, tmp_path):
     with pytest.raises(LoadFailed):
         Loader(wh, Feeds(spark, folder), audit).run("load_accounts")
     assert [r.account_rk for r in wh.read("account").collect()] == [1]
-    assert any("failed" in text for _, _, text, _ in audit.events)
+    assert [text.split(":")[1].strip() for _, _, text, _ in audit.events] == ["started", "failed"]
 
 
 def test_csv_positional_keeps_text(spark, tmp_path):
