@@ -389,16 +389,21 @@ def attach_versions(turnover_rows: DataFrame, islands: DataFrame) -> DataFrame:
 
 
 def balances_from_legs(daily: DataFrame, islands: DataFrame, seed: DataFrame,
-                       rate_days: DataFrame, lo: dt.date) -> DataFrame:
+                       rate_days: DataFrame, lo: dt.date, keep_moves: bool = False) -> DataFrame:
     """Balance rows (with the day's version attributes) straight from daily leg sums.
 
     Calendar days of each version island, the day's movements (``daily_legs``
     output, not yet checked against versions) and the seed are unioned and
     shuffled once on the account. A first window carries each day row's
-    island and type onto that day's movement (movements on days without a
-    valid version are dropped); a second, RANGE-framed window sums the signed
-    movements per island up to and including each day. Both windows share the
-    one exchange on ``account_rk``.
+    island, type and currency onto that day's movement (movements on days
+    without a valid version are dropped); a second, RANGE-framed window sums
+    the signed movements per island up to and including each day. Both
+    windows share the one exchange on ``account_rk``.
+
+    With ``keep_moves`` the valid movement rows are returned too (``kind`` is
+    ``'move'``), valued in roubles by the same rate join: they are exactly the
+    turnover mart's rows, so a report can take balances and turnover from one
+    plan.
     """
     no_text = F.lit(None).cast("string")
     no_date = F.lit(None).cast("date")
@@ -422,25 +427,51 @@ def balances_from_legs(daily: DataFrame, islands: DataFrame, seed: DataFrame,
         F.col("balance_out").alias("stated"))
     rows = day_rows.unionByName(move_rows).unionByName(seed_rows)
     is_day = F.col("kind") == "day"
+    is_move = F.col("kind") == "move"
     upto = (Window.partitionBy("account_rk").orderBy("on_date", "ord")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = (rows
-               .withColumn("_day", F.last(F.when(is_day, F.col("on_date")), True).over(upto))
-               .withColumn("_island", F.last(F.when(is_day, F.col("island")), True).over(upto))
-               .withColumn("_type", F.last(F.when(is_day, F.col("char_type")), True).over(upto)))
-    valid = carried.where((F.col("kind") != "move") | (F.col("_day") == F.col("on_date")))
+
+    def carried(name: str):
+        return F.last(F.when(is_day, F.col(name)), True).over(upto)
+
+    marked = (rows.withColumn("_day", carried("on_date"))
+              .withColumn("_island", carried("island"))
+              .withColumn("_type", carried("char_type"))
+              .withColumn("_currency", carried("currency_rk"))
+              .withColumn("_code", carried("currency_code"))
+              .withColumn("_number", carried("account_number")))
+    valid = marked.where(~is_move | (F.col("_day") == F.col("on_date")))
     mv = (F.when(F.col("kind") == "seed", zero_if_null(F.col("stated")))
-          .when(F.col("kind") == "move",
-                sign_of(F.col("_type"))
+          .when(is_move, sign_of(F.col("_type"))
                 * (zero_if_null(F.col("debet")) - zero_if_null(F.col("credit"))))
           .otherwise(F.lit(0)).cast(MONEY))
-    island = F.when(F.col("kind") == "move", F.col("_island")).otherwise(F.col("island"))
+
+    def from_day(name: str):
+        return F.when(is_move, F.col("_" + name)).otherwise(F.col(name))
+
     through_day = (Window.partitionBy("account_rk", "island").orderBy("on_date")
                    .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    summed = (valid.withColumn("island", island).withColumn("mv", mv)
+    summed = (valid.withColumn("island", from_day("island")).withColumn("mv", mv)
+              .withColumn("char_type", F.when(is_move, F.col("_type"))
+                          .otherwise(F.col("char_type")))
+              .withColumn("currency_rk", F.when(is_move, F.col("_currency"))
+                          .otherwise(F.col("currency_rk")))
+              .withColumn("currency_code", F.when(is_move, F.col("_code"))
+                          .otherwise(F.col("currency_code")))
+              .withColumn("account_number", F.when(is_move, F.col("_number"))
+                          .otherwise(F.col("account_number")))
               .withColumn("balance_out", F.when(F.col("kind") == "seed", F.col("stated"))
-                          .otherwise(F.sum("mv").over(through_day).cast(MONEY)))
-              .where(F.col("kind") != "move")
-              .select("on_date", "account_rk", "currency_rk", "balance_out", "island",
-                      "char_type", "currency_code", "account_number"))
-    return revalue(summed, rate_days)
+                          .when(is_day, F.sum("mv").over(through_day).cast(MONEY))))
+    if not keep_moves:
+        return revalue(summed.where(~is_move).select(
+            "on_date", "account_rk", "currency_rk", "balance_out", "island", "char_type",
+            "currency_code", "account_number"), rate_days)
+    rate = F.col("reduced_cource")
+    return (_with_rate(summed, rate_days)
+            .select("kind", "on_date", "account_rk", "currency_rk", "balance_out",
+                    convert_to_rub(F.col("balance_out"), rate).alias("balance_out_rub"),
+                    F.col("credit").alias("credit_amount"),
+                    convert_to_rub(F.col("credit"), rate).alias("credit_amount_rub"),
+                    F.col("debet").alias("debet_amount"),
+                    convert_to_rub(F.col("debet"), rate).alias("debet_amount_rub"),
+                    "island", "char_type", "currency_code", "account_number"))

@@ -44,45 +44,92 @@ def ledger_by_month(ledger: DataFrame, first: dt.date, last: dt.date) -> DataFra
             .agg(F.max_by("chapter", "start_date").alias("chapter")))
 
 
-def _account_month_figures(accounts_ok: DataFrame, balance_mart: DataFrame,
-                           turnover_mart: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Per (month, account): version attributes and the four rouble measures."""
-    last_day = F.last_day(F.lit(last))
-    versions = accounts_ok.select(
+def _version_months(accounts_ok: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """One row per (month, ok version) for the months each version overlaps."""
+    return accounts_ok.select(
         F.explode(_months_overlapping(F.col("data_actual_date"), F.col("data_actual_end_date"),
                                       first, last)).alias("from_date"),
         "account_rk", F.col("data_actual_date").alias("vstart"),
         ledger_prefix(F.col("account_number")).cast("int").alias("prefix"),
         (F.col("char_type") == ASSET).alias("asset"),
         is_rouble(F.col("currency_code")).alias("rub"),
-        null_money().alias("bal_in"), null_money().alias("bal_out"), null_money().alias("deb"), null_money().alias("cre"))
-    blank = [F.lit(None).cast("date").alias("vstart"), F.lit(None).cast("int").alias("prefix"),
-             F.lit(None).cast("boolean").alias("asset"), F.lit(None).cast("boolean").alias("rub")]
+        null_money().alias("bal_in"), null_money().alias("bal_out"), null_money().alias("deb"),
+        null_money().alias("cre"))
+
+
+def _no_version() -> list:
+    return [F.lit(None).cast("date").alias("vstart"), F.lit(None).cast("int").alias("prefix"),
+            F.lit(None).cast("boolean").alias("asset"), F.lit(None).cast("boolean").alias("rub")]
+
+
+def _by_account_month(versions: DataFrame, amounts: DataFrame, first: dt.date,
+                      last: dt.date) -> DataFrame:
+    """Versions and amounts gathered per (month, account) by one aggregation."""
+    rows = versions.unionByName(amounts)
+    return (rows.where(F.col("from_date").between(F.lit(first), F.lit(last)))
+            .groupBy("from_date", "account_rk")
+            .agg(F.max("vstart").alias("vstart"),
+                 F.max_by("prefix", "vstart").alias("prefix"),
+                 F.max_by("asset", "vstart").alias("asset"),
+                 F.max_by("rub", "vstart").alias("rub"),
+                 F.sum("bal_in").alias("bal_in"), F.sum("bal_out").alias("bal_out"),
+                 F.sum("deb").alias("deb"), F.sum("cre").alias("cre"))
+            .where(F.col("vstart").isNotNull()))
+
+
+def _account_month_figures(accounts_ok: DataFrame, balance_mart: DataFrame,
+                           turnover_mart: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Per (month, account): version attributes and the four rouble measures."""
+    last_day = F.last_day(F.lit(last))
     month_ends = balance_mart.where(
         (F.col("on_date") == F.last_day("on_date"))
         & F.col("on_date").between(F.lit(first - _DAY), last_day))
     opening = month_ends.select(
-        F.date_add("on_date", 1).alias("from_date"), "account_rk", *blank,
+        F.date_add("on_date", 1).alias("from_date"), "account_rk", *_no_version(),
         F.col("balance_out_rub").alias("bal_in"), null_money().alias("bal_out"),
         null_money().alias("deb"), null_money().alias("cre"))
     closing = month_ends.select(
-        F.trunc("on_date", "month").alias("from_date"), "account_rk", *blank,
+        F.trunc("on_date", "month").alias("from_date"), "account_rk", *_no_version(),
         null_money().alias("bal_in"), F.col("balance_out_rub").alias("bal_out"),
         null_money().alias("deb"), null_money().alias("cre"))
     moves = turnover_mart.where(F.col("on_date").between(F.lit(first), last_day)).select(
-        F.trunc("on_date", "month").alias("from_date"), "account_rk", *blank,
+        F.trunc("on_date", "month").alias("from_date"), "account_rk", *_no_version(),
         null_money().alias("bal_in"), null_money().alias("bal_out"),
         F.col("debet_amount_rub").alias("deb"), F.col("credit_amount_rub").alias("cre"))
-    rows = versions.unionByName(opening).unionByName(closing).unionByName(moves)
-    return (rows.where(F.col("from_date").between(F.lit(first), F.lit(last)))
-            .groupBy("from_date", "account_rk")
-            .agg(F.max("vstart").alias("vstart"),
-                 F.max_by("prefix", "vstart").alias("prefix"),
-                 F.max_by("asset", "vstart").alias("asset"),
-                 F.max_by("rub", "vstart").alias("rub"),
-                 F.sum("bal_in").alias("bal_in"), F.sum("bal_out").alias("bal_out"),
-                 F.sum("deb").alias("deb"), F.sum("cre").alias("cre"))
-            .where(F.col("vstart").isNotNull()))
+    amounts = opening.unionByName(closing).unionByName(moves)
+    return _by_account_month(_version_months(accounts_ok, first, last), amounts, first, last)
+
+
+def _figures_from_rows(accounts_ok: DataFrame, rows: DataFrame, first: dt.date,
+                       last: dt.date) -> DataFrame:
+    """As ``_account_month_figures``, from combined balance and movement rows.
+
+    ``rows`` is ``marts.balances_from_legs(..., keep_moves=True)``. Each row is
+    read once: a month-end balance gives the closing figure of its month and
+    the opening figure of the next, a movement its month's turnover.
+    """
+    zero_rows = F.array().cast(
+        "array<struct<from_date:date,bal_in:decimal(23,8),bal_out:decimal(23,8),"
+        "deb:decimal(23,8),cre:decimal(23,8)>>")
+    blank = null_money()
+    month_end = (F.col("kind") != "move") & (F.col("on_date") == F.last_day("on_date"))
+    balance_entries = F.array(
+        F.struct(F.trunc("on_date", "month").alias("from_date"), blank.alias("bal_in"),
+                 F.col("balance_out_rub").alias("bal_out"), blank.alias("deb"),
+                 blank.alias("cre")),
+        F.struct(F.date_add("on_date", 1).alias("from_date"),
+                 F.col("balance_out_rub").alias("bal_in"), blank.alias("bal_out"),
+                 blank.alias("deb"), blank.alias("cre")))
+    move_entries = F.array(
+        F.struct(F.trunc("on_date", "month").alias("from_date"), blank.alias("bal_in"),
+                 blank.alias("bal_out"), F.col("debet_amount_rub").alias("deb"),
+                 F.col("credit_amount_rub").alias("cre")))
+    entries = (F.when(F.col("kind") == "move", move_entries)
+               .when(month_end, balance_entries).otherwise(zero_rows))
+    amounts = (rows.select("account_rk", F.inline(entries))
+               .select("from_date", "account_rk", *_no_version(), "bal_in", "bal_out", "deb",
+                       "cre"))
+    return _by_account_month(_version_months(accounts_ok, first, last), amounts, first, last)
 
 
 def _measure_columns(parts: dict[str, Column], rub: Column) -> list[Column]:
@@ -109,11 +156,8 @@ def _finish(grouped: DataFrame) -> DataFrame:
     return grouped.select(*cols)
 
 
-def form101(accounts_ok: DataFrame, ledger: DataFrame, balance_mart: DataFrame,
-            turnover_mart: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
-    """Form 101 rows for every month from ``first_month`` to ``last_month`` (first days)."""
-    figures = _account_month_figures(accounts_ok, balance_mart, turnover_mart,
-                                     first_month, last_month)
+def _report(figures: DataFrame, ledger: DataFrame, first_month: dt.date,
+            last_month: dt.date) -> DataFrame:
     ledgers = broadcast_if_small(ledger_by_month(ledger, first_month, last_month))
     joined = figures.join(ledgers, (figures["from_date"] == ledgers["from_date"])
                           & (figures["prefix"] == ledgers["ledger_account"]), "left")
@@ -129,6 +173,21 @@ def form101(accounts_ok: DataFrame, ledger: DataFrame, balance_mart: DataFrame,
     return _finish(grouped)
 
 
+def form101(accounts_ok: DataFrame, ledger: DataFrame, balance_mart: DataFrame,
+            turnover_mart: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
+    """Form 101 rows for every month from ``first_month`` to ``last_month`` (first days)."""
+    figures = _account_month_figures(accounts_ok, balance_mart, turnover_mart,
+                                     first_month, last_month)
+    return _report(figures, ledger, first_month, last_month)
+
+
+def form101_from_rows(accounts_ok: DataFrame, ledger: DataFrame, rows: DataFrame,
+                      first_month: dt.date, last_month: dt.date) -> DataFrame:
+    """Form 101 from combined balance and movement rows (one plan, read once)."""
+    figures = _figures_from_rows(accounts_ok, rows, first_month, last_month)
+    return _report(figures, ledger, first_month, last_month)
+
+
 def form101_as_written(accounts: DataFrame, ledger: DataFrame, balance_mart: DataFrame,
                        turnover_mart: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     """Form 101 as the original report query computes it, for one period.

@@ -129,5 +129,13 @@ class Ledger:
             self._memo[key] = rows
         return self._memo[key]
 
+    def mart_rows(self, hi: dt.date | None = None) -> DataFrame:
+        """Balance rows and valued turnover rows of [lo, hi] from one plan (``kind`` tells)."""
+        hi = hi or self.hi
+        seed = self.balances.where(F.col("on_date") == F.lit(self.lo - DAY))
+        return marts.balances_from_legs(marts.daily_legs(self.postings, self.lo, hi),
+                                        self.islands(self.lo, hi), seed,
+                                        self.rate_days(self.lo, hi), self.lo, keep_moves=True)
+
     def balance_mart(self, hi: dt.date | None = None) -> DataFrame:
         return self.balance_detail(hi).select(*marts.BALANCE_COLUMNS)
