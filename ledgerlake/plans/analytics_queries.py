@@ -196,23 +196,35 @@ WHERE b.on_date >= DATE '2018-01-01' GROUP BY ALL
 
 
 def fx_revaluation(spark: SparkSession, folder: str) -> DataFrame:
-    """Change in rouble balance of foreign accounts not explained by that day's movement."""
-    ledger = Ledger(spark, folder, share=True)
-    rows = ledger.balance_detail()
-    w = Window.partitionBy("account_rk").orderBy("on_date")
-    prev = (rows.withColumn("prev_date", F.lag("on_date").over(w))
-            .withColumn("prev_rub", F.lag("balance_out_rub").over(w)))
-    moves = ledger.turnover().select("on_date", "account_rk", "debet_amount_rub",
-                                     "credit_amount_rub")
-    foreign = prev.where((F.col("on_date") >= F.lit(ledger.lo))
+    """Change in rouble balance of foreign accounts not explained by that day's movement.
+
+    Balance and movement rows come from one plan; within each account, ordered
+    by day with the movement before the day's balance, the previous balance
+    row and the same day's movement are read from the preceding rows.
+    """
+    ledger = Ledger(spark, folder)
+    rows = ledger.mart_rows()
+    order = F.when(F.col("kind") == "seed", 0).when(F.col("kind") == "move", 1).otherwise(2)
+    before = (Window.partitionBy("account_rk").orderBy("on_date", "_order")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    is_move = F.col("kind") == "move"
+    prev_balance = F.last(F.when(~is_move, F.struct("on_date", "balance_out_rub")), True)
+    last_move = F.last(F.when(is_move, F.struct("on_date", "debet_amount_rub",
+                                                  "credit_amount_rub")), True)
+    marked = (rows.withColumn("_order", order)
+              .withColumn("_prev", prev_balance.over(before))
+              .withColumn("_move", last_move.over(before)))
+    same_day = F.col("_move.on_date") == F.col("on_date")
+    deb = F.when(same_day, F.col("_move.debet_amount_rub"))
+    cre = F.when(same_day, F.col("_move.credit_amount_rub"))
+    reval = (F.col("balance_out_rub") - F.col("_prev.balance_out_rub")
+             - sign_of(F.col("char_type")) * (zero_if_null(deb) - zero_if_null(cre)))
+    return (marked.where((F.col("kind") == "day") & (F.col("on_date") >= F.lit(ledger.lo))
                          & ~is_rouble(F.col("currency_code"))
-                         & (F.col("prev_date") == F.date_sub("on_date", 1))
-                         & F.col("balance_out_rub").isNotNull() & F.col("prev_rub").isNotNull())
-    joined = foreign.join(moves, ["on_date", "account_rk"], "left")
-    reval = (F.col("balance_out_rub") - F.col("prev_rub")
-             - sign_of(F.col("char_type")) * (zero_if_null(F.col("debet_amount_rub"))
-                                               - zero_if_null(F.col("credit_amount_rub"))))
-    return joined.select("on_date", "account_rk", round_money(reval).alias("reval"))
+                         & (F.col("_prev.on_date") == F.date_sub("on_date", 1))
+                         & F.col("balance_out_rub").isNotNull()
+                         & F.col("_prev.balance_out_rub").isNotNull())
+            .select("on_date", "account_rk", round_money(reval).alias("reval")))
 
 
 FX_REVALUATION_SQL = MART_VIEWS + """
@@ -233,22 +245,27 @@ WHERE b.on_date >= DATE '2018-01-01' AND a.currency_code NOT IN ('810', '643')
 
 
 def dormant_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Accounts valid at the end of the range with no turnover for 30 days or more."""
-    ledger = Ledger(spark, folder, share=True)
+    """Accounts valid at the end of the range with no turnover for 30 days or more.
+
+    Last activity and the closing balance are one aggregation per account
+    over the combined balance and movement rows.
+    """
+    ledger = Ledger(spark, folder)
     end = F.lit(ledger.hi)
-    valid = (ledger.accounts_ok.where(end.between(F.col("data_actual_date"),
-                                                  F.col("data_actual_end_date")))
-             .select("account_rk"))
-    last_active = ledger.turnover().groupBy("account_rk").agg(
-        F.max("on_date").alias("last_active"))
-    closing = (ledger.balance_mart().where(F.col("on_date") == end)
-               .select("account_rk", "balance_out"))
+    rows = ledger.mart_rows()
+    per_account = rows.groupBy("account_rk").agg(
+        F.max(F.when(F.col("kind") == "move", F.col("on_date"))).alias("last_active"),
+        F.max(F.when((F.col("kind") == "day") & (F.col("on_date") == end), True))
+        .alias("valid_at_end"),
+        F.max_by(F.col("balance_out"),
+                 F.when((F.col("kind") == "day") & (F.col("on_date") == end), 1)
+                 .otherwise(0)).alias("closing"))
     idle = F.datediff(end, F.coalesce(F.col("last_active"), F.lit(ledger.lo - DAY)))
-    return (valid.join(last_active, "account_rk", "left")
+    return (per_account.where(F.col("valid_at_end"))
             .withColumn("idle_days", idle)
             .where(F.col("idle_days") >= DORMANT_DAYS)
-            .join(closing, "account_rk", "left")
-            .select("account_rk", "last_active", "idle_days", "balance_out"))
+            .select("account_rk", "last_active", "idle_days",
+                    F.col("closing").alias("balance_out")))
 
 
 DORMANT_ACCOUNTS_SQL = MART_VIEWS + """
