@@ -388,8 +388,12 @@ def attach_versions(turnover_rows: DataFrame, islands: DataFrame) -> DataFrame:
         .drop("_acc", "valid_from", "valid_to"))
 
 
+VERSION_ATTRIBUTES = ("char_type", "currency_rk", "currency_code", "account_number")
+
+
 def balances_from_legs(daily: DataFrame, islands: DataFrame, seed: DataFrame,
-                       rate_days: DataFrame, lo: dt.date, keep_moves: bool = False) -> DataFrame:
+                       rate_days: DataFrame, lo: dt.date, keep_moves: bool = False,
+                       attributes: tuple[str, ...] = VERSION_ATTRIBUTES) -> DataFrame:
     """Balance rows (with the day's version attributes) straight from daily leg sums.
 
     Calendar days of each version island, the day's movements (``daily_legs``
@@ -403,46 +407,48 @@ def balances_from_legs(daily: DataFrame, islands: DataFrame, seed: DataFrame,
     With ``keep_moves`` the valid movement rows are returned too (``kind`` is
     ``'move'``), valued in roubles by the same rate join: they are exactly the
     turnover mart's rows, so a report can take balances and turnover from one
-    plan.
+    plan. ``attributes`` are the version columns carried onto each row
+    (``char_type`` and ``currency_rk`` are always needed); carrying fewer
+    keeps the shuffled and sorted rows narrow.
     """
+    attributes = tuple(dict.fromkeys(("char_type", "currency_rk") + tuple(attributes)))
     no_text = F.lit(None).cast("string")
     no_date = F.lit(None).cast("date")
     no_long = F.lit(None).cast("bigint")
+    def blank(name: str):
+        return (no_long if name == "currency_rk" else no_text).alias(name)
+
     day_rows = islands.select(
         "account_rk", F.explode(F.sequence("valid_from", "valid_to")).alias("on_date"),
-        F.lit(0).alias("ord"), F.lit("day").alias("kind"), "island", "char_type", "currency_rk",
-        "currency_code", "account_number", null_money().alias("credit"),
-        null_money().alias("debet"), null_money().alias("stated"))
+        F.lit(0).alias("ord"), F.lit("day").alias("kind"), "island", *attributes,
+        null_money().alias("credit"), null_money().alias("debet"), null_money().alias("stated"))
     move_rows = daily.select(
         "account_rk", "on_date", F.lit(1).alias("ord"), F.lit("move").alias("kind"),
-        no_date.alias("island"), no_text.alias("char_type"), no_long.alias("currency_rk"),
-        no_text.alias("currency_code"), no_text.alias("account_number"),
+        no_date.alias("island"), *[blank(a) for a in attributes],
         F.col("credit_amount").alias("credit"), F.col("debet_amount").alias("debet"),
         null_money().alias("stated"))
     seed_rows = seed.select(
         "account_rk", "on_date", F.lit(0).alias("ord"), F.lit("seed").alias("kind"),
-        F.lit(lo).alias("island"), no_text.alias("char_type"), "currency_rk",
-        no_text.alias("currency_code"), no_text.alias("account_number"),
+        F.lit(lo).alias("island"),
+        *[F.col("currency_rk") if a == "currency_rk" else blank(a) for a in attributes],
         null_money().alias("credit"), null_money().alias("debet"),
         F.col("balance_out").alias("stated"))
     rows = day_rows.unionByName(move_rows).unionByName(seed_rows)
     is_day = F.col("kind") == "day"
     is_move = F.col("kind") == "move"
-    upto = (Window.partitionBy("account_rk").orderBy("on_date", "ord")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-    def carried(name: str):
-        return F.last(F.when(is_day, F.col(name)), True).over(upto)
-
-    marked = (rows.withColumn("_day", carried("on_date"))
-              .withColumn("_island", carried("island"))
-              .withColumn("_type", carried("char_type"))
-              .withColumn("_currency", carried("currency_rk"))
-              .withColumn("_code", carried("currency_code"))
-              .withColumn("_number", carried("account_number")))
+    # Rows of one account sort by day, the day row (ord 0) right before that
+    # day's movement (ord 1), so a movement reads its version from the row
+    # before it.
+    by_day = Window.partitionBy("account_rk").orderBy("on_date", "ord")
+    before = F.lag(F.struct("kind", "on_date", "island", *attributes)).over(by_day)
+    marked = rows.withColumn("_prev", before)
+    for name in ("island",) + attributes:
+        marked = marked.withColumn("_" + name, F.col("_prev." + name))
+    marked = marked.withColumn("_day", F.when(F.col("_prev.kind") == "day",
+                                              F.col("_prev.on_date")))
     valid = marked.where(~is_move | (F.col("_day") == F.col("on_date")))
     mv = (F.when(F.col("kind") == "seed", zero_if_null(F.col("stated")))
-          .when(is_move, sign_of(F.col("_type"))
+          .when(is_move, sign_of(F.col("_char_type"))
                 * (zero_if_null(F.col("debet")) - zero_if_null(F.col("credit"))))
           .otherwise(F.lit(0)).cast(MONEY))
 
@@ -451,21 +457,16 @@ def balances_from_legs(daily: DataFrame, islands: DataFrame, seed: DataFrame,
 
     through_day = (Window.partitionBy("account_rk", "island").orderBy("on_date")
                    .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    summed = (valid.withColumn("island", from_day("island")).withColumn("mv", mv)
-              .withColumn("char_type", F.when(is_move, F.col("_type"))
-                          .otherwise(F.col("char_type")))
-              .withColumn("currency_rk", F.when(is_move, F.col("_currency"))
-                          .otherwise(F.col("currency_rk")))
-              .withColumn("currency_code", F.when(is_move, F.col("_code"))
-                          .otherwise(F.col("currency_code")))
-              .withColumn("account_number", F.when(is_move, F.col("_number"))
-                          .otherwise(F.col("account_number")))
+    summed = valid.withColumn("mv", mv)
+    for name in ("island",) + attributes:
+        summed = summed.withColumn(name, from_day(name))
+    summed = (summed
               .withColumn("balance_out", F.when(F.col("kind") == "seed", F.col("stated"))
                           .when(is_day, F.sum("mv").over(through_day).cast(MONEY))))
     if not keep_moves:
         return revalue(summed.where(~is_move).select(
-            "on_date", "account_rk", "currency_rk", "balance_out", "island", "char_type",
-            "currency_code", "account_number"), rate_days)
+            "on_date", "account_rk", "currency_rk", "balance_out", "island",
+            *[a for a in attributes if a != "currency_rk"]), rate_days)
     rate = F.col("reduced_cource")
     return (_with_rate(summed, rate_days)
             .select("kind", "on_date", "account_rk", "currency_rk", "balance_out",
@@ -474,4 +475,4 @@ def balances_from_legs(daily: DataFrame, islands: DataFrame, seed: DataFrame,
                     convert_to_rub(F.col("credit"), rate).alias("credit_amount_rub"),
                     F.col("debet").alias("debet_amount"),
                     convert_to_rub(F.col("debet"), rate).alias("debet_amount_rub"),
-                    "island", "char_type", "currency_code", "account_number"))
+                    "island", *[a for a in attributes if a != "currency_rk"]))

@@ -135,7 +135,15 @@ class Ledger:
         seed = self.balances.where(F.col("on_date") == F.lit(self.lo - DAY))
         return marts.balances_from_legs(marts.daily_legs(self.postings, self.lo, hi),
                                         self.islands(self.lo, hi), seed,
-                                        self.rate_days(self.lo, hi), self.lo, keep_moves=True)
+                                        self.rate_days(self.lo, hi), self.lo, keep_moves=True,
+                                        attributes=("currency_code", "account_number"))
 
     def balance_mart(self, hi: dt.date | None = None) -> DataFrame:
-        return self.balance_detail(hi).select(*marts.BALANCE_COLUMNS)
+        hi = hi or self.hi
+        if self.share:
+            return self.balance_detail(hi).select(*marts.BALANCE_COLUMNS)
+        seed = self.balances.where(F.col("on_date") == F.lit(self.lo - DAY))
+        rows = marts.balances_from_legs(marts.daily_legs(self.postings, self.lo, hi),
+                                        self.islands(self.lo, hi), seed,
+                                        self.rate_days(self.lo, hi), self.lo, attributes=())
+        return rows.select(*marts.BALANCE_COLUMNS)
