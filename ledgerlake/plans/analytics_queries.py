@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.codes import ASSET, LIABILITY, is_rouble, ledger_prefix, sign_of
-from ledgerlake.functions.money import MONEY, round_money, zero_if_null
+from ledgerlake.functions.money import MONEY, null_money, round_money, zero_if_null
 from ledgerlake.operators import lookups
 from ledgerlake.operators.statement import counted_legs, statement
 from ledgerlake.plans.context import DAY, Ledger
@@ -435,29 +435,52 @@ WHERE s.on_date IN (DATE '2018-01-31', DATE '2018-02-28')
 
 
 def balance_identity_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Opening plus signed turnover equals closing, per account and fully covered month."""
-    ledger = Ledger(spark, folder, share=True)
-    rows = ledger.balance_detail()
+    """Opening plus signed turnover equals closing, per account and fully covered month.
+
+    One pass over the combined balance and movement rows: each day row
+    counts towards its month (days, type, closing balance), each month-end
+    balance opens the next month, each movement adds to its month's net.
+    """
+    ledger = Ledger(spark, folder)
+    rows = ledger.mart_rows()
     month = F.trunc("on_date", "month")
-    days = (rows.where(F.col("on_date") >= F.lit(ledger.lo))
-            .groupBy(month.alias("month"), "account_rk")
-            .agg(F.count(F.lit(1)).alias("days"),
-                 F.min("char_type").alias("first_type"),
-                 F.max_by("char_type", "on_date").alias("char_type"),
-                 F.max_by("balance_out", "on_date").alias("closing"),
-                 F.max("on_date").alias("last_day"))
-            .where((F.col("days") == F.dayofmonth(F.last_day("month")))
-                   & (F.col("first_type") == F.col("char_type"))))
-    opening = rows.select(F.date_add("on_date", 1).alias("month"), "account_rk",
-                          F.col("balance_out").alias("opening"), F.lit(True).alias("_open"))
-    moves = (ledger.turnover()
-             .groupBy(F.trunc("on_date", "month").alias("month"), "account_rk")
-             .agg(F.sum(zero_if_null(F.col("debet_amount")) - zero_if_null(F.col("credit_amount")))
-                  .alias("net")))
-    joined = (days.join(opening, ["month", "account_rk"])
-              .join(moves, ["month", "account_rk"], "left"))
+    none = F.lit(None)
+    entry = "struct<month:date,day:int,char_type:string,on_date:date,balance:decimal(23,8)," \
+            "opening:decimal(23,8),opens:boolean,net:decimal(23,8)>"
+
+    def item(month_col, day, char_type, on_date, balance, opening, opens, net):
+        return F.struct(month_col.alias("month"), day.alias("day"), char_type.alias("char_type"),
+                        on_date.alias("on_date"), balance.alias("balance"),
+                        opening.alias("opening"), opens.alias("opens"), net.alias("net"))
+
+    no_money = null_money()
+    as_day = item(month, F.lit(1), F.col("char_type"), F.col("on_date"), F.col("balance_out"),
+                  no_money, F.lit(None).cast("boolean"), no_money)
+    as_opening = item(F.date_add("on_date", 1), F.lit(0), none.cast("string"),
+                      none.cast("date"), no_money, F.col("balance_out"), F.lit(True), no_money)
+    as_move = item(month, F.lit(0), none.cast("string"), none.cast("date"), no_money, no_money,
+                   F.lit(None).cast("boolean"),
+                   (zero_if_null(F.col("debet_amount")) - zero_if_null(F.col("credit_amount")))
+                   .cast(MONEY))
+    month_end = F.col("on_date") == F.last_day("on_date")
+    kind = F.col("kind")
+    entries = (F.when(kind == "move", F.array(as_move))
+               .when((kind == "day") & month_end, F.array(as_day, as_opening))
+               .when(kind == "day", F.array(as_day))
+               .when(month_end, F.array(as_opening))
+               .otherwise(F.array().cast(f"array<{entry}>")))
+    per_month = (rows.select("account_rk", F.inline(entries))
+                 .where(F.col("month") >= F.lit(ledger.lo))
+                 .groupBy("month", "account_rk")
+                 .agg(F.sum("day").alias("days"), F.min("char_type").alias("first_type"),
+                      F.max("char_type").alias("char_type"),
+                      F.max_by("balance", "on_date").alias("closing"),
+                      F.max("opening").alias("opening"), F.max("opens").alias("opens"),
+                      F.sum("net").alias("net")))
+    covered = per_month.where((F.col("days") == F.dayofmonth(F.last_day("month")))
+                              & F.col("opens") & (F.col("first_type") == F.col("char_type")))
     movement = (sign_of(F.col("char_type")) * zero_if_null(F.col("net"))).cast(MONEY)
-    return joined.select(
+    return covered.select(
         "month", "account_rk", "opening", movement.alias("movement"), "closing",
         (zero_if_null(F.col("opening")) + movement == F.col("closing")).alias("holds"))
 
