@@ -106,14 +106,21 @@ def average_daily_balance(spark: SparkSession, folder: str) -> DataFrame:
     return (ledger.balance_mart().where(F.col("on_date") >= F.lit(ledger.lo))
             .groupBy(F.trunc("on_date", "month").alias("month"), "account_rk")
             .agg(F.count(F.lit(1)).cast("int").alias("days"),
-                 F.avg("balance_out").cast("double").alias("avg_balance"),
-                 F.avg("balance_out_rub").cast("double").alias("avg_balance_rub")))
+                 _mean("balance_out").alias("avg_balance"),
+                 _mean("balance_out_rub").alias("avg_balance_rub")))
+
+
+def _mean(name: str):
+    """Exact decimal sum as a double divided by the count of non-NULL values."""
+    return F.sum(name).cast("double") / F.count(name).cast("double")
 
 
 AVERAGE_DAILY_BALANCE_SQL = MART_VIEWS + """
 SELECT CAST(date_trunc('month', on_date) AS DATE) AS month, account_rk,
-       CAST(COUNT(*) AS INTEGER) AS days, CAST(AVG(balance_out) AS DOUBLE) AS avg_balance,
-       CAST(AVG(balance_out_rub) AS DOUBLE) AS avg_balance_rub
+       CAST(COUNT(*) AS INTEGER) AS days,
+       CAST(SUM(balance_out) AS DOUBLE) / CAST(COUNT(balance_out) AS DOUBLE) AS avg_balance,
+       CAST(SUM(balance_out_rub) AS DOUBLE) / CAST(COUNT(balance_out_rub) AS DOUBLE)
+         AS avg_balance_rub
 FROM balance_mart WHERE on_date >= DATE '2018-01-01' GROUP BY ALL
 """
 
