@@ -1,12 +1,12 @@
-"""Connected components of the account graph (one undirected edge per posting).
+"""Connected components of an undirected graph, given as an edge list.
 
 Uses the alternating large-star / small-star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014): each round is a
 grouped minimum and a join over the edge list, and the number of rounds grows
 with the logarithm of the component size, not its diameter. Every round's
 edges are checkpointed to the shared folder, so lineage stays one round long
-and a lost executor recomputes at most one round. A hub account is only ever
-reduced by aggregations (partial minimums before the shuffle).
+and a lost executor recomputes at most one round. A hub is only ever reduced
+by aggregations (partial minimums before the shuffle).
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -52,19 +50,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     current = (edges.where(F.col("a") != F.col("b"))
                .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                .distinct().checkpoint(eager=True))
-    previous = _signature(current)
-    for _ in range(MAX_ROUNDS):
+    signature, previous = _signature(current), None
+    while signature != previous:
         current = _small_star(_large_star(current)).checkpoint(eager=True)
-        signature = _signature(current)
-        if signature == previous:
-            break
-        previous = signature
-    else:
-        raise RuntimeError("connected components did not converge")
+        signature, previous = _signature(current), signature
     roots = current.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
     labelled = (nodes.join(roots, "node", "left")
                 .select("node", F.least(F.coalesce("root", "node"), F.col("node"))
                         .alias("component")))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labelled.join(sizes, "component").select(
-        F.col("node").alias("account_rk"), "component", "size")
+    return labelled.join(sizes, "component").select("node", "component", "size")

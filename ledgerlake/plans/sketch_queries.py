@@ -72,7 +72,7 @@ def account_flow_components(spark: SparkSession, folder: str) -> DataFrame:
                          F.col("debet_account_rk").alias("b"))
     nodes = (lines.select(F.explode(F.array("credit_account_rk", "debet_account_rk"))
                           .alias("node")).distinct())
-    return connected_components(nodes, edges)
+    return connected_components(nodes, edges).withColumnRenamed("node", "account_rk")
 
 
 ACCOUNT_FLOW_COMPONENTS_SQL = """
