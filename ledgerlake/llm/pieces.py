@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 # A space that doesn't stand alone between two visible characters.
 _UNEVEN = re.compile(r"\s | \s")
@@ -19,10 +20,18 @@ class Memo(dict):
         super().__init__()
         self.entries, self.longest = entries, longest
 
+    def make_room(self) -> None:
+        if len(self) >= self.entries:
+            self.clear()
+
+    def forget_long(self, keys: Iterable) -> None:
+        for key in keys:
+            if len(key) > self.longest:
+                del self[key]
+
     def keep(self, key, value):
         if len(key) <= self.longest:
-            if len(self) >= self.entries:
-                self.clear()
+            self.make_room()
             self[key] = value
         return value
 

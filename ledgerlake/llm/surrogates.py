@@ -44,7 +44,7 @@ PATTERNS = {
     "social": r"\d{3}-\d{2}-\d{4}(?!\p{N})",
     "card": r"(?:\d{13,18}|[3-6]\d{3}([ \-])\d{4}[ \-]\d{4}[ \-]\d{4})(?!\p{N})".replace("([", "(?:["),
     "iban": r"\p{Lu}{2}\d{2}(?: ?[\p{Lu}\d]{4}){3,7}(?: ?[\p{Lu}\d]{1,3})?(?![\p{L}\p{N}])",
-    "secret": r"(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|gh[opsu]_\w{36}|sk-\w{20,}"
+    "secret": r"(?:(?=[a-fA-F]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})|AKIA[0-9A-Z]{16}|gh[opsu]_\w{36}|sk-\w{20,}"
               r"|(?<=(?i:token|secret|password|api.key) ?[=:] ?[\"']?)(?=\S*\d)[\w+/\-]{8,})(?![\p{L}\p{N}])",
     "name": _TITLE + _NAME,
 }

@@ -11,7 +11,9 @@ file, in ascending order.
 
 from __future__ import annotations
 
+import re
 from functools import cache
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -81,6 +83,9 @@ def unpack(codes: bytes) -> np.ndarray:
     return ids
 
 
+LATIN = re.compile("[\0-\u012f\u0131-\u024f]+")    # all but the dotted capital I
+
+
 class PieceTokenizer:
     """A vocabulary of the tokenizers library that drops white space, with remembered pieces."""
 
@@ -90,38 +95,50 @@ class PieceTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.pieces, self.stems = Memo(400_000), Memo(800_000)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.pieces, self.stems = Memo(900_000), Memo(800_000)
 
     @staticmethod
     def _stem_and_tail(piece: str) -> tuple[str, str]:
         """Part the signs after a word from it, so that the word is learned once for all of them.
 
-        The vocabulary ignores case; only in ASCII is every library sure to agree on small letters.
+        The vocabulary ignores case. Small letters are made here only where they can't depend on the
+        library: in Latin words.
         """
         stem = piece.rstrip(TAIL)
         if not stem[-1:].lower().isalpha():
             return piece, ""
-        return stem.lower() if stem.isascii() else stem, piece[len(stem):]
+        return stem.lower() if LATIN.fullmatch(stem) else stem, piece[len(stem):]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _learn(self, stems: list[str]) -> dict[str, bytes]:
-        """Encode stems in one call and part the ids by stem."""
-        coded = self.tokenizer.encode(stems, is_pretokenized=True, add_special_tokens=False)
-        ids, of = np.array(coded.ids, "<u4"), np.array(coded.word_ids, np.int64)
-        ends = np.searchsorted(of, np.arange(len(stems) + 1))
-        return {s: self.stems.keep(s, ids[a:b].tobytes()) for s, a, b in zip(stems, ends, ends[1:])}
+        """Encode stems. Those of letters only are one word each, and go through in one call."""
+        single = [s for s in stems if s.isalpha() and LATIN.fullmatch(s)]
+        ids = self._ids(" ".join(single))
+        ends = [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
+        packed = ids.tobytes()
+        learned = {s: packed[a:b] for s, (a, b) in zip(single, pairwise(ends), strict=True)}
+        return learned | {s: self._ids(s).tobytes() for s in stems if s not in learned}
 
     def encode(self, text: str) -> bytes:
         """Ids of a text, packed as little-endian unsigned 32-bit integers."""
-        cut = pieces(text)
-        known = {p: self.pieces.get(p) for p in cut}
-        new = {p: self._stem_and_tail(p) for p, ids in known.items() if ids is None}
-        if new:
-            stems = {s: self.stems.get(s) for pair in new.values() for s in pair if s}
-            if missing := [s for s, ids in stems.items() if ids is None]:
-                stems |= self._learn(missing)
-            for piece, (stem, tail) in new.items():
-                known[piece] = self.pieces.keep(piece, stems.get(stem, b"") + stems.get(tail, b""))
-        return b"".join([known[p] for p in cut])
+        cut, known, stems = pieces(text), self.pieces, self.stems
+        known.make_room()
+        stems.make_room()
+        ids = list(map(known.get, cut))
+        missing = {cut[i] for i, found in enumerate(ids) if found is None}
+        parted = {p: self._stem_and_tail(p) for p in missing}
+        if new := list({s for pair in parted.values() for s in pair if s and s not in stems}):
+            stems |= self._learn(new)
+        known |= {p: stems.get(stem, b"") + stems.get(tail, b"") for p, (stem, tail) in parted.items()}
+        ids = b"".join([known[cut[i]] if found is None else found for i, found in enumerate(ids)])
+        known.forget_long(missing)
+        stems.forget_long(new)
+        return ids
 
 
 @cache
