@@ -4,10 +4,11 @@
         [--export FOLDER] [--strict]
     python -m ledgerlake marts --feeds FOLDER --out FOLDER [--from 2018-01-01] [--to 2018-03-31]
 
-``close`` loads the six feeds into the warehouse, publishes the seed,
-turnover and balances of the month and the Form 101 report for it, and
-optionally exports the report as CSV; the audit trail goes to the
-warehouse's ``audit_log`` table. ``marts`` writes the turnover and balance
+``close`` loads the six feeds into the warehouse, publishes the turnover and
+balances of the month and the Form 101 report for it, and optionally exports
+the report as CSV. The first month of a warehouse starts from the stated opening
+balances, every later one from the stored balances of the month before. The
+audit trail goes to the warehouse's ``audit_log`` table. ``marts`` writes the turnover and balance
 marts of a date range as Parquet partitioned by day.
 """
 
@@ -16,7 +17,6 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from ledgerlake.functions.dates import month_bounds
 from ledgerlake.plans.context import Ledger
 from ledgerlake.session import build_session
 from ledgerlake.sources.feeds import Feeds
@@ -27,18 +27,12 @@ from ledgerlake.warehouse.store import Warehouse
 
 
 def _close(spark, args) -> None:
-    lo, hi = month_bounds(dt.date.fromisoformat(args.month + "-01"))
     wh = Warehouse(spark, args.warehouse)
     audit = AuditLog(wh)
     try:
         wh.initialize()
         load_all(wh, Feeds(spark, args.feeds), audit, strict=args.strict)
-        publish.build_seed(wh, audit, lo)
-        publish.build_turnover(wh, audit, lo, hi)
-        publish.build_balances(wh, audit, lo, hi)
-        publish.build_form101(wh, audit, hi + dt.timedelta(days=1))
-        if args.export:
-            publish.export_form101(wh, audit, args.export)
+        publish.close_month(wh, audit, dt.date.fromisoformat(args.month + "-01"), args.export)
     finally:
         audit.flush()
 

@@ -61,11 +61,11 @@ def _row_rule() -> F.Column:
     start, end = F.col("data_actual_date"), F.col("data_actual_end_date")
     return (F.when(end.isNull() | F.col("currency_code").isNull(), F.lit("null_field"))
             .when(end < start, F.lit("bad_interval"))
-            .when(~F.coalesce(F.col("account_number").rlike("^[0-9]{20}$"), F.lit(False)),
+            .when(~F.coalesce(F.col("account_number").rlike(r"\A[0-9]{20}\z"), F.lit(False)),
                   F.lit("bad_number"))
             .when(~F.coalesce(F.col("char_type").isin(ASSET, LIABILITY), F.lit(False)),
                   F.lit("bad_type"))
-            .when(~F.col("currency_code").rlike("^[0-9]{3}$"), F.lit("bad_code")))
+            .when(~F.col("currency_code").rlike(r"\A[0-9]{3}\z"), F.lit("bad_code")))
 
 
 def load_accounts(feed: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def large_lines(lines: DataFrame, rates: DataFrame, threshold: int) -> DataFrame
     valued = with_side_rates(lines, rates)
     rub = F.greatest(F.abs(F.col("credit_amount") * F.col("credit_rate")),
                      F.abs(F.col("debet_amount") * F.col("debet_rate")))
-    return (valued.withColumn("rub", F.round(rub, 2).cast("decimal(38,2)"))
-            .where(F.col("rub") >= threshold)
+    return (valued.withColumn("rub", rub).where(F.col("rub") >= threshold)
+            .withColumn("rub", F.round("rub", 2).cast("decimal(38,2)"))
             .select("oper_date", "credit_account_rk", "debet_account_rk", "credit_amount",
                     "debet_amount", "load_date", "rub"))

@@ -98,22 +98,36 @@ def month_close(spark: SparkSession, folder: str) -> DataFrame:
     """Close January 2018: load, build marts and report, export; the export read back."""
     wh = _warehouse(spark, "month-close")
     audit = AuditLog(wh)
-    lo, hi = RANGE_LO, dt.date(2018, 1, 31)
     export = f"{wh.root}/export/form101"
     try:
         with audit.stage("warehouse init"):
             wh.initialize()
         _lenient_load(spark, folder, wh, audit)
-        publish.build_seed(wh, audit, lo)
-        publish.build_turnover(wh, audit, lo, hi)
-        publish.build_balances(wh, audit, lo, hi)
-        publish.build_form101(wh, audit, REPORT_DATE)
-        publish.export_form101(wh, audit, export)
+        publish.close_month(wh, audit, RANGE_LO, export)
     finally:
         audit.flush()
     return csv.read_by_header(spark, export, FORM101)
 
 
+def close_quarter(wh: Warehouse, feeds_folder: str, audit: AuditLog) -> None:
+    """Load the feeds and close January, February and March 2018 one after another."""
+    try:
+        with audit.stage("warehouse init"):
+            wh.initialize()
+        _lenient_load(wh.spark, feeds_folder, wh, audit)
+        for month in (1, 2, 3):
+            publish.close_month(wh, audit, dt.date(2018, month, 1), f"{wh.root}/export/form101-2018-{month:02}")
+    finally:
+        audit.flush()
+
+
+def quarter_close(spark: SparkSession, folder: str) -> DataFrame:
+    """The report table after closing three months on one warehouse, each continuing from the last."""
+    wh = _warehouse(spark, "quarter-close")
+    close_quarter(wh, folder, AuditLog(wh))
+    return wh.read("form101")
+
+
 def _build_range(wh: Warehouse, audit: AuditLog, lo: dt.date, hi: dt.date) -> None:
     publish.build_seed(wh, audit, lo)
     publish.build_turnover(wh, audit, lo, hi)
@@ -222,6 +236,7 @@ def audit_failure(spark: SparkSession, folder: str) -> DataFrame:
 
 # Oracles: each run must leave exactly what the direct queries compute.
 MONTH_CLOSE_SQL = report_queries.FORM101_SQL
+QUARTER_CLOSE_SQL = report_queries.FORM101_RANGE_SQL
 FORM101_EXPORT_SQL = report_queries.FORM101_SQL
 FORM101_IMPORT_SQL = report_queries.FORM101_SQL
 FORM101_RERUN_SQL = ("SELECT * FROM (" + report_queries.FORM101_RANGE_SQL

@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import MONEY
 from ledgerlake.operators.graph import connected_components
-from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.plans.context import Ledger
 from ledgerlake.session import shared_dir
 
 DISTINCT_RSD = 0.02
 QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.01
-SAMPLE_LINES = 200_000
 FORECAST_DAY = dt.date(2018, 4, 30)
 
 
@@ -40,28 +38,15 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
-    """Accounts named by at least 1% of posting lines.
+    """Accounts named by at least 1% of posting lines, counted over all lines.
 
-    Candidates come from a sample of about ``SAMPLE_LINES`` lines (accounts at
-    half the threshold in the sample); their exact counts are then taken in
-    one pass with the small candidate set broadcast, so no account count is
-    shuffled for the long tail.
+    Counts are summed in each task before the shuffle, so an account sends one row per task.
     """
     lines = Ledger(spark, folder).feeds.posting
-    total = lines.count()
-    fraction = min(1.0, SAMPLE_LINES / max(total, 1))
-
-    def named(df: DataFrame) -> DataFrame:
-        return df.select(F.explode(F.array_distinct(
-            F.array("credit_account_rk", "debet_account_rk"))).alias("account_rk"))
-
-    sample = lines.sample(fraction=fraction, seed=7) if fraction < 1.0 else lines
-    sampled = sample.count()
-    candidates = (named(sample).groupBy("account_rk").agg(F.count(F.lit(1)).alias("n"))
-                  .where(F.col("n") >= HEAVY_SHARE * sampled / 2).select("account_rk"))
-    counts = (named(lines).join(broadcast_if_small(candidates, 10_000), "account_rk")
-              .groupBy("account_rk").agg(F.count(F.lit(1)).alias("est_lines")))
-    return counts.where(F.col("est_lines") >= HEAVY_SHARE * total)
+    named = lines.select(F.explode(F.array_distinct(
+        F.array("credit_account_rk", "debet_account_rk"))).alias("account_rk"))
+    counts = named.groupBy("account_rk").agg(F.count(F.lit(1)).alias("est_lines"))
+    return counts.where(F.col("est_lines") >= HEAVY_SHARE * lines.count())
 
 
 def account_flow_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,6 +107,11 @@ AUDIT_LOG = StructType([
     StructField("log_data", StringType(), False),
     StructField("log_time", TimestampNTZType(), False)])
 
+# Feed lines that a load set aside.
+REJECTED_LINE = StructType([
+    StructField("run_id", StringType(), False), StructField("load_name", StringType(), False),
+    StructField("line_no", LongType(), False)])
+
 KEYS: dict[str, tuple[str, ...]] = {
     "balance": ("on_date", "account_rk"),
     "account": ("data_actual_date", "account_rk"),

@@ -26,13 +26,14 @@ def read_positional(spark: SparkSession, path: str, schema: StructType) -> DataF
     """Read a ``;`` CSV by column position, discarding its header names.
 
     Every field is read as text; a line with another number of fields fails
-    the read (all columns are read, so none escapes the check). Empty text
+    the read, whichever columns are selected from it. Empty text
     stays empty text (``NA`` and ``NULL`` stay text too); other columns are
     cast to ``schema``, where an empty field becomes NULL.
     """
     raw = (spark.read.schema(_text_schema([f.name for f in schema.fields]))
            .option("sep", ";").option("header", True).option("mode", "FAILFAST")
            .option("enforceSchema", True).option("encoding", "UTF-8")
+           .option("columnPruning", False)
            .csv(path))
     return raw.select(*[_cast_field(f) for f in schema.fields])
 

@@ -18,12 +18,13 @@ class AuditLog:
         self.warehouse = warehouse
         self.run_id = run_id or uuid.uuid4().hex
         self.events: list[tuple[str, int, str, dt.datetime]] = []
+        self.flushed = 0
 
     def event(self, text: str) -> None:
         now = dt.datetime.now()
         if self.events and now < self.events[-1][3]:
             now = self.events[-1][3]
-        self.events.append((self.run_id, len(self.events) + 1, text, now))
+        self.events.append((self.run_id, self.flushed + len(self.events) + 1, text, now))
 
     def start(self, stage: str) -> None:
         self.event(f"{stage}: started")
@@ -32,7 +33,7 @@ class AuditLog:
         self.event(f"{stage}: finished, {rows} rows written" + (f"; {note}" if note else ""))
 
     def error(self, stage: str, exc: BaseException) -> None:
-        self.event(f"{stage}: failed: {type(exc).__name__}: {exc}"[:4000])
+        self.event(f"{stage}: failed: {type(exc).__name__}: {exc}")
 
     def flush(self) -> None:
         """Append the buffered events to the log table."""
@@ -41,6 +42,7 @@ class AuditLog:
         spark = self.warehouse.spark
         rows = spark.createDataFrame(self.events, self.warehouse.schema("audit_log"))
         self.warehouse.append("audit_log", rows)
+        self.flushed += len(self.events)
         self.events = []
 
     def stage(self, name: str):

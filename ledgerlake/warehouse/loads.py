@@ -39,6 +39,7 @@ class LoadFailed(RuntimeError):
 def upsert(warehouse: Warehouse, name: str, batch: DataFrame) -> None:
     """Insert new keys and overwrite every column of existing ones."""
     key = list(KEYS[name])
+    batch = batch.checkpoint()
     stored = warehouse.read(name)
     part = PARTITIONS[name]
     if part:
@@ -52,8 +53,13 @@ def upsert(warehouse: Warehouse, name: str, batch: DataFrame) -> None:
 
 def insert_absent(warehouse: Warehouse, name: str, batch: DataFrame) -> int:
     """Append only the keys the table does not hold yet; stored rows win."""
-    key = list(KEYS[name])
-    fresh = batch.join(warehouse.read(name).select(*key), key, "left_anti")
+    key, part = list(KEYS[name]), PARTITIONS[name]
+    stored = warehouse.read(name).select(*key)
+    if part:
+        batch = batch.checkpoint()
+        touched = [r[0] for r in batch.select(part).distinct().collect()]
+        stored = stored.where(F.col(part).isin(*touched))
+    fresh = batch.join(stored, key, "left_anti")
     return warehouse.append(name, fresh)
 
 
@@ -106,9 +112,9 @@ def first_failing_account_batch(feed: DataFrame) -> dt.date | None:
     """
     start, end = F.col("data_actual_date"), F.col("data_actual_end_date")
     row_ok = (end.isNotNull() & F.col("currency_code").isNotNull() & (end >= start)
-              & F.coalesce(F.col("account_number").rlike("^[0-9]{20}$"), F.lit(False))
+              & F.coalesce(F.col("account_number").rlike(r"\A[0-9]{20}\z"), F.lit(False))
               & F.coalesce(F.col("char_type").isin(ASSET, LIABILITY), F.lit(False))
-              & F.coalesce(F.col("currency_code").rlike("^[0-9]{3}$"), F.lit(False)))
+              & F.coalesce(F.col("currency_code").rlike(r"\A[0-9]{3}\z"), F.lit(False)))
     # Within one batch only the last line of a key can win, so each
     # (account, start, batch) is cut to that line before the per-account groups.
     lines = (feed.select("account_rk", "data_actual_date", "data_actual_end_date", "load_date",
@@ -138,12 +144,14 @@ class Loader:
 
     def load_balances(self) -> int:
         feed = self.feeds.opening_balance
-        rejected = ingest.rejected_balances(feed).select("line_no").orderBy("line_no")
-        bad = [r[0] for r in rejected.limit(1000).collect()]
+        rejected = ingest.rejected_balances(feed).select(
+            F.lit(self.audit.run_id).alias("run_id"), F.lit("load_balances").alias("load_name"), "line_no")
+        bad = self.warehouse.append("rejected_line", rejected)
+        report = f"{bad} lines with an invalid date, listed in rejected_line"
         if bad and self.strict:
-            raise LoadFailed(f"opening_balance: lines with an invalid date, line_no {bad}")
+            raise LoadFailed(f"opening_balance: {report}")
         upsert(self.warehouse, "balance", ingest.load_balances(feed))
-        self.notes["load_balances"] = f"rejected line_no {bad}" if bad else ""
+        self.notes["load_balances"] = report if bad else ""
         return self.warehouse.count("balance")
 
     def load_accounts(self) -> int:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import reporting_period
+from ledgerlake.functions.dates import month_bounds, reporting_period
 from ledgerlake.operators import marts, report, temporal
 from ledgerlake.schemas import FORM101
 from ledgerlake.sources import csv
@@ -52,6 +52,27 @@ def build_seed(wh: Warehouse, audit: AuditLog, lo: dt.date) -> int:
     return stage.rows
 
 
+def close_month(wh: Warehouse, audit: AuditLog, month: dt.date, export: str | None = None) -> None:
+    """Build turnover, balances and Form 101 of the month that begins on ``month``, and export it.
+
+    Only the first month of a warehouse starts from the opening balances that the source states.
+    Every later month continues from the balances stored for the day before it, which must be there.
+    """
+    lo, hi = month_bounds(month)
+    stored = wh.read("balance_mart").where(F.col("on_date") < F.lit(lo)).agg(
+        F.min("on_date"), F.max("on_date")).first()
+    first, last = stored
+    if first is None or first == lo - DAY:
+        build_seed(wh, audit, lo)
+    elif last != lo - DAY:
+        raise ValueError(f"balances are stored up to {last}; close the months before {lo} first")
+    build_turnover(wh, audit, lo, hi)
+    build_balances(wh, audit, lo, hi)
+    build_form101(wh, audit, hi + DAY)
+    if export:
+        export_form101(wh, audit, export)
+
+
 def build_balances(wh: Warehouse, audit: AuditLog, lo: dt.date, hi: dt.date) -> int:
     """Replace balances of [lo, hi], rolled forward from the stored rows of ``lo - 1``.
 

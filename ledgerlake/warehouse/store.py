@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.schemas import AUDIT_LOG, FORM101, TABLES
+from ledgerlake.schemas import AUDIT_LOG, FORM101, REJECTED_LINE, TABLES
 from ledgerlake.session import shared_dir
 
 # Table name -> partition column (None: unpartitioned).
@@ -29,9 +29,11 @@ PARTITIONS: dict[str, str | None] = {
     "form101": "from_date",
     "form101_copy": None,
     "audit_log": None,
+    "rejected_line": None,
 }
 
-SCHEMAS: dict[str, StructType] = dict(TABLES, form101_copy=FORM101, audit_log=AUDIT_LOG)
+SCHEMAS: dict[str, StructType] = dict(TABLES, form101_copy=FORM101, audit_log=AUDIT_LOG,
+                                      rejected_line=REJECTED_LINE)
 
 
 class Warehouse:
@@ -69,6 +71,12 @@ class Warehouse:
         schema = self.schema(name)
         return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
+    def _by_partition(self, name: str, rows: DataFrame) -> DataFrame:
+        """Bring a partition's rows together before they are written, so that each partition gets a
+        few files; Spark splits the large ones at its advisory size."""
+        part = PARTITIONS[name]
+        return rows.hint("rebalance", F.col(part)) if part else rows
+
     def create(self, name: str) -> None:
         """Create the table empty unless it exists."""
         if not self.exists(name):
@@ -90,7 +98,7 @@ class Warehouse:
         from its own rows.
         """
         rows = self._conform(name, rows).checkpoint(eager=True)
-        writer = rows.write.mode("overwrite")
+        writer = self._by_partition(name, rows).write.mode("overwrite")
         part = PARTITIONS[name]
         if part:
             writer = writer.partitionBy(part)
@@ -101,7 +109,7 @@ class Warehouse:
         """Append rows; returns how many were written."""
         self.create(name)
         obs = Observation()
-        observed = self._conform(name, rows).observe(obs, F.count(F.lit(1)).alias("n"))
+        observed = self._by_partition(name, self._conform(name, rows)).observe(obs, F.count(F.lit(1)).alias("n"))
         writer = observed.write.mode("append")
         part = PARTITIONS[name]
         if part:
@@ -118,7 +126,7 @@ class Warehouse:
         part = PARTITIONS[name]
         values = sorted(set(values))
         self.create(name)
-        rows = self._conform(name, rows).where(F.col(part).isin(*values))
+        rows = self._by_partition(name, self._conform(name, rows).where(F.col(part).isin(*values)))
         obs = Observation()
         observed = rows.observe(obs, F.count(F.lit(1)).alias("n"),
                                 F.collect_set(F.col(part)).alias("written"))
