@@ -21,45 +21,52 @@ from ledgerlake.llm.text import full_text
 HASHES = 128
 
 
-def phrases(data: bytes, known: set[bytes], start: int = 0) -> int:
-    """Add the phrases of ``data`` from ``start`` on to ``known``; return where the last one starts.
+def phrases(data: bytes, known: set[bytes], start: int = 0) -> tuple[list[bytes], int]:
+    """Parse ``data`` from ``start`` on into phrases that aren't known yet, and add them to ``known``.
 
-    With a phrase all its beginnings are known, so the next phrase's length can be searched for
-    from the length of the one before it instead of byte by byte.
+    Also returns where the rest begins that is a phrase seen before. With a phrase all its beginnings
+    are known, so a phrase's length is searched for from the length of the one before it.
     """
-    end, n = len(data), 1
+    end, n, found = len(data), 1, []
     while start < end:
-        if data[start:start + n] in known:
-            n += 1
-            while start + n <= end and data[start:start + n] in known:
+        n = min(n, end - start)
+        phrase = data[start:start + n]
+        if phrase in known:
+            while phrase in known:
                 n += 1
+                if start + n > end:
+                    return found, start
+                phrase = data[start:start + n]
         else:
-            while n > 1 and data[start:start + n - 1] not in known:
+            while n > 1 and (shorter := data[start:start + n - 1]) not in known:
                 n -= 1
-        if start + n > end:       # the rest is a phrase seen before
-            return start
-        known.add(data[start:start + n])
+                phrase = shorter
+        known.add(phrase)
+        found.append(phrase)
         start += n
-    return start
+    return found, start
 
 
-def smallest_hashes(known: set[bytes], n: int = HASHES) -> np.ndarray:
-    """The n smallest hashes of a phrase set in ascending order, all of them if there are fewer."""
-    hashes = np.fromiter(map(crc32, known), np.uint32, len(known)) * np.uint32(0x9E3779B1)
+def phrase_hashes(found: list[bytes]) -> np.ndarray:
+    hashes = np.fromiter(map(crc32, found), np.uint32, len(found)) * np.uint32(0x9E3779B1)
     hashes ^= hashes >> np.uint32(15)
     hashes *= np.uint32(0x85EBCA77)
-    return np.unique(np.partition(hashes, n - 1)[:n] if len(hashes) > n else hashes)
+    hashes.sort()
+    return hashes
 
 
-def _as_text(known: set[bytes]) -> str:
-    return smallest_hashes(known).astype(">u4").tobytes().hex()
+def smallest(*hashes: np.ndarray) -> str:
+    """The smallest different hashes in ascending order, eight hexadecimal digits each."""
+    together = np.concatenate(hashes)
+    together.sort()
+    first = np.ones(len(together), bool)
+    np.not_equal(together[1:], together[:-1], out=first[1:])
+    return together[first][:HASHES].astype(">u4").tobytes().hex()
 
 
 def fingerprint(text: str) -> str:
-    """The smallest hashes of the text's phrases, eight hexadecimal digits each; "" for no text."""
-    known: set[bytes] = set()
-    phrases(text.encode(), known)
-    return _as_text(known)
+    """The smallest hashes of the text's phrases; "" for no text."""
+    return smallest(phrase_hashes(phrases(text.encode(), set())[0]))
 
 
 def common_start(a: bytes, b: bytes) -> int:
@@ -79,20 +86,26 @@ def fingerprint_versions(text: str, edited: str) -> tuple[str, str]:
     a, b = text.encode(), edited.encode()
     same = common_start(a, b)
     known: set[bytes] = set()
-    at = phrases(a[:same], known)
-    other = set(known)
-    phrases(a, known, at)
-    phrases(b, other, at)
-    return _as_text(known), _as_text(other)
+    start, at = phrases(a[:same], known)
+    rest, _ = phrases(a, known, at)
+    known.difference_update(rest)
+    other, _ = phrases(b, known, at)
+    shared = phrase_hashes(start)
+    return smallest(shared, phrase_hashes(rest)), smallest(shared, phrase_hashes(other))
 
 
 def likeness(a: str, b: str) -> float:
     """Estimated overlap of two phrase sets, 0 to 1: the share of the smallest hashes of both
     together that each of them has. Two empty texts are alike, an empty and another one are not.
     """
-    x, y = ({p[i:i + 8] for i in range(0, len(p), 8)} for p in (a, b))
-    shared, both = x & y, sorted(x | y)[:HASHES]
-    return sum(h in shared for h in both) / len(both) if both else 1.0
+    both = np.frombuffer(bytes.fromhex(a + b), ">u4").astype(np.uint32)
+    if not both.size:
+        return 1.0
+    both.sort()
+    shared = both[1:] == both[:-1]                  # a hash that both have stands there twice
+    place = np.arange(1, both.size) - np.cumsum(shared) + 1
+    different = both.size - int(shared.sum())
+    return int((shared & (place <= HASHES)).sum()) / min(different, HASHES)
 
 
 @F.arrow_udf(T.StringType())

@@ -101,9 +101,17 @@ def test_phrases_are_those_of_a_plain_parse(texts):
             if data[start:end] not in expected:
                 expected.add(data[start:end])
                 start = end
-        found: set[bytes] = set()
-        lzprints.phrases(data, found)
-        assert found == expected
+        found, _ = lzprints.phrases(data, set())
+        assert len(found) == len(expected) and set(found) == expected
+
+
+def test_likeness_counts_the_smallest_hashes_of_both():
+    rng = np.random.default_rng(2)
+    for a, b in ((0, 0), (0, 3), (5, 9), (128, 128), (128, 60)):
+        x, y = (set(rng.choice(200, n, replace=False).tolist()) for n in (a, b))
+        lowest = sorted(x | y)[:lzprints.HASHES]
+        expected = sum(h in x & y for h in lowest) / len(lowest) if lowest else 1.0
+        assert lzprints.likeness(*("".join(f"{h:08x}" for h in sorted(s)) for s in (x, y))) == expected
 
 
 def test_fingerprints_follow_edits(docs, texts, no_docs):
