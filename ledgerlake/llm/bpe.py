@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.pieces import Memo, pieces
+from ledgerlake.llm.pieces import TAIL, Memo, pieces
 from ledgerlake.llm.text import full_text
 
 # The word pattern of byte-level vocabularies: contractions, then letters, digits and other signs,
@@ -131,7 +131,7 @@ class Codec:
         self.cut = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
         self.label = {i: t for t, i in vocabulary.items()}
         self.label |= {i: t.encode() for t, i in added.items()}
-        self.words, self.pieces = Memo(), Memo()
+        self.words, self.pieces = Memo(900_000), Memo(900_000)
 
     def _word(self, word: str) -> bytes:
         ids = array("I", self.automaton.encode(word.encode())).tobytes()
@@ -139,16 +139,22 @@ class Codec:
 
     def _piece(self, piece: str) -> bytes:
         known, encode = self.words.get, self._word
-        ids = b"".join([known(w) or encode(w) for w in WORDS.findall(piece)])
+        stem = piece.rstrip(TAIL)
+        if stem[1:].isalpha() and (stem[0] == " " or stem[0].isalpha()):     # a word and its signs
+            cut = [stem, piece[len(stem):]] if len(stem) < len(piece) else [stem]
+        else:
+            cut = WORDS.findall(piece)
+        ids = b"".join([known(w) or encode(w) for w in cut])
         return self.pieces.keep(piece, ids)
 
     def _plain(self, text: str) -> bytes:
-        known, encode = self.pieces.get, self._piece
-        return b"".join([known(p) or encode(p) for p in pieces(text)])
+        cut, encode = pieces(text), self._piece
+        found = list(map(self.pieces.get, cut))
+        return b"".join([encode(cut[i]) if ids is None else ids for i, ids in enumerate(found)])
 
     def encode(self, text: str) -> bytes:
         """Added tokens in the text get their own ids; what lies between them is encoded apart."""
-        if self.cut is None or not self.cut.search(text):
+        if not any(token in text for token in self.added):
             return self._plain(text)
         return b"".join(self.added.get(part) or self._plain(part) for part in self.cut.split(text))
 

@@ -8,6 +8,8 @@ from collections.abc import Iterable
 # A space that doesn't stand alone between two visible characters.
 _UNEVEN = re.compile(r"\s | \s")
 _LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
+# Signs that are one word by themselves where they follow a word.
+TAIL = ".,;:!?#%&*$|"
 
 
 class Memo(dict):

@@ -22,12 +22,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.llm.pieces import Memo, pieces
+from ledgerlake.llm.pieces import TAIL, Memo, pieces
 from ledgerlake.llm.ranges import key_bounds, partitions, range_of
 from ledgerlake.llm.text import full_text
 
 BLOCK = 64                        # bytes of a continuation bitmap per directory entry
-TAIL = ".,;:!?#%&*$|"             # signs that are words of their own at the end of a piece
 
 
 def pack(ids: np.ndarray) -> bytes:
