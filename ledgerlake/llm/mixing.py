@@ -72,7 +72,7 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
                  .select("s.source", "source_size", "target", "repeats",
                          (F.col("left") - F.coalesce("at.below", F.lit(0))).alias("left"),
                          F.coalesce("at.next", F.shiftleft("bucket", BUCKET_BITS)).alias("bucket"),
-                         F.coalesce("at.words", F.lit(0)).alias("last_words")))
+                         F.coalesce("at.words", F.lit(0)).alias("last_words")).checkpoint())
     # The last bucket holds one document as a rule: take it if that comes nearer to the target.
     return state.select("source", "source_size", "target", "repeats", (
         F.col("bucket") + F.when(F.col("left") * 2 > F.col("last_words"), 1).otherwise(0)).alias("threshold"))
@@ -90,7 +90,7 @@ def mix(docs: DataFrame, weights: list[float], key: str = "doc_id", text: str =
     hashed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 64 - HASH_BITS)
     sized = docs.select(F.col(key).alias("id"), F.col(source).alias("source"),
                         F.size(words(full_text(text))).cast("long").alias("size"), hashed.alias("hash")).checkpoint()
-    plan = thresholds(sized, source_targets(sized, weights, max_repeats)).checkpoint()
+    plan = thresholds(sized, source_targets(sized, weights, max_repeats).checkpoint())
     once_more = F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0)
     return (sized.alias("d").join(plan.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
             .select(F.col("id").alias(key), F.col("d.source").alias(source), "size", "source_size", "target",

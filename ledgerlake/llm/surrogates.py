@@ -147,11 +147,11 @@ def _secret(entity: Column, key: str) -> Column:
     return bind(_digest(entity, key), sign)
 
 
-def _invented(word: Column, key: str, script: str, syllables: int) -> Column:
-    consonants, vowels = SOUNDS[script]
-    return bind(_digest(word, key), lambda d: F.initcap(F.concat(*[
-        part for i in range(syllables)
-        for part in (_letters(d, consonants, 2 * i, 1), _letters(d, vowels, 2 * i + 1, 1))])))
+def _invented(word: Column, key: str, sounds: Column, syllables: int) -> Column:
+    """A name of consonants and vowels in turn."""
+    sound = lambda digest: lambda i: _letters(digest, F.get(sounds, i % 2), i, 1)
+    return bind(_digest(word, key), lambda d: F.initcap(F.array_join(
+        F.transform(F.sequence(F.lit(0), F.lit(2 * syllables - 1)), sound(d)), "")))
 
 
 def _name(entity: Column, key: str, longer: int) -> Column:
@@ -160,17 +160,20 @@ def _name(entity: Column, key: str, longer: int) -> Column:
     name = F.regexp_replace(entity, "^" + _TITLE, "")
     family = F.substring_index(name, " ", -1)
     given = F.substr(name, F.lit(1), F.greatest(F.length(name) - F.length(family) - 1, F.lit(0)))
-
-    def person(gender: str, script: str) -> Column:
-        names = F.array(*[F.lit(n) for n in GIVEN_NAMES[gender, script]])
-        first = F.get(names, _byte(_digest(given, key), F.lit(40)) % len(GIVEN_NAMES[gender, script]))
-        second = _invented(given, key, script, 3 + longer)
+    texts = lambda values: F.array(*[F.lit(v) for v in values])
+    # What the form of address tells: the given names of its gender, and the sounds of its script.
+    kinds = [(F.regexp_replace(title, r"\.? $", "").isin(titles), texts(GIVEN_NAMES[kind]), texts(SOUNDS[kind[1]]))
+             for kind, titles in TITLES.items()]
+    chosen = reduce(lambda other, kind: F.when(kind[0], F.struct(kind[1].alias("names"), kind[2].alias("sounds")))
+                    .otherwise(other), kinds, F.lit(None))
+
+    def person(kind: Column) -> Column:
+        first = F.get(kind["names"], _byte(_digest(given, key), F.lit(40)) % F.size(kind["names"]))
+        second = _invented(given, key, kind["sounds"], 3 + longer)
         return F.concat(title, F.when(given == "", "").otherwise(F.concat(first, F.lit("-"), second, F.lit(" "))),
-                        _invented(family, key, script, 6 + longer))
+                        _invented(family, key, kind["sounds"], 6 + longer))
 
-    called = lambda kind: F.regexp_replace(title, r"\.? $", "").isin(TITLES[kind])
-    (first, *rest) = TITLES
-    return reduce(lambda other, kind: F.when(called(kind), person(*kind)).otherwise(other), rest, person(*first))
+    return bind(chosen, person)
 
 
 def surrogate(entity: Column, key: str, longer: int = 0) -> Column:
