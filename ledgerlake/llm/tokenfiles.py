@@ -109,7 +109,8 @@ class PieceTokenizer:
         stem = piece.rstrip(TAIL)
         if not stem[-1:].lower().isalpha():
             return piece, ""
-        return stem.lower() if LATIN.fullmatch(stem) else stem, piece[len(stem):]
+        word = stem.lstrip(" ")
+        return word.lower() if LATIN.fullmatch(word) else word, piece[len(stem):]
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
