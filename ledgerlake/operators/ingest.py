@@ -110,6 +110,16 @@ def load_currencies(feed: DataFrame) -> DataFrame:
 
 # -- postings -----------------------------------------------------------------
 
+def sums_per_file(feed: DataFrame) -> DataFrame:
+    """Lines of one file (load_date) added per key; NULL only when all are NULL.
+
+    Sums of parts of a file can be added again in the same way.
+    """
+    return (feed.groupBy(*POSTING_KEY, "load_date")
+            .agg(F.sum("credit_amount").cast(MONEY).alias("credit_amount"),
+                 F.sum("debet_amount").cast(MONEY).alias("debet_amount")))
+
+
 def consolidate_postings(feed: DataFrame) -> DataFrame:
     """Posting table after applying every file (load_date) in order.
 
@@ -119,10 +129,7 @@ def consolidate_postings(feed: DataFrame) -> DataFrame:
     millions of times reaches the shuffle as one row per task and file; the
     second shuffle only moves those per-file sums.
     """
-    per_file = (feed.groupBy(*POSTING_KEY, "load_date")
-                .agg(F.sum("credit_amount").cast(MONEY).alias("credit_amount"),
-                     F.sum("debet_amount").cast(MONEY).alias("debet_amount")))
-    return (per_file.groupBy(*POSTING_KEY)
+    return (sums_per_file(feed).groupBy(*POSTING_KEY)
             .agg(F.min_by("credit_amount", "load_date").alias("credit_amount"),
                  F.min_by("debet_amount", "load_date").alias("debet_amount"),
                  F.min("load_date").alias("load_date")))

@@ -52,20 +52,27 @@ def build_seed(wh: Warehouse, audit: AuditLog, lo: dt.date) -> int:
     return stage.rows
 
 
-def close_month(wh: Warehouse, audit: AuditLog, month: dt.date, export: str | None = None) -> None:
-    """Build turnover, balances and Form 101 of the month that begins on ``month``, and export it.
+def open_balances(wh: Warehouse, audit: AuditLog, lo: dt.date) -> None:
+    """Make sure that balances are stored for the day before ``lo``.
 
-    Only the first month of a warehouse starts from the opening balances that the source states.
-    Every later month continues from the balances stored for the day before it, which must be there.
+    Only the first range of a warehouse starts from the opening balances that the source states.
+    Every later one continues from the balances stored for the day before it, which must be there.
     """
-    lo, hi = month_bounds(month)
-    stored = wh.read("balance_mart").where(F.col("on_date") < F.lit(lo)).agg(
+    first, last = wh.read("balance_mart").where(F.col("on_date") < F.lit(lo)).agg(
         F.min("on_date"), F.max("on_date")).first()
-    first, last = stored
     if first is None or first == lo - DAY:
         build_seed(wh, audit, lo)
     elif last != lo - DAY:
         raise ValueError(f"balances are stored up to {last}; close the months before {lo} first")
+
+
+def close_month(wh: Warehouse, audit: AuditLog, month: dt.date, export: str | None = None) -> None:
+    """Build turnover, balances and Form 101 of the month that begins on ``month``, and export it.
+
+    The first month of a warehouse starts from the opening balances, later ones from stored balances.
+    """
+    lo, hi = month_bounds(month)
+    open_balances(wh, audit, lo)
     build_turnover(wh, audit, lo, hi)
     build_balances(wh, audit, lo, hi)
     build_form101(wh, audit, hi + DAY)

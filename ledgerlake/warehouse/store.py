@@ -133,10 +133,9 @@ class Warehouse:
         (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(self.path(name)))
         result = obs.get
-        written = {v for v in (result.get("written") or [])}
         empty = self.spark.createDataFrame(
             [], StructType([f for f in self.schema(name).fields if f.name != part]))
-        for value in values:
-            if value not in written:
+        for value in set(values).difference(result.get("written") or []):
+            if self.exists(f"{name}/{part}={value}"):
                 empty.write.mode("overwrite").parquet(f"{self.path(name)}/{part}={value}")
         return int(result.get("n") or 0)
