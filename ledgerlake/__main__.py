@@ -1,10 +1,10 @@
 """Command line: load a delivery, build the marts and close a month.
 
     python -m ledgerlake close --feeds FOLDER --warehouse FOLDER --month 2018-01 \
-        [--export FOLDER] [--strict]
+        [--export FOLDER] [--strict] [--csv]
     python -m ledgerlake marts --feeds FOLDER --out FOLDER [--from 2018-01-01] [--to 2018-03-31]
 
-``close`` loads the six feeds into the warehouse, publishes the turnover and
+``close`` loads the six feeds (Parquet, or with ``--csv`` CSV files) into the warehouse, publishes the turnover and
 balances of the month and the Form 101 report for it, and optionally exports
 the report as CSV. The first month of a warehouse starts from the stated opening
 balances, every later one from the stored balances of the month before. The
@@ -19,7 +19,7 @@ import datetime as dt
 
 from ledgerlake.plans.context import Ledger
 from ledgerlake.session import build_session
-from ledgerlake.sources.feeds import Feeds
+from ledgerlake.sources.feeds import CsvFeeds, Feeds
 from ledgerlake.warehouse import publish
 from ledgerlake.warehouse.audit import AuditLog
 from ledgerlake.warehouse.loads import load_all
@@ -31,7 +31,8 @@ def _close(spark, args) -> None:
     audit = AuditLog(wh)
     try:
         wh.initialize()
-        load_all(wh, Feeds(spark, args.feeds), audit, strict=args.strict)
+        feeds = CsvFeeds(spark, args.feeds, dt.date.today()) if args.csv else Feeds(spark, args.feeds)
+        load_all(wh, feeds, audit, strict=args.strict)
         publish.close_month(wh, audit, dt.date.fromisoformat(args.month + "-01"), args.export)
     finally:
         audit.flush()
@@ -56,6 +57,7 @@ def main(argv=None) -> None:
     close.add_argument("--export")
     close.add_argument("--strict", action="store_true",
                        help="stop at the first feed that breaks a table rule")
+    close.add_argument("--csv", action="store_true", help="the feeds are CSV files named after their table")
     build = commands.add_parser("marts", help="write the turnover and balance marts")
     build.add_argument("--feeds", required=True)
     build.add_argument("--out", required=True)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -214,9 +215,8 @@ def balance_mart_export(spark: SparkSession, folder: str) -> DataFrame:
 def audit_failure(spark: SparkSession, folder: str) -> DataFrame:
     """A failing mart step keeps the stored rows, logs the error and re-raises.
 
-    January's turnover is built, then a rebuild is asked for an inverted
-    range; the error is logged and re-raised, and the stored turnover is
-    unchanged. Returns the run's audit events, the error among them.
+    January's turnover is built, then written again from rows that fail in the
+    middle of the write. Returns the run's audit events, the error among them.
     """
     wh = _warehouse(spark, "audit-failure")
     audit = AuditLog(wh)
@@ -224,16 +224,19 @@ def audit_failure(spark: SparkSession, folder: str) -> DataFrame:
     try:
         _lenient_load(spark, folder, wh, audit)
         publish.build_turnover(wh, audit, lo, hi)
+        stored = wh.count("turnover")
         try:
-            publish.build_turnover(wh, audit, hi, lo)
-        except ValueError:
-            pass
+            with audit.stage("turnover from failing rows"):
+                failing = F.when(F.col("on_date") == F.lit(hi), F.raise_error(F.lit("broken row")))
+                rows = wh.read("turnover").withColumn("credit_amount", failing.otherwise(F.col("credit_amount")))
+                wh.replace_slices("turnover", rows, [lo, hi])
+        except PySparkException:
+            audit.event(f"turnover holds {wh.count('turnover')} of {stored} rows after the failure")
     finally:
         audit.flush()
     return wh.read("audit_log")
 
 
-
 # Oracles: each run must leave exactly what the direct queries compute.
 MONTH_CLOSE_SQL = report_queries.FORM101_SQL
 QUARTER_CLOSE_SQL = report_queries.FORM101_RANGE_SQL

@@ -80,25 +80,25 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
 
 
 def read_by_header(spark: SparkSession, path: str, schema: StructType,
-                   strict_names: bool = True) -> DataFrame:
+                   strict_names: bool = True, line_sep: str | None = "\r\n") -> DataFrame:
     """Read a ``;`` CSV binding columns by header name and cast them to ``schema``.
 
-    Reordered columns load; missing ones become NULL; an unknown name fails
-    before anything is read. Exactly empty fields are NULL; other text is
-    kept as is.
+    Names are matched without regard to case. Reordered columns load; missing
+    ones become NULL; an unknown name fails before anything is read. Exactly
+    empty fields are NULL; other text is kept as is. Without ``line_sep`` any
+    usual line end counts.
     """
-    header = (spark.read.option("sep", ";").option("header", True)
-              .option("lineSep", "\r\n").csv(path).columns)
-    known = set(schema.fieldNames())
-    unknown = [n for n in header if n not in known]
+    reader = spark.read.option("sep", ";").option("header", True)
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
+    header = [n.lower() for n in reader.csv(path).columns]
+    unknown = [n for n in header if n not in schema.fieldNames()]
     if strict_names and unknown:
         raise ValueError(f"unknown columns in {path}: {unknown}")
-    raw = (spark.read.schema(_text_schema(header)).option("sep", ";").option("header", True)
-           .option("lineSep", "\r\n").option("ignoreLeadingWhiteSpace", False)
+    raw = (reader.schema(_text_schema(header)).option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False).option("mode", "FAILFAST")
            .csv(path))
-    present = set(header)
     return raw.select(*[
         (F.when(F.col(f.name) == "", None).otherwise(F.col(f.name)).cast(f.dataType)
-         if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+         if f.name in header else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schema.fields])

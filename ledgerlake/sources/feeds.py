@@ -1,10 +1,18 @@
-"""Read the raw ledger feeds from a folder of Parquet files."""
+"""Read the raw ledger feeds from a folder of Parquet or CSV files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
+
+from ledgerlake.functions.dates import parse_feed_date
 from ledgerlake.schemas import FEEDS
+from ledgerlake.sources import csv
+
+STAMPS = ("load_date", "line_no")       # told by the delivery, not by its files
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +31,49 @@ class Feeds:
         if name in FEEDS:
             return read_feed(self.spark, self.folder, name)
         raise AttributeError(name)
+
+
+class CsvFeeds:
+    """The six feeds of one delivery as ``;`` CSV files, FOLDER/NAME.csv, read lazily by name.
+
+    Columns are taken by position, those of the chart of accounts by header name; the currency feed
+    is in code page 866. Dates are year-month-day or day-month-year. ``load_date`` is the day of the
+    delivery, and ``line_no`` grows along the lines of a file.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, day: dt.date):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.day = day
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in FEEDS:
+            raise AttributeError(name)
+        fields = [f for f in FEEDS[name].fields if f.name not in STAMPS]
+        # Dates are read as text first, as their layouts differ.
+        layout = StructType([StructField(f.name, StringType()) if isinstance(f.dataType, DateType) else f
+                             for f in fields])
+        path = f"{self.folder}/{name}.csv"
+        if name == "ledger_account":
+            lines = csv.read_by_header(self.spark, path, layout, line_sep=None)
+        else:
+            read = csv.read_cp866 if name == "currency_version" else csv.read_positional
+            lines = read(self.spark, path, layout)
+        stamps = {"load_date": F.lit(self.day), "line_no": _line_position()}
+        return lines.select(*[
+            (stamps[f.name] if f.name in stamps else _date(F.col(f.name)) if isinstance(f.dataType, DateType)
+             else F.col(f.name)).alias(f.name) for f in FEEDS[name].fields])
+
+
+def _date(text: Column) -> Column:
+    return F.coalesce(parse_feed_date(text), F.try_to_date(text, "dd-MM-yyyy"))
+
+
+def _line_position() -> Column:
+    """Where the line's block starts in the file, plus the line's number within its task.
+
+    In a file that one task reads this is the number of the line, without the header. A later block
+    starts further on than the lines of the earlier ones can count, since every line has two bytes.
+    """
+    within = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    return F.col("_metadata.file_block_start") + within + 1

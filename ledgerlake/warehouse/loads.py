@@ -3,8 +3,9 @@
 Strict loads (the default) refuse bad input: the balance feed is one batch
 and is not written when a line is rejected; account versions arrive in
 batches (``load_date``) and the first batch holding a version that breaks a
-table rule stops the load, with earlier batches kept. Lenient loads drop the
-bad lines and carry on. Every write is keyed, so rerunning a load from the
+table rule stops the load, with earlier batches kept; any other feed is not
+written when one of its lines breaks a rule. Lenient loads drop lines that have
+no valid date or version and carry on. Every write is keyed, so rerunning a load from the
 start never duplicates or replaces what an earlier run stored.
 """
 
@@ -17,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.codes import ASSET, LIABILITY
-from ledgerlake.operators import ingest
+from ledgerlake.operators import ingest, quality
 from ledgerlake.operators.joins import ship_by_value
 from ledgerlake.schemas import KEYS
-from ledgerlake.sources.feeds import Feeds
+from ledgerlake.sources.feeds import CsvFeeds, Feeds
 from ledgerlake.warehouse.audit import AuditLog
 from ledgerlake.warehouse.store import PARTITIONS, Warehouse
 
@@ -134,7 +135,7 @@ def first_failing_account_batch(feed: DataFrame) -> dt.date | None:
 class Loader:
     """Runs the feed loads of one delivery into one warehouse."""
 
-    def __init__(self, warehouse: Warehouse, feeds: Feeds, audit: AuditLog,
+    def __init__(self, warehouse: Warehouse, feeds: Feeds | CsvFeeds, audit: AuditLog,
                  strict: bool = True):
         self.warehouse = warehouse
         self.feeds = feeds
@@ -142,6 +143,15 @@ class Loader:
         self.strict = strict
         self.notes: dict[str, str] = {}
 
+    def _checked(self, name: str) -> DataFrame:
+        """The feed ``name``; a strict load refuses it if any line breaks a table rule."""
+        feed = getattr(self.feeds, name)
+        if self.strict:
+            rules = quality.feed_rules(name, feed, F.lit(None)).select("rule").distinct().collect()
+            if rules:
+                raise LoadFailed(f"{name}: lines break the rules {', '.join(sorted(r[0] for r in rules))}")
+        return feed
+
     def load_balances(self) -> int:
         feed = self.feeds.opening_balance
         rejected = ingest.rejected_balances(feed).select(
@@ -165,23 +175,23 @@ class Loader:
         return self.warehouse.count("account")
 
     def load_currencies(self) -> int:
-        upsert(self.warehouse, "currency", ingest.load_currencies(self.feeds.currency_version))
+        upsert(self.warehouse, "currency", ingest.load_currencies(self._checked("currency_version")))
         return self.warehouse.count("currency")
 
     def load_postings(self, until: dt.date | None = None) -> int:
         """Apply posting files up to ``until`` (all when None), in load_date order."""
-        lines = self.feeds.posting
+        lines = self._checked("posting")
         if until is not None:
             lines = lines.where(F.col("load_date") <= F.lit(until))
         insert_absent(self.warehouse, "posting", ingest.load_postings(lines))
         return self.warehouse.count("posting")
 
     def load_rates(self) -> int:
-        insert_absent(self.warehouse, "rate", ingest.load_rates(self.feeds.exchange_rate))
+        insert_absent(self.warehouse, "rate", ingest.load_rates(self._checked("exchange_rate")))
         return self.warehouse.count("rate")
 
     def load_ledger(self) -> int:
-        upsert(self.warehouse, "ledger", ingest.load_ledger(self.feeds.ledger_account))
+        upsert(self.warehouse, "ledger", ingest.load_ledger(self._checked("ledger_account")))
         return self.warehouse.count("ledger")
 
     def run(self, name: str) -> int:
@@ -191,7 +201,7 @@ class Loader:
         return stage.rows
 
 
-def load_all(warehouse: Warehouse, feeds: Feeds, audit: AuditLog,
+def load_all(warehouse: Warehouse, feeds: Feeds | CsvFeeds, audit: AuditLog,
              strict: bool = True) -> list[tuple[str, str, int]]:
     """Run the six loads in order; stop at the first failure and re-raise it.
 

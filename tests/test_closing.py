@@ -13,9 +13,10 @@ from ledgerlake.plans import mart_queries, pipeline_queries, report_queries
 from ledgerlake.schemas import FORM101
 from ledgerlake.session import new_run_dir
 from ledgerlake.sources import csv
+from ledgerlake.sources.feeds import CsvFeeds
 from ledgerlake.warehouse import publish
 from ledgerlake.warehouse.audit import AuditLog
-from ledgerlake.warehouse.loads import Loader
+from ledgerlake.warehouse.loads import LoadFailed, Loader, load_all
 from ledgerlake.warehouse.store import Warehouse
 
 
@@ -87,3 +88,56 @@ def test_field_count_is_checked_whatever_is_selected(spark, tmp_path):
     for look in (read.count, read.select(names[0]).collect):
         with pytest.raises(Exception, match="(?i)malformed"):
             look()
+
+
+# A small delivery, made up for the test.
+DELIVERY = {
+    "opening_balance": "ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT\n31.12.2017;1;34;100.5\n31.12.2017;1;34;7\n",
+    "account_version": "A;B;C;D;E;F;G\n2018-01-01;2018-01-31;1;30102810000000000001;А;34;643\n",
+    "currency_version": "A;B;C;D;E\n34;2018-01-01;;643;РУБ\n",
+    "posting": "A;B;C;D;E\n09-01-2018;1;2;3.5;\n09-01-2018;1;2;1;2\n",
+    "exchange_rate": "A;B;C;D;E\n2018-01-09;;35;60.5;840\n",
+    "ledger_account": "CHAPTER;LEDGER_ACCOUNT;CHARACTERISTIC;START_DATE\nА;30102;А;2018-01-01\n",
+}
+
+
+def deliver(folder, **changes):
+    for name, text in (DELIVERY | changes).items():
+        (folder / f"{name}.csv").write_text(text, encoding="cp866" if name == "currency_version" else "utf-8")
+
+
+def test_csv_delivery_fills_all_tables(spark, tmp_path):
+    deliver(tmp_path)
+    wh = Warehouse(spark, new_run_dir(spark, "test-csv"))
+    outcome = load_all(wh, CsvFeeds(spark, str(tmp_path), dt.date(2018, 1, 31)), AuditLog(wh))
+    assert [(status, rows) for _, status, rows in outcome] == [("ok", 1)] * 6
+    assert wh.read("balance").first().balance_out == 7
+    assert wh.read("currency").first().code_iso_char == "РУБ"
+    posting = wh.read("posting").first()
+    assert (posting.oper_date, posting.credit_amount, posting.debet_amount) == (dt.date(2018, 1, 9), Decimal("4.5"), 2)
+    assert wh.read("ledger").first().ledger_account == 30102
+
+
+@pytest.mark.parametrize("name, line, load", [
+    ("exchange_rate", ";;35;60.5;840\n", "load_rates"), ("ledger_account", "А;30102;?;2018-01-01\n", "load_ledger"),
+    ("posting", "2018-01-09;;2;1;1\n", "load_postings")])
+def test_strict_load_refuses_a_bad_line(spark, tmp_path, name, line, load):
+    deliver(tmp_path, **{name: DELIVERY[name] + line})
+    wh = Warehouse(spark, new_run_dir(spark, "test-strict"))
+    with pytest.raises(LoadFailed, match=name):
+        Loader(wh, CsvFeeds(spark, str(tmp_path), dt.date(2018, 1, 31)), AuditLog(wh)).run(load)
+
+
+@pytest.mark.parametrize("name, column", [("turnover", "credit_amount"), ("rate", "reduced_cource")])
+def test_failed_write_keeps_the_stored_rows(spark, name, column):
+    wh = Warehouse(spark, new_run_dir(spark, "test-failure"))
+    day = dt.date(2018, 1, 9)
+    schema = wh.schema(name)
+    wh.append(name, spark.createDataFrame([(day, *[None] * (len(schema.fields) - 1))], schema))
+    broken = wh.read(name).withColumn(column, F.raise_error(F.lit("broken row")))
+    with pytest.raises(Exception, match="broken row"):
+        if name == "turnover":
+            wh.replace_slices(name, broken, [day])
+        else:
+            wh.overwrite(name, broken)
+    assert wh.count(name) == 1

@@ -37,14 +37,17 @@ def test_hot_account_statement_matches_a_running_sum(spark):
     islands = temporal.account_islands(ingest.ok_accounts(ingest.load_accounts(accounts)), LO, HI)
     lines = []
     for i in range(2, 3001):
-        day = LO + dt.timedelta(days=i % 3)
+        day = LO + dt.timedelta(days=i // 2900)
         lines.append({"oper_date": day, "credit_account_rk": i, "debet_account_rk": 1,
                       "credit_amount": money(i), "debet_amount": money(i), "load_date": day})
     postings = ingest.load_postings(feed(spark, "posting", lines))
     seed = spark.createDataFrame([(1, money(7))], "account_rk bigint, balance_out decimal(23,8)")
-    rows = (statement(counted_legs(postings, islands, LO, HI), seed, LO)
+    legs = counted_legs(postings, islands, LO, HI)
+    chunks = legs.where("account_rk = 1").groupBy("oper_date", "counter_range").count().collect()
+    assert max(c["count"] for c in chunks) <= 100
+    rows = (statement(legs, seed, LO)
             .where("account_rk = 1").orderBy("seq").collect())
-    expected = sorted((LO + dt.timedelta(days=i % 3), i) for i in range(2, 3001))
+    expected = sorted((LO + dt.timedelta(days=i // 2900), i) for i in range(2, 3001))
     assert [(r.oper_date, r.counter_rk) for r in rows] == expected
     assert [r.seq for r in rows] == list(range(1, len(expected) + 1))
     running = Decimal(7)
