@@ -31,7 +31,8 @@ from ledgerlake.llm.text import full_text
 # each with one leading space, then white space.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-ARC_ENTRIES = 500_000    # arcs remembered per worker
+# Arcs, and words and pieces of text, remembered per worker; they bound its memory.
+ARC_ENTRIES, TEXT_ENTRIES = 200_000, 300_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -131,7 +132,7 @@ class Codec:
         self.cut = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
         self.label = {i: t for t, i in vocabulary.items()}
         self.label |= {i: t.encode() for t, i in added.items()}
-        self.words, self.pieces = Memo(900_000), Memo(900_000)
+        self.words, self.pieces = Memo(TEXT_ENTRIES), Memo(TEXT_ENTRIES)
 
     def _word(self, word: str) -> bytes:
         ids = array("I", self.automaton.encode(word.encode())).tobytes()
