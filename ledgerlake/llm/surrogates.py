@@ -1,9 +1,9 @@
 """Replace personal data and secrets by keyed surrogates of the same type and format.
 
 The same entity gets the same surrogate in every document, and different entities get different
-ones. Numbers go through a keyed permutation of all numbers of their length, which is one-to-one;
-e-mail addresses, names and secrets get letters and digits from a keyed digest, and a pass over the
-corpus checks that no two of them meet. Everything is a column expression over one row; only the
+ones. Numbers and secrets go through a keyed permutation of all those of their form, which is
+one-to-one and sends none to itself; e-mail addresses and names get letters from a keyed digest, and
+a pass over the corpus checks that no two of them meet. Everything is a column expression over one row; only the
 check moves data, one row per distinct entity.
 """
 
@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.permutation import permute
+from ledgerlake.llm.permutation import permute, unpermute
 from ledgerlake.llm.text import bind, full_text
 
 # Forms of address that tell a person's gender, and the script of the name after them.
@@ -45,7 +45,8 @@ PATTERNS = {
     "card": r"(?:\d{13,18}|[3-6]\d{3}([ \-])\d{4}[ \-]\d{4}[ \-]\d{4})(?!\p{N})".replace("([", "(?:["),
     "iban": r"\p{Lu}{2}\d{2}(?: ?[\p{Lu}\d]{4}){3,7}(?: ?[\p{Lu}\d]{1,3})?(?![\p{L}\p{N}])",
     "secret": r"(?:(?=[a-fA-F]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})|AKIA[0-9A-Z]{16}|gh[opsu]_\w{36}|sk-\w{20,}"
-              r"|(?<=(?i:token|secret|password|api.key) ?[=:] ?[\"']?)(?=\S*\d)[\w+/\-]{8,})(?![\p{L}\p{N}])",
+              r"|(?<=(?i:token|secret|password|api.key) ?[=:] ?[\"']?)(?=\S*\d)"
+              r"(?=[\w+/\-]{8})[_+/\-]*+[a-zA-Z\d][\w+/\-]*)(?![\p{L}\p{N}])",
     "name": _TITLE + _NAME,
 }
 # An entity never starts inside a word or number. An opening bracket or plus sign may come first.
@@ -70,18 +71,26 @@ def _digest(value: Column, key: str) -> Column:
 
 
 def _power(n: Column) -> Column:
-    return F.get(F.array(*[F.lit(10 ** i) for i in range(10)]), n)
+    return F.get(F.array(*[F.lit(10 ** i).cast("long") for i in range(10)]), n)
 
 
 def _digits(entity: Column) -> Column:
     return F.regexp_replace(entity, r"\D", "")
 
 
+def _another(number: Column, a: Column | int, b: Column | int, key: str) -> Column:
+    """The number that comes next in a keyed order of 0 .. a * b - 1: one-to-one, and never itself."""
+    return unpermute((permute(number, a, b, key) + 1) % (F.lit(a) * b), a, b, key)
+
+
 def _shuffled(digits: Column, key: str) -> Column:
     """Another number of the same length (at most 18 digits)."""
-    half = F.floor(F.length(digits) / 2).cast("int")
-    place = bind(half, lambda h: permute(digits.cast("long"), _power(F.length(digits) - h), _power(h), key))
-    return F.lpad(place.cast("string"), F.length(digits), "0")
+    def place(d: Column) -> Column:
+        half = F.floor(F.length(d) / 2).cast("int")
+        grid = F.struct(_power(F.length(d) - half).alias("a"), _power(half).alias("b"))
+        new = bind(grid, lambda g: _another(d.cast("long"), g["a"], g["b"], key))
+        return F.lpad(new.cast("string"), F.length(d), "0")
+    return bind(digits, place)
 
 
 def _fill(form: Column, digits: Column) -> Column:
@@ -120,7 +129,7 @@ def _ip(entity: Column, key: str) -> Column:
     """Keep the first part, which tells the kind of network."""
     def address(part: Column) -> Column:
         number = part[1].cast("int") * 65536 + part[2].cast("int") * 256 + part[3].cast("int")
-        new = permute(number.cast("long"), 4096, 4096, key)
+        new = _another(number.cast("long"), 4096, 4096, key)
         return bind(new, lambda n: F.concat_ws(".", part[0], *[
             (F.shiftright(n, bits) % 256).cast("string") for bits in (16, 8, 0)]))
     return bind(F.split(entity, r"\."), address)
@@ -135,16 +144,43 @@ def _email(entity: Column, key: str, longer: int) -> Column:
                     _letters(domain, abc, 0, 8 + 2 * longer), F.lit(".example"))
 
 
+def _alphabets(entity: Column) -> Column:
+    """For each character of a secret those that may take its place; signs stay.
+
+    Letters may turn into any letter up to the last one beyond F; from there on they keep to their
+    side of it. So hexadecimal strings stay hexadecimal, and no other string becomes one.
+    """
+    def choices(c: Column, i: Column) -> Column:
+        free = F.substr(entity, i + 2).rlike("[g-zG-Z]")
+        small = (F.when(free, "abcdefghijklmnopqrstuvwxyz").when(c.rlike("[a-fA-F]"), "abcdef")
+                 .otherwise("ghijklmnopqrstuvwxyz"))
+        return (F.when(c.rlike("[0-9]"), "0123456789").when(c.rlike("[a-z]"), small)
+                .when(c.rlike("[A-Z]"), F.upper(small)).otherwise(c))
+    return F.transform(F.split(entity, ""), choices)
+
+
 def _secret(entity: Column, key: str) -> Column:
-    """Digits for digits, capitals for capitals; hexadecimal strings stay hexadecimal."""
-    hexadecimal = entity.rlike("^([0-9a-f]+|[0-9A-F]+)$")
-    small = F.when(hexadecimal, "abcdef").otherwise("abcdefghijklmnopqrstuvwxyz")
-    def sign(digest: Column) -> Column:
-        return F.array_join(F.transform(F.split(entity, ""), lambda c, i: (
-            F.when(c.rlike(r"\d"), _letters(digest, "0123456789", i, 1))
-            .when(c.rlike("[a-z]"), _letters(digest, small, i, 1))
-            .when(c.rlike("[A-Z]"), _letters(digest, F.upper(small), i, 1)).otherwise(c))), "")
-    return bind(_digest(entity, key), sign)
+    """Digits for digits, capitals for capitals: the secret that comes next in a keyed order of its form.
+
+    Each round shifts every other character by a keyed digest of the rest. After four rounds all
+    characters move on by one, and the rounds are undone in reverse.
+    """
+    def scrambled(abc: Column) -> Column:
+        def one_round(places: Column, k: Column) -> Column:
+            turn = F.when(k > 4, 8 - k).otherwise(k)
+            rest = F.transform(places, lambda p, i: F.when(i % 2 == turn % 2, "").otherwise(p.cast("string")))
+            seen = F.concat_ws("/", turn.cast("string"), F.array_join(abc, ""), F.array_join(rest, ","))
+            step = lambda d, i: (F.when(k == 4, 1).when(i % 2 != turn % 2, 0)
+                                 .when(k > 4, -_byte(d, i)).otherwise(_byte(d, i)))
+            return bind(_digest(seen, key), lambda d: F.transform(
+                places, lambda p, i: F.pmod(p + step(d, i), F.length(F.get(abc, i)))))
+        start = F.zip_with(F.split(entity, ""), abc, lambda c, choices: F.instr(choices, c) - 1)
+        places = F.aggregate(F.sequence(F.lit(0), F.lit(8)), start, one_round)
+        return F.array_join(F.zip_with(abc, places, lambda choices, p: F.substr(choices, p + 1, F.lit(1))), "")
+
+    digits = _digits(entity)
+    return (F.when(~entity.rlike("[a-zA-Z]") & (F.length(digits) <= 18), _fill(entity, _shuffled(digits, key)))
+            .otherwise(bind(_alphabets(entity), scrambled)))
 
 
 def _invented(word: Column, key: str, sounds: Column, syllables: int) -> Column:
@@ -189,9 +225,9 @@ def surrogate(entity: Column, key: str, longer: int = 0) -> Column:
 
 
 def _bare(entity: Column) -> Column:
-    """What tells an entity apart whatever its format: digits for numbers, else small letters."""
+    """What tells an entity apart whatever its format: digits for numbers, small letters for addresses."""
     numeric = ~entity.rlike(r"[\p{L}.@]")
-    return F.when(numeric, _digits(entity)).otherwise(F.lower(entity))
+    return F.when(numeric, _digits(entity)).when(F.contains(entity, F.lit("@")), F.lower(entity)).otherwise(entity)
 
 
 def collisions(docs: DataFrame, key: str, longer: int = 0, text: str = "text") -> DataFrame:
@@ -207,8 +243,8 @@ def collisions(docs: DataFrame, key: str, longer: int = 0, text: str = "text") -
 def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Put surrogates in the place of all entities in ``text`` and add their number, ``n_entities``.
 
-    The corpus is checked first: while two entities share a surrogate, longer ones from a new key
-    are tried. Null texts stay null and have no entities; all other text stays as it is.
+    The corpus is checked first: while two entities share a surrogate, a new key and longer names and
+    addresses are tried. Null texts stay null and have no entities; all other text stays as it is.
     """
     longer = 0
     while not collisions(docs, f"{key}/{longer}", longer, text).isEmpty():

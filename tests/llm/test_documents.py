@@ -158,3 +158,17 @@ def test_surrogates(spark, docs, texts, no_docs):
     clean = {r.doc_id: (r.text or "", r.n_entities) for r in surrogates.replace_entities(docs, "key").collect()}
     assert clean == {i: (t, 0) for i, t in texts.items()}
     assert surrogates.replace_entities(no_docs, "key").count() == 0
+
+
+def test_many_short_secrets_stay_apart(spark):
+    # Passwords and tokens made up for the test.
+    secrets = [f"{i * 7919 % 10**8:08d}" for i in range(20_000)] + [f"_______{c}" for c in "0123456789"]
+    secrets += [f"{'_' * i}-{'_' * (9 - i)}a1" for i in range(9)] + ["abcdef1g", "abcdef12", "ABCDEF1g", "Zebra-77"]
+    rows = [(i, f"token: {s} end") for i, s in enumerate(secrets)] + [(-1, "Password:________(8-20 characters)")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert surrogates.collisions(table, "key/0").isEmpty()
+    out = {r.doc_id: r.text for r in surrogates.replace_entities(table, "key").collect()}
+    assert out[-1] == rows[-1][1]
+    new = [out[i].removeprefix("token: ").removesuffix(" end") for i in range(len(secrets))]
+    form = lambda s: re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "0", s)))
+    assert len(set(new)) == len(secrets) and all(a != b and form(a) == form(b) for a, b in zip(secrets, new))
