@@ -52,7 +52,8 @@ class Templates:
         self.levels = [size(s) for _, s in shingles]
 
     def find(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-        """(text, template, containment, first shingle of the window) of each verified window.
+        """(text, template, containment, first shingle of the window, places of the template's
+        shingles from there on) of each verified window.
 
         hashes: shingles of several texts in a row; starts, ends: where each text lies.
         """
@@ -72,22 +73,27 @@ class Templates:
                     part = hashes[begin[w]:min(begin[w] + 2 * size, ends[text[w]])]
                     contained = np.isin(self.sets[t], part).mean()
                     if contained >= MIN_CONTAINED:
-                        yield text[w], t, contained, begin[w] - starts[text[w]]
+                        places = np.flatnonzero(np.isin(part, self.sets[t]))
+                        yield text[w], t, contained, begin[w] - starts[text[w]], places
             first = np.flatnonzero(number % 2 == 0)       # merge blocks in pairs for the next level
             minima = np.minimum.reduceat(minima, first, axis=0)
             text, number, begin, size = text[first], number[first] // 2, begin[first], size * 2
 
-
-    def best(self, found: list[tuple[int, float, int, int]]) -> Iterator[tuple[int, str, float, int]]:
-        """The best window for each text and licence. Where notices of several licences lie in the
-        same place, as versions of one licence do, only those that are contained best count."""
-        taken: dict[int, dict[str, tuple[float, int]]] = {}
-        for text, share, at, t in sorted(found, key=lambda f: (f[0], -f[1], f[2])):
-            ours, reach = taken.setdefault(text, {}), 2 * FIRST_BLOCK << self.levels[t]
-            if self.names[t] not in ours and not any(
-                    other > share and abs(place - at) < reach for other, place in ours.values()):
-                ours[self.names[t]] = share, at
-                yield text, self.names[t], share, at
+    def best(self, found: list[tuple[int, float, int, int, np.ndarray]]) -> Iterator[tuple[int, str, float, int]]:
+        """The best window for each text and licence. Where notices of several licences match the
+        same words, as versions of one licence do, only those that are contained best count."""
+        seen: set[tuple[int, str]] = set()
+        holders: dict[tuple[int, int], tuple[float, str]] = {}      # the best match of each shingle
+        for text, share, at, t, places in sorted(found, key=lambda f: (f[0], -f[1], f[2])):
+            name, spots = self.names[t], [(text, at + p) for p in places.tolist()]
+            better = sum(spot in holders and holders[spot][0] > share and holders[spot][1] != name for spot in spots)
+            if 2 * better > len(spots):
+                continue
+            for spot in spots:
+                holders.setdefault(spot, (share, name))
+            if (text, name) not in seen:
+                seen.add((text, name))
+                yield text, name, share, at
 
 
 def _spans(lengths: np.ndarray, overlap: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -130,8 +136,8 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text",
             found = []
             for texts, starts, ends, wholes in _spans(lists.value_lengths().to_numpy(zero_copy_only=False), widest):
                 low = starts[0]
-                for i, t, share, at in known.find(values[low:ends[-1]], starts - low, ends - low):
-                    found.append((int(texts[i]), float(share), int(at + starts[i] - wholes[i]), t))
+                for i, t, share, at, places in known.find(values[low:ends[-1]], starts - low, ends - low):
+                    found.append((int(texts[i]), float(share), int(at + starts[i] - wholes[i]), t, places))
             rows, names, shares, places = zip(*known.best(found)) if found else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key").take(pa.array(rows, pa.int64())), pa.array(names, pa.string()),

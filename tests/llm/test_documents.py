@@ -137,6 +137,15 @@ def test_licences(spark, no_docs):
     assert licenses.scan_licenses(no_docs).count() == 0
 
 
+def test_neighbouring_notices_of_two_licences_both_count(spark):
+    bsd = licenses.TEMPLATES["BSD"][0].replace("met: Redistributions", "met: 1. Redistributions")
+    gpl2, gpl3 = licenses.TEMPLATES["GPL-2.0"][1], licenses.TEMPLATES["GPL-3.0"][1]
+    far = " Plain words stand here without any meaning at all." * 60
+    rows = [(1, bsd + " Alternatively: " + gpl2), (2, gpl3), (3, gpl3 + far + gpl3)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(1, "BSD"), (1, "GPL-2.0"), (2, "GPL-3.0"), (3, "GPL-3.0")]
+
+
 # The addresses, numbers and keys below are made up for the test.
 PRIVATE = ["ann.lee@mail.test.org", "+1 (389) 555-5010", "4111 1111 1111 1111", "5927243074273351", "169.122.221.182",
            "04dbebab91ab85687d33eeaaf9ac699e1188f962", "Mr. John Smith", "Mrs. Anna Jones"]
