@@ -4,11 +4,14 @@ A text's word shingles are cut into blocks, and every two neighbouring blocks fo
 window overlaps the next by half. Blocks double in size from level to level, and a template is looked
 for at the level whose blocks just hold it; wherever it stands, one window contains it whole. There
 the window shares at least a fifth of its shingles with the template, an eighth for the shortest
-notices, and one of the BANDS smallest hashes agrees with a probability of 0.998 at least.
+notices, and one of the BANDS smallest hashes agrees with a probability of 0.998 at least. Only
+windows that hold a shingle of some template are compared. SPDX lines name their licences themselves
+and are read as they stand.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +29,31 @@ FIRST_BLOCK = 4         # shingles
 SHINGLES_AT_ONCE = 1 << 20
 _RANDOM = np.random.default_rng(20)
 FACTORS = _RANDOM.integers(1 << 62, size=BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# A line that names licences by their SPDX identifiers, and one identifier with what may follow it.
+SPDX_LINE = r"(?i)(?<![\p{L}\p{N}])SPDX-License-Identifier:[^\r\n]*"
+SPDX_NAME = re.compile(r"[\s(\"']*([a-z0-9][\w.\-]*)\+?(?:\s+with\s+[\w.\-]+)?[\s)]*(and\b|or\b)?", re.I)
+
+
+def spdx_names(line: str) -> list[str]:
+    """The licences of an SPDX line, named as in TEMPLATES where they stand there."""
+    known, names, at = {name.lower(): name for name in TEMPLATES}, [], line.index(":") + 1
+    while found := SPDX_NAME.match(line, at):
+        name = re.sub("-(only|or-later)$", "", found[1], flags=re.I)
+        name = "BSD" if re.match(r"bsd-\d-clause", name, re.I) else known.get(name.lower(), name)
+        if name.upper() not in ("NONE", "NOASSERTION"):
+            names.append(name)
+        if not found[2]:
+            break
+        at = found.end()
+    return names
+
+
+def _spdx_lines(text: Column) -> Column:
+    """Each SPDX line with the number of words before it and after the line before."""
+    size = lambda part: F.size(notice_words(part))
+    lines = F.regexp_extract_all(text, F.lit(SPDX_LINE), F.lit(0))
+    return F.when(text.rlike(SPDX_LINE), F.zip_with(lines, F.split(text, SPDX_LINE), lambda line, gap: F.struct(
+        line.alias("line"), F.when(line.isNotNull(), size(line)).alias("words"), size(gap).alias("gap"))))
 
 
 def notice_words(text: Column) -> Column:
@@ -50,6 +78,16 @@ class Templates:
         self.minima = [_block_minima(s.view(np.uint64), np.array([0]))[0] for s in self.sets]
         size = lambda s: max(0, int(np.ceil(np.log2(len(s) / FIRST_BLOCK))))
         self.levels = [size(s) for _, s in shingles]
+        self.shingles = np.unique(np.concatenate(self.sets))
+        self.marks = np.zeros(1 << 20, bool)        # by the last bits of a shingle: whether it may be known
+        self.marks[self.shingles & len(self.marks) - 1] = True
+
+    def _known(self, hashes: np.ndarray) -> np.ndarray:
+        """Which hashes are shingles of any template."""
+        known = self.marks[hashes & len(self.marks) - 1]
+        maybe = np.flatnonzero(known)
+        known[maybe] = np.isin(hashes[maybe], self.shingles)
+        return known
 
     def find(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray):
         """(text, template, containment, first shingle of the window, places of the template's
@@ -57,35 +95,44 @@ class Templates:
 
         hashes: shingles of several texts in a row; starts, ends: where each text lies.
         """
+        known = self._known(hashes)
+        upto = np.concatenate([[0], np.cumsum(known)])
+        held = np.flatnonzero(upto[ends] > upto[starts])        # other texts can't hold a notice
+        if not len(held):
+            return
+        pick = np.concatenate([np.arange(starts[i], ends[i]) for i in held])
+        hashes, known, ends = hashes[pick], known[pick], np.cumsum(ends[held] - starts[held])
+        starts = np.concatenate([[0], ends[:-1]])
         counts = -(-(ends - starts) // FIRST_BLOCK)
         text = np.repeat(np.arange(len(starts)), counts)
         number = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
         begin = starts[text] + number * FIRST_BLOCK
-        if not len(begin):
-            return
         minima, size = _block_minima(hashes.view(np.uint64), begin), FIRST_BLOCK
+        known = np.logical_or.reduceat(known, begin)
         for level in range(max(self.levels) + 1):
-            window = minima.copy()
-            pair = text[1:] == text[:-1]
-            window[:-1][pair] = np.minimum(minima[:-1][pair], minima[1:][pair])
+            after = np.append(text[1:] == text[:-1], False)     # whether the text has a next block
+            near = np.flatnonzero(known | after & np.roll(known, -1))
+            window, pair = minima[near], after[near]
+            window[pair] = np.minimum(window[pair], minima[near[pair] + 1])
             for t in (t for t, at in enumerate(self.levels) if at == level):
-                for w in np.flatnonzero((window == self.minima[t]).any(axis=1)):
+                for w in near[(window == self.minima[t]).any(axis=1)]:
                     part = hashes[begin[w]:min(begin[w] + 2 * size, ends[text[w]])]
                     contained = np.isin(self.sets[t], part).mean()
                     if contained >= MIN_CONTAINED:
                         places = np.flatnonzero(np.isin(part, self.sets[t]))
-                        yield text[w], t, contained, begin[w] - starts[text[w]], places
+                        yield held[text[w]], t, contained, begin[w] - starts[text[w]], places
             first = np.flatnonzero(number % 2 == 0)       # merge blocks in pairs for the next level
-            minima = np.minimum.reduceat(minima, first, axis=0)
+            minima, known = np.minimum.reduceat(minima, first, axis=0), np.logical_or.reduceat(known, first)
             text, number, begin, size = text[first], number[first] // 2, begin[first], size * 2
 
-    def best(self, found: list[tuple[int, float, int, int, np.ndarray]]) -> Iterator[tuple[int, str, float, int]]:
+    @staticmethod
+    def best(found: list[tuple[int, float, int, str, np.ndarray]]) -> Iterator[tuple[int, str, float, int]]:
         """The best window for each text and licence. Where notices of several licences match the
         same words, as versions of one licence do, only those that are contained best count."""
         seen: set[tuple[int, str]] = set()
         holders: dict[tuple[int, int], tuple[float, str]] = {}      # the best match of each shingle
-        for text, share, at, t, places in sorted(found, key=lambda f: (f[0], -f[1], f[2])):
-            name, spots = self.names[t], [(text, at + p) for p in places.tolist()]
+        for text, share, at, name, places in sorted(found, key=lambda f: (f[0], -f[1], f[2])):
+            spots = [(text, at + p) for p in places.tolist()]
             better = sum(spot in holders and holders[spot][0] > share and holders[spot][1] != name for spot in spots)
             if 2 * better > len(spots):
                 continue
@@ -118,8 +165,9 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """One row per document and licence found: key, license, containment and at.
 
     A notice is found where at least 0.8 of a template's five-word shingles lie in one window of the
-    text; ``at`` is the word at which the best such window begins. Templates need five words, and
-    they are sent to every task, so they should stay few. Null, empty and shorter texts have no
+    text; ``at`` is the word at which the best such window begins. An SPDX line counts as a notice of
+    each licence that it names, with or without a template. Templates need five words, and they are
+    sent to every task. Null, empty and shorter texts have no
     rows; repeated rows of the table are scanned and returned one by one.
     """
     spark = docs.sparkSession
@@ -137,7 +185,14 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text",
             for texts, starts, ends, wholes in _spans(lists.value_lengths().to_numpy(zero_copy_only=False), widest):
                 low = starts[0]
                 for i, t, share, at, places in known.find(values[low:ends[-1]], starts - low, ends - low):
-                    found.append((int(texts[i]), float(share), int(at + starts[i] - wholes[i]), t, places))
+                    found.append((int(texts[i]), float(share), int(at + starts[i] - wholes[i]), known.names[t], places))
+            for i, lines in enumerate(batch.column("spdx").to_pylist()):
+                at = 0
+                for part in lines or []:
+                    at += part["gap"]
+                    if part["line"] is not None:
+                        found += [(i, 1.0, at, name, np.empty(0, int)) for name in spdx_names(part["line"])]
+                        at += part["words"]
             rows, names, shares, places = zip(*known.best(found)) if found else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key").take(pa.array(rows, pa.int64())), pa.array(names, pa.string()),
@@ -145,7 +200,8 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 ["key", "license", "containment", "at"])
 
     hashed = docs.select(F.col(key).alias("key"),
-                         shingle_hashes(notice_words(full_text(text)), SHINGLE_WORDS).alias("hashes"))
+                         shingle_hashes(notice_words(full_text(text)), SHINGLE_WORDS).alias("hashes"),
+                         _spdx_lines(F.col(text)).alias("spdx"))
     kind = hashed.schema["key"].dataType.simpleString()
     return (hashed.mapInArrow(scan, f"key {kind}, license string, containment double, at bigint")
             .withColumnRenamed("key", key))

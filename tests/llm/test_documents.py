@@ -146,6 +146,27 @@ def test_neighbouring_notices_of_two_licences_both_count(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(1, "BSD"), (1, "GPL-2.0"), (2, "GPL-3.0"), (3, "GPL-3.0")]
 
 
+def test_common_licences_and_spdx_lines(spark):
+    texts = {
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+        "(at your option) any later version.": {"LGPL-2.1"},
+        "Frob is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.": {"AGPL-3.0"},
+        "Licensed under the Apache License 2.0.": {"Apache-2.0"},
+        "The code is distributed under the GNU GPL v2.": {"GPL-2.0"},
+        "This article is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License.": {"CC-BY-NC-3.0"},
+        "one two\n// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR mit\nint x;": {"GPL-2.0", "MIT"},
+        "# SPDX-License-Identifier: OFL-1.1 */": {"OFL-1.1"},
+        "The GNU General Public License is a licence. This text isn't licensed under the Apache rules.": set(),
+    }
+    rows = list(enumerate(texts))
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {t: {r.license for r in found if r.doc_id == i} for i, t in rows} == texts
+    assert {r["at"] for r in found if r.doc_id == 5} == {2}
+
+
 # The addresses, numbers and keys below are made up for the test.
 PRIVATE = ["ann.lee@mail.test.org", "+1 (389) 555-5010", "4111 1111 1111 1111", "5927243074273351", "169.122.221.182",
            "04dbebab91ab85687d33eeaaf9ac699e1188f962", "Mr. John Smith", "Mrs. Anna Jones"]
