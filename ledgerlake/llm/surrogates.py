@@ -34,15 +34,23 @@ GIVEN_NAMES = {
 SOUNDS = {"latin": ("bdfgklmnprstvz", "aeio"), "cyrillic": ("бвгдзклмнпрст", "аеио")}
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_GROUP = r"[\da-fA-F]{1,4}"
 _NAME = r"\p{Lu}[\p{L}'’]+(?:[ -]\p{Lu}[\p{L}'’]+){0,2}"
 _TITLE = "(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.? "
 PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+\-]*+@[\p{L}\p{N}\-]+(?:\.[\p{L}\p{N}\-]+)*\.\p{L}{2,}",
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\p{{N}})",
+    # Short forms of version 6 have a digit, which tells them from qualified names in source code.
+    "ip6": rf"(?:(?:{_GROUP}:){{7}}{_GROUP}|(?=[a-fA-F:]*\d)(?:{_GROUP}:){{1,6}}(?::{_GROUP}){{1,6}})(?![\p{{L}}\p{{N}}:])",
+    # With a country code; ten digits in threes and four; from a leading zero on, as area code and
+    # number, in three parts or in pairs; without any gap, unless it is part of a decimal number.
     "phone": r"(?:\+\d{1,3}[ .\-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .\-]?\d{2,4}){2,4}"
-             r"|(?:\d{1,3}[ .\-])?\(?\d{3}\)?[ .\-]\d{3}[ .\-]\d{4})(?!\p{N})",
+             r"|(?:\d{1,3}[ .\-]?(?=\()|\d{1,3}[ .\-])?(?:\(\d{3}\)[ .\-]?\d{3}[ .\-]?|\(?\d{3}\)?[ .\-]\d{3}[ .\-])\d{4}"
+             r"|\(?0\d{2,4}\)?[ /\-]\d{5,8}|\(?0\d{1,4}\)?[ \-]\d{3,4}[ \-]\d{3,4}"
+             r"|0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})"
+             r"|(?<!\d[.,])(?:[2-9]\d{9}|0[1-9]\d{8,9})(?![.,]\d))(?!\p{N})",
     "social": r"\d{3}-\d{2}-\d{4}(?!\p{N})",
-    "card": r"(?:\d{13,18}|[3-6]\d{3}([ \-])\d{4}[ \-]\d{4}[ \-]\d{4})(?!\p{N})".replace("([", "(?:["),
+    "card": r"(?:\d{13,18}|[3-6]\d{3}[ \-]\d{4}[ \-]\d{4}[ \-]\d{4}|3[47]\d\d[ \-]\d{6}[ \-]\d{5})(?!\p{N})",
     "iban": r"\p{Lu}{2}\d{2}(?: ?[\p{Lu}\d]{4}){3,7}(?: ?[\p{Lu}\d]{1,3})?(?![\p{L}\p{N}])",
     "secret": r"(?:(?=[a-fA-F]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})|AKIA[0-9A-Z]{16}|gh[opsu]_\w{36}|sk-\w{20,}"
               r"|(?<=(?i:token|secret|password|api.key) ?[=:] ?[\"']?)(?=\S*\d)"
@@ -135,6 +143,24 @@ def _ip(entity: Column, key: str) -> Column:
     return bind(F.split(entity, r"\."), address)
 
 
+def _ip6_digits(entity: Column) -> Column:
+    """All 32 digits of an address, whatever its notation."""
+    groups = lambda half: F.array_remove(F.split(F.substring_index(F.lower(entity), "::", half), ":"), "")
+    before = groups(1)
+    after = F.when(F.contains(entity, F.lit("::")), groups(-1)).otherwise(F.array().cast("array<string>"))
+    zeros = F.array_repeat(F.lit("0"), F.greatest(8 - F.size(before) - F.size(after), F.lit(0)))
+    return F.array_join(F.transform(F.concat(before, zeros, after), lambda g: F.lpad(g, 4, "0")), "")
+
+
+def _ip6(entity: Column, key: str) -> Column:
+    """Keep the first group, which tells the kind of network, and write all groups out."""
+    def address(digits: Column) -> Column:
+        rest = F.substr(digits, F.lit(5))
+        new = _next_of_form(rest, F.transform(F.split(rest, ""), lambda _: F.lit("0123456789abcdef")), key)
+        return F.concat(F.left(digits, F.lit(4)), F.regexp_replace(new, "(.{4})", ":$1"))
+    return bind(_ip6_digits(entity), address)
+
+
 def _email(entity: Column, key: str, longer: int) -> Column:
     """Addresses of one domain stay together; ``.example`` belongs to nobody."""
     abc = "abcdefghijklmnopqrstuvwxyz"
@@ -159,8 +185,8 @@ def _alphabets(entity: Column) -> Column:
     return F.transform(F.split(entity, ""), choices)
 
 
-def _secret(entity: Column, key: str) -> Column:
-    """Digits for digits, capitals for capitals: the secret that comes next in a keyed order of its form.
+def _next_of_form(entity: Column, alphabets: Column, key: str) -> Column:
+    """The string that comes next in a keyed order of all those with characters from ``alphabets``.
 
     Each round shifts every other character by a keyed digest of the rest. After four rounds all
     characters move on by one, and the rounds are undone in reverse.
@@ -177,10 +203,14 @@ def _secret(entity: Column, key: str) -> Column:
         start = F.zip_with(F.split(entity, ""), abc, lambda c, choices: F.instr(choices, c) - 1)
         places = F.aggregate(F.sequence(F.lit(0), F.lit(8)), start, one_round)
         return F.array_join(F.zip_with(abc, places, lambda choices, p: F.substr(choices, p + 1, F.lit(1))), "")
+    return bind(alphabets, scrambled)
+
 
+def _secret(entity: Column, key: str) -> Column:
+    """Digits for digits, capitals for capitals."""
     digits = _digits(entity)
     return (F.when(~entity.rlike("[a-zA-Z]") & (F.length(digits) <= 18), _fill(entity, _shuffled(digits, key)))
-            .otherwise(bind(_alphabets(entity), scrambled)))
+            .otherwise(_next_of_form(entity, _alphabets(entity), key)))
 
 
 def _invented(word: Column, key: str, sounds: Column, syllables: int) -> Column:
@@ -217,6 +247,7 @@ def surrogate(entity: Column, key: str, longer: int = 0) -> Column:
     is_a = lambda kind: entity.rlike(f"^(?:{PATTERNS[kind]})$")
     return (F.when(F.contains(entity, F.lit("@")), _email(entity, key, longer))
             .when(is_a("ip"), _ip(entity, key))
+            .when(is_a("ip6"), _ip6(entity, key))
             .when(is_a("social"), _fill(entity, _shuffled(_digits(entity), key)))
             .when(is_a("card"), _card(entity, key))
             .when(is_a("phone"), _phone(entity, key))
@@ -227,7 +258,7 @@ def surrogate(entity: Column, key: str, longer: int = 0) -> Column:
 def _bare(entity: Column) -> Column:
     """What tells an entity apart whatever its format: digits for numbers, small letters for addresses."""
     numeric = ~entity.rlike(r"[\p{L}.@]")
-    return F.when(numeric, _digits(entity)).when(F.contains(entity, F.lit("@")), F.lower(entity)).otherwise(entity)
+    return F.when(entity.rlike(f"^{PATTERNS['ip6']}$"), _ip6_digits(entity)).when(numeric, _digits(entity)).when(F.contains(entity, F.lit("@")), F.lower(entity)).otherwise(entity)
 
 
 def collisions(docs: DataFrame, key: str, longer: int = 0, text: str = "text") -> DataFrame:

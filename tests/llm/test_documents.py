@@ -202,3 +202,19 @@ def test_many_short_secrets_stay_apart(spark):
     new = [out[i].removeprefix("token: ").removesuffix(" end") for i in range(len(secrets))]
     form = lambda s: re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "0", s)))
     assert len(set(new)) == len(secrets) and all(a != b and form(a) == form(b) for a, b in zip(secrets, new))
+
+
+def test_common_formats_are_found(spark):
+    # Numbers and addresses made up for the test.
+    same = ["(555)123-4567", "5551234567", "555-123-4567"]
+    others = ["030 12345678", "020 7946 0958", "01 23 45 67 89", "3782 822463 10005", "2001:db8:0:1:1:1:1:1"]
+    notations = ["fe80::1:2a", "FE80:0:0:0:0:0:1:2A"]
+    stay = ["1700000000", "3.5551234567", "01-02-2018 12:30", "01.02.2018", "std::cafe", "12:30:45", "00:1a:2b:3c:4d:5e"]
+    rows = list(enumerate(same + others + notations + stay))
+    out = [r.text for r in surrogates.replace_entities(spark.createDataFrame(
+        [(i, f"at {t} now") for i, t in rows], "doc_id long, text string"), "key").orderBy("doc_id").collect()]
+    out = [t.removeprefix("at ").removesuffix(" now") for t in out]
+    assert len({re.sub(r"\D", "", t) for t in out[:3]}) == 1 and out[8] == out[9] and out[-len(stay):] == stay
+    form = lambda t: re.sub(r"\d", "0", t)
+    assert all(a != t and form(a) == form(t) for a, (_, t) in zip(out[:7], rows))
+    assert re.fullmatch("2001(:[0-9a-f]{4}){7}", out[7]) and re.fullmatch("fe80(:[0-9a-f]{4}){7}", out[8])
