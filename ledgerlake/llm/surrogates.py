@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.permutation import permute, unpermute
 from ledgerlake.llm.text import bind, full_text
 
-# Forms of address that tell a person's gender, and the script of the name after them.
+# Forms of address by the gender that they tell, if any, and the script of the name after them.
 TITLES = {
     ("male", "latin"): ["Mr", "Sir", "Herr", "Monsieur", "Señor"],
     ("female", "latin"): ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora"],
     ("male", "cyrillic"): ["Господин", "господин", "г-н"],
     ("female", "cyrillic"): ["Госпожа", "госпожа", "г-жа"],
+    ("any", "latin"): ["Dr", "Doctor", "Prof", "Professor", "Mx", "Rev"],
+    ("any", "cyrillic"): ["Доктор", "доктор", "Профессор", "профессор"],
 }
 GIVEN_NAMES = {
     ("male", "latin"): ["Adam", "Bruno", "David", "Felix", "Hugo", "Jonas", "Leo", "Martin"],
@@ -30,13 +32,18 @@ GIVEN_NAMES = {
     ("male", "cyrillic"): ["Антон", "Борис", "Иван", "Максим", "Олег", "Павел", "Роман", "Юрий"],
     ("female", "cyrillic"): ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга"],
 }
+for _script in ("latin", "cyrillic"):
+    GIVEN_NAMES["any", _script] = GIVEN_NAMES["male", _script] + GIVEN_NAMES["female", _script]
 # Consonants and vowels that make up invented names.
 SOUNDS = {"latin": ("bdfgklmnprstvz", "aeio"), "cyrillic": ("бвгдзклмнпрст", "аеио")}
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _GROUP = r"[\da-fA-F]{1,4}"
-_NAME = r"\p{Lu}[\p{L}'’]+(?:[ -]\p{Lu}[\p{L}'’]+){0,2}"
-_TITLE = "(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.? "
+_NAME_WORD = r"\p{Lu}(?:\p{L}|['’](?![sS](?!\p{L})))+"      # without the ending of a possessive
+_NAME = rf"{_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,2}}"
+# In capitals the full stop is needed, as "MS" and "DR" mean other things too.
+_TITLE = ("(?:(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.? |(?:"
+          + "|".join(t.upper() for (_, script), titles in TITLES.items() if script == "latin" for t in titles) + r")\. )+")
 PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+\-]*+@[\p{L}\p{N}\-]+(?:\.[\p{L}\p{N}\-]+)*\.\p{L}{2,}",
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\p{{N}})",
@@ -220,28 +227,47 @@ def _invented(word: Column, key: str, sounds: Column, syllables: int) -> Column:
         F.transform(F.sequence(F.lit(0), F.lit(2 * syllables - 1)), sound(d)), "")))
 
 
-def _name(entity: Column, key: str, longer: int) -> Column:
-    """Keep the form of address; given name and family name each have their own surrogate."""
+def _name_words(entity: Column, key: str, longer: int) -> Column:
+    """(word, new) of each given name and the family name, which comes last. Each has a surrogate of
+    its own, whatever the names beside it, and in capitals the same one in capitals."""
     title = F.regexp_extract(entity, "^" + _TITLE, 0)
-    name = F.regexp_replace(entity, "^" + _TITLE, "")
-    family = F.substring_index(name, " ", -1)
-    given = F.substr(name, F.lit(1), F.greatest(F.length(name) - F.length(family) - 1, F.lit(0)))
+    names = F.split(F.regexp_replace(entity, "^" + _TITLE, ""), " ")
     texts = lambda values: F.array(*[F.lit(v) for v in values])
-    # What the form of address tells: the given names of its gender, and the sounds of its script.
-    kinds = [(F.regexp_replace(title, r"\.? $", "").isin(titles), texts(GIVEN_NAMES[kind]), texts(SOUNDS[kind[1]]))
-             for kind, titles in TITLES.items()]
+    # What the first form of address tells: the given names of its gender, and the sounds of its script.
+    kinds = [(F.lower(F.regexp_extract(title, "^[^ .]+", 0)).isin([t.lower() for t in titles]),
+              texts(GIVEN_NAMES[kind]), texts(SOUNDS[kind[1]])) for kind, titles in TITLES.items()]
     chosen = reduce(lambda other, kind: F.when(kind[0], F.struct(kind[1].alias("names"), kind[2].alias("sounds")))
                     .otherwise(other), kinds, F.lit(None))
 
     def person(kind: Column) -> Column:
-        first = F.get(kind["names"], _byte(_digest(given, key), F.lit(40)) % F.size(kind["names"]))
-        second = _invented(given, key, kind["sounds"], 3 + longer)
-        return F.concat(title, F.when(given == "", "").otherwise(F.concat(first, F.lit("-"), second, F.lit(" "))),
-                        _invented(family, key, kind["sounds"], 6 + longer))
+        def renamed(word: Column, i: Column) -> Column:
+            same = F.lower(word)
+            first = F.get(kind["names"], _byte(_digest(same, key), F.lit(40)) % F.size(kind["names"]))
+            new = (F.when(i == F.size(names) - 1, _invented(same, key, kind["sounds"], 6 + longer))
+                   .otherwise(F.concat(first, F.lit("-"), _invented(same, key, kind["sounds"], 5 + longer))))
+            return F.struct(word.alias("word"), bind(new, lambda n: F.when(
+                word == F.upper(word), F.upper(n)).otherwise(n)).alias("new"))
+        return F.transform(names, renamed)
 
     return bind(chosen, person)
 
 
+def _name(entity: Column, key: str, longer: int) -> Column:
+    """Keep the form of address."""
+    return F.concat(F.regexp_extract(entity, "^" + _TITLE, 0),
+                    F.array_join(F.transform(_name_words(entity, key, longer), lambda w: w["new"]), " "))
+
+
+def _mentions(entities: Column, key: str, longer: int) -> Column:
+    """(word, new) for the names among the entities, as written and in the other case."""
+    def cases(w: Column) -> Column:
+        small = lambda x: F.array_join(F.transform(F.split(x, "-"), lambda part: F.initcap(part)), "-")
+        other = lambda x: F.when(w["word"] == F.upper(w["word"]), small(x)).otherwise(F.upper(x))
+        return F.array(w, F.struct(other(w["word"]).alias("word"), other(w["new"]).alias("new")))
+    names = F.filter(entities, lambda e: e.rlike("^" + _TITLE))
+    return F.flatten(F.transform(F.flatten(F.transform(names, lambda e: _name_words(e, key, longer))), cases))
+
+
 def surrogate(entity: Column, key: str, longer: int = 0) -> Column:
     """The replacement of one entity; ``longer`` lengthens those that are picked by a digest."""
     is_a = lambda kind: entity.rlike(f"^(?:{PATTERNS[kind]})$")
@@ -264,9 +290,13 @@ def _bare(entity: Column) -> Column:
 def collisions(docs: DataFrame, key: str, longer: int = 0, text: str = "text") -> DataFrame:
     """Surrogates that two different entities of the corpus share, or that equal their entity."""
     found = docs.select(F.explode(F.regexp_extract_all(full_text(text), F.lit(ENTITY), F.lit(0))).alias("entity"))
-    pairs = (found.groupBy("entity").count()
-             .select(_bare(F.col("entity")).alias("entity"),
-                     _bare(surrogate(F.col("entity"), key, longer)).alias("surrogate")))
+    entity = F.col("entity")
+    pair = lambda old, new: F.struct(old.alias("entity"), new.alias("surrogate"))
+    # Names are compared word by word, since each may be mentioned alone.
+    pairs = (found.groupBy("entity").count().select(F.inline(
+        F.when(entity.rlike("^" + _TITLE), F.transform(
+            _name_words(entity, key, longer), lambda w: pair(F.lower(w["word"]), F.lower(w["new"]))))
+        .otherwise(F.array(pair(_bare(entity), _bare(surrogate(entity, key, longer))))))))
     met = pairs.groupBy("surrogate").agg(F.min("entity").alias("first"), F.max("entity").alias("last"))
     return met.where((F.col("first") != F.col("last")) | (F.col("first") == F.col("surrogate")))
 
@@ -274,20 +304,35 @@ def collisions(docs: DataFrame, key: str, longer: int = 0, text: str = "text") -
 def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Put surrogates in the place of all entities in ``text`` and add their number, ``n_entities``.
 
+    Names are found after a form of address; then each of their words is replaced wherever it stands
+    in the same text.
+
     The corpus is checked first: while two entities share a surrogate, a new key and longer names and
     addresses are tried. Null texts stay null and have no entities; all other text stays as it is.
     """
     longer = 0
     while not collisions(docs, f"{key}/{longer}", longer, text).isEmpty():
         longer += 1
-    whole = F.col(text)
+    whole, new_key = F.col(text), f"{key}/{longer}"
 
-    def replaced(entities: Column) -> Column:
-        new = F.transform(entities, lambda e: surrogate(e, f"{key}/{longer}", longer))
-        parts = F.zip_with(F.split(whole, ENTITY), new, lambda gap, e: F.concat(gap, F.coalesce(e, F.lit(""))))
+    def put(entities: Column, pattern: Column, new: Column) -> Column:
+        parts = F.zip_with(F.split(whole, pattern), new, lambda gap, e: F.concat(gap, F.coalesce(e, F.lit(""))))
         return F.struct(F.when(F.size(entities) == 0, whole).otherwise(F.array_join(parts, "")).alias("text"),
                         F.size(entities).alias("n"))
 
+    def with_mentions(names: Column) -> Column:
+        words = F.array_join(F.array_distinct(F.transform(names, lambda n: n["word"])), "|")
+        pattern = F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{N}])(?:"), words, F.lit(r")(?![\p{L}\p{N}])"))
+        new = lambda e: F.coalesce(F.get(F.filter(names, lambda n: n["word"] == e), F.lit(0))["new"],
+                                   surrogate(e, new_key, longer))
+        return bind(pattern, lambda p: bind(F.regexp_extract_all(whole, p, F.lit(0)),
+                                            lambda all_of: put(all_of, p, F.transform(all_of, new))))
+
+    def replaced(entities: Column) -> Column:
+        plain = put(entities, F.lit(ENTITY), F.transform(entities, lambda e: surrogate(e, new_key, longer)))
+        return F.when(F.exists(entities, lambda e: e.rlike("^" + _TITLE)),
+                      bind(_mentions(entities, new_key, longer), with_mentions)).otherwise(plain)
+
     found = bind(F.regexp_extract_all(full_text(text), F.lit(ENTITY), F.lit(0)), replaced)
     return docs.withColumn("__found", found).withColumns(
         {text: F.col("__found.text"), "n_entities": F.col("__found.n")}).drop("__found")

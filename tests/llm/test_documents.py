@@ -218,3 +218,14 @@ def test_common_formats_are_found(spark):
     form = lambda t: re.sub(r"\d", "0", t)
     assert all(a != t and form(a) == form(t) for a, (_, t) in zip(out[:7], rows))
     assert re.fullmatch("2001(:[0-9a-f]{4}){7}", out[7]) and re.fullmatch("fe80(:[0-9a-f]{4}){7}", out[8])
+
+
+def test_names_are_replaced_wherever_they_are_mentioned(spark):
+    # People made up for the test.
+    text = "Mr. John Smith came. Smith's dog and John left; SMITH said so to Dr. Jane Roe. MR. SMITH met Prof. Dr. Roe. MS Word"
+    out = surrogates.replace_entities(spark.createDataFrame([(1, text)], "doc_id long, text string"), "key").first().text
+    john, smith, jane, roe = re.match(
+        r"Mr\. (\S+) (\S+) came\. .* to Dr\. (\S+) (\S+)\. MR", out).groups()
+    assert not {john, smith, jane, roe} & {"John", "Smith", "Jane", "Roe"}
+    assert out == (f"Mr. {john} {smith} came. {smith}'s dog and {john} left; {smith.upper()} said so to Dr. {jane} {roe}. "
+                   f"MR. {smith.upper()} met Prof. Dr. {roe}. MS Word")
