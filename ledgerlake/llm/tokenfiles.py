@@ -104,13 +104,13 @@ class PieceTokenizer:
         """Part the signs after a word from it, so that the word is learned once for all of them.
 
         The vocabulary ignores case. Small letters are made here only where they can't depend on the
-        library: in Latin words.
+        library: in Latin words of letters only, as special tokens are told apart by case.
         """
         stem = piece.rstrip(TAIL)
         if not stem[-1:].lower().isalpha():
             return piece, ""
         word = stem.lstrip(" ")
-        return word.lower() if LATIN.fullmatch(word) else word, piece[len(stem):]
+        return word.lower() if word.isalpha() and LATIN.fullmatch(word) else word, piece[len(stem):]
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")

@@ -14,7 +14,7 @@ from ledgerlake.session import new_run_dir
 
 tokenizers = pytest.importorskip("tokenizers")
 SCRAPS = [" ", "  ", "\n", "\t", "a", "The", "'s", "'re", "é", "É", "é", "日本語", "٣", "²", "\x1c", "\x85",
-          " ", "　", "<|endoftext|>", "1", "23", "!", "...", "AAaa", "ing", "\x00", "😀", "ǅ", "ΑΣ", "İ",
+          " ", "　", "<|endoftext|>", "<|ENDOFTEXT|>Next", "1", "23", "!", "...", "AAaa", "ing", "\x00", "😀", "ǅ", "ΑΣ", "İ",
           "​", "\r\n", "_", "|"]
 
 
