@@ -24,11 +24,13 @@ BOILERPLATE = (
     r"read more|skip to content|share on (facebook|twitter)|powered by)\b")
 BOILERPLATE_WORDS = 20
 # A line ends like a sentence, or at least holds the end of one.
-SENTENCE_END = r"[.!?:;…。！？][\"'”’»)\]]*(\s|$)"
+SENTENCE_END = r"[.!?:;…。！？।॥۔؟][\"'”’»)\]]*(\s|$)"
 # Signs that part the links of a menu, standing alone.
 MENU_SIGN = r"(?<!\S)[|>»•·›/](?!\S)"
-# Words with a tail of repeated signs.
-NOISY_WORD = r"[#*$%&<>!?|]{2,}(?!\S)"
+# Words with a tail of repeated signs, but for doubled ! and ? and the end of Markdown emphasis.
+NOISY_WORD = r"(?<![#*$%&<>!?|])(?![!?]{2}(?!\S))[#*$%&<>!?|]{2,}(?!\S)"
+EMPHASIS = r"(?<![*\S])(\*{2,3})(?=[^\s*])([^*]*[^\s*])\1"
+MIN_NOISY_WORDS = 2
 
 
 def _count(text: Column, pattern: str) -> Column:
@@ -38,7 +40,8 @@ def _count(text: Column, pattern: str) -> Column:
 def failing(line: Column) -> Column:
     """Whether a line is noise, a menu, page furniture or text without any sentence."""
     n_words = F.size(words(line))
-    noisy = line.rlike(NOISY_WORD) & (_count(line, NOISY_WORD) * 10 > n_words)
+    n_noisy = _count(F.regexp_replace(line, EMPHASIS, "$2"), NOISY_WORD)
+    noisy = line.rlike(NOISY_WORD) & (n_noisy >= MIN_NOISY_WORDS) & (n_noisy * 10 > n_words)
     menu = line.rlike(MENU_SIGN) & (_count(line, MENU_SIGN) * 5 > n_words)
     furniture = (F.length(line) < 300) & line.rlike(BOILERPLATE) & (n_words <= BOILERPLATE_WORDS)
     return ~line.rlike(SENTENCE_END) | noisy | menu | furniture

@@ -36,6 +36,15 @@ def test_lines_are_cleaned_before_the_verdict(spark):
     assert not rows[3].kept
 
 
+def test_clean_lines_with_emphasis_or_other_scripts_stay(spark):
+    # The last two lines are noise made up for the test.
+    lines = ["Click **Save** to store the file.", "What?? Nobody knew.", "**Note:** use **both keys** here.", "यह एक वाक्य है।",
+             "یہ ایک جملہ ہے۔", "كيف حالك اليوم؟", "Buy$$ now## it is cheap.", "a&&& b*** c."]
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = {r.doc_id for r in quality.clean_lines(rows).collect() if r.clean_text}
+    assert kept == set(range(6))
+
+
 def _print(text: str) -> int:
     ws = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
     shingles = [" ".join(ws[i:i + 4]) for i in range(max(1, len(ws) - 3))] if ws else []
