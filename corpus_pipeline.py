@@ -38,8 +38,9 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as the mix of sources asks for: not at all, once or repeatedly."""
     mixed = mixing.mix(docs, queries.SOURCE_WEIGHTS)
-    times = mixed.where("repeats > 0").select("doc_id", "repeats").distinct()
-    taken = docs.join(times, "doc_id")
+    times = mixed.where("repeats > 0").select("doc_id", "source", "repeats").distinct()
+    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"t.{c}")) for c in ("doc_id", "source")]
+    taken = docs.alias("d").join(times.alias("t"), same).select("d.*", "repeats")
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select(*docs.columns)
 
 

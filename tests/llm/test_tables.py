@@ -7,6 +7,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlake.llm import mixing, sharding, urlrules
 from ledgerlake.llm.permutation import Shuffle
 
@@ -55,6 +56,12 @@ def test_mix_comes_near_its_targets(spark, no_docs):
     assert mixing.mix(no_docs, [5, 2, 1]).count() == 0
 
 
+def test_mix_keeps_documents_without_an_id(spark):
+    rows = [(None, "one two", "a"), (None, "three four", "a"), (1, "five six", "a")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(r.text for r in corpus_pipeline.mix_sources(spark, table, "").collect()) == sorted(r[1] for r in rows)
+
+
 def test_longest_rule_wins(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("www.example.com", "/en/x/", "block"), ("net", "/es/", "block")]
