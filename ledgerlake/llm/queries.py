@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
     bpe,
+    centroids,
+    collocations,
     licenses,
     lzprints,
     mixing,
     quality,
+    repeats,
     sharding,
     simhash,
     surrogates,
@@ -116,3 +119,19 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     target = new_run_dir(spark, "tokens")
     tokenfiles.write_token_files(documents(spark, folder), target, vocabulary("word_bpe_49k.json"), END_OF_DOCUMENT)
     return tokenfiles.read_token_files(spark, target).withColumnRenamed("key", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document once passages of 20 words that stand earlier are taken out."""
+    return repeats.remove_repeats(documents(spark, folder).select("doc_id", "text")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding among 40, after five rounds of k-means on whole numbers."""
+    return centroids.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two to four words per language that hold together best."""
+    return collocations.collocations(documents(spark, folder))
