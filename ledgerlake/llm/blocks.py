@@ -61,10 +61,13 @@ def word_hashes(words: pa.BinaryArray) -> np.ndarray:
 
 def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """One hash of two, in their order."""
-    h = (a ^ (a >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + b
+    h = a ^ (a >> np.uint64(29))
+    h *= np.uint64(0xBF58476D1CE4E5B9)
+    h += b
     h ^= h >> np.uint64(32)
     h *= np.uint64(0x94D049BB133111EB)
-    return h ^ (h >> np.uint64(31))
+    h ^= h >> np.uint64(31)
+    return h
 
 
 def held_by(values: np.ndarray, known: np.ndarray) -> np.ndarray:

@@ -16,6 +16,7 @@ import numpy as np
 from ledgerlake.llm.blocks import mixed
 
 RUN_EVERY = 8                   # rounds from one naming of runs to the next
+WEIGHT = np.uint64(0x9E3779B97F4A7C15)      # any odd number, to tell the left symbol from the right one
 
 
 def _runs(names, first):
@@ -47,32 +48,31 @@ def windows(names: np.ndarray, first: np.ndarray, starts: np.ndarray, size: int)
     them off. The symbols taken off spell the window: they are its signature, and equal windows have
     equal ones. Those left last are its core, the highest symbols that any text holding it must have.
     """
-    signature, core = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.uint64)
+    signature, core = np.zeros((2, len(starts)), np.uint64)
     live = np.arange(len(starts))
     low, high, taken = starts, starts + size, signature.copy()
     for turn in count():
         if not live.size:
             return signature, core
-        left, right = names[low], names[high - 1]
+        left, right = names.take(low), names.take(high - 1)
         if turn % RUN_EVERY == 0:
             opens, at, new = _runs(names, first)
             place = np.cumsum(opens) - 1
-            a, b = place[low], place[high - 1]
+            a, b = place.take(low), place.take(high - 1)
             ends = np.append(at[1:], len(names))
-            taken = mixed(mixed(taken, left), (np.minimum(ends[a], high) - low).astype(np.uint64))
-            taken = mixed(mixed(taken, right), (high - np.maximum(at[b], low)).astype(np.uint64))
+            length_left = np.minimum(ends.take(a), high) - low
+            length_right = high - np.maximum(at.take(b), low)
+            taken = mixed(mixed(taken, left * WEIGHT + right), (length_left * (size + 1) + length_right).astype(np.uint64))
             low, high = a + 1, b
         else:
             side = mixed(names, np.uint64(turn)) >> np.uint64(63) == 1
             opens, at, new = _pairs(names, first, side)
-            place = np.cumsum(opens) - 1
-            off_left, off_right = side[low], ~side[high - 1]
-            taken = mixed(taken, np.where(off_left, left, np.uint64(1)))
-            taken = mixed(taken, np.where(off_right, right, np.uint64(2)))
-            low, high = low + off_left, high - off_right
-            going = low < high
-            low, high = np.where(going, place[np.minimum(low, len(names) - 1)], 1), np.where(going, place[high - 1] + 1, 0)
-        over = low >= high
-        signature[live[over]], core[live[over]] = taken[over], mixed(left[over], right[over])
-        live, low, high, taken = live[~over], low[~over], high[~over], taken[~over]
+            before = np.concatenate([[0], np.cumsum(opens), [len(at) + 1]])       # new symbols up to here
+            off_left, off_right = side.take(low), ~side.take(high - 1)
+            taken = mixed(taken, left * off_left * WEIGHT + right * off_right)
+            low, high = before.take(low + off_left + 1) - 1, before.take(high - off_right)
+        over = np.flatnonzero(low >= high)
+        signature[live.take(over)], core[live.take(over)] = taken.take(over), mixed(left.take(over), right.take(over))
+        going = np.flatnonzero(low < high)
+        live, low, high, taken = live.take(going), low.take(going), high.take(going), taken.take(going)
         names, first = new, first[at]

@@ -21,6 +21,7 @@ from ledgerlake.llm.blocks import held_by, in_key_order, word_hashes
 from ledgerlake.llm.recompression import windows
 
 WINDOW_WORDS = 20
+WORDS_AT_ONCE = 1 << 16
 
 
 class _Words:
@@ -36,7 +37,13 @@ class _Words:
         first[self.ends] = True
         room = np.repeat(self.ends[1:], np.diff(self.ends)) - np.arange(len(names))
         self.size, self.starts = size, np.flatnonzero(room >= size)
-        self.signatures, self.cores = windows(names, first[:-1], self.starts, size)
+        # Some texts at a time, so that the rounds stay within the processor's cache.
+        steps = np.arange(0, len(names) + WORDS_AT_ONCE, WORDS_AT_ONCE)
+        bounds = self.ends[np.unique(np.searchsorted(self.ends, steps).clip(max=len(cut)))]
+        places = np.searchsorted(self.starts, bounds)
+        parts = [windows(names[a:b], first[a:b], self.starts[i:j] - a, size)
+                 for (a, b), (i, j) in zip(pairwise(bounds), pairwise(places))]
+        self.signatures, self.cores = np.concatenate(parts, 1) if parts else np.empty((2, 0), np.uint64)
 
     def keep(self, seen: np.ndarray) -> np.ndarray:
         """Whether each word stays: it doesn't if a window over it is in ``seen`` or came before."""
