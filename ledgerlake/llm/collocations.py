@@ -22,6 +22,8 @@ LONGEST = 4
 MIN_COUNT = 30
 TOP = 2000
 ABSORBED_PERCENT = 80
+# Hashes of words and pairs keep 40 bits: where two agree by chance, a rare pair is merely counted on.
+SPARE_BITS = np.uint64(24)
 BREAK = b"\xff"                 # stands for the end of a piece; no UTF-8 text holds this byte
 _SIGNS = b".,;:!?\n\v\f\r"
 _LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + _SIGNS, b"abcdefghijklmnopqrstuvwxyz" + BREAK * len(_SIGNS))
@@ -37,8 +39,8 @@ class _Language:
         self.is_word = self.codes != self.words.index(pa.scalar(BREAK, pa.binary())).as_py()
         names = mixed(word_hashes(self.words), word_hashes(pa.array([lang.encode()], pa.binary())))[self.codes]
         self.pairs = np.flatnonzero(self.is_word[:-1] & self.is_word[1:])
-        self.word_names = names[self.is_word]
-        self.pair_names = mixed(names[self.pairs], names[self.pairs + 1])
+        self.word_names = names[self.is_word] >> SPARE_BITS
+        self.pair_names = mixed(names[self.pairs], names[self.pairs + 1]) >> SPARE_BITS
 
     def frequent(self, names: np.ndarray, told: np.ndarray, min_count: int) -> np.ndarray:
         distinct, place, n = np.unique(names, return_inverse=True, return_counts=True)
@@ -56,7 +58,9 @@ class _Language:
             names = mixed(names, columns[-1].astype(np.int64).view(np.uint64))
             held = held & pair[at + lead]
         _, one, n = np.unique(names, return_index=True, return_counts=True)
-        return np.stack(columns)[:, one], n
+        codes = np.stack(columns)[:, one]
+        order = np.lexsort(codes[::-1])             # neighbours that begin alike are packed better
+        return codes[:, order], n[order]
 
 
 def _languages(rows: pa.Table):
