@@ -125,7 +125,8 @@ def count_phrases(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     known = known.unionByName(frequent(blocks.cogroup(known.groupBy("block")).applyInArrow(triples, counts)))
     found = blocks.cogroup(known.groupBy("block")).applyInArrow(
         windows, ", ".join(f"{c} string" for c in columns) + ", n bigint")
-    sums = found.rollup(*columns).agg(F.sum("n").alias("f"))
+    # Blocks share most of their windows, and ROLLUP makes six rows of each: add them up first.
+    sums = found.groupBy(*columns).agg(F.sum("n").alias("n")).rollup(*columns).agg(F.sum("n").alias("f"))
     words = F.filter(F.array(*columns[1:]), lambda w: w.isNotNull())
     # A beginning that reaches into the padding is a shorter phrase, which has a row of its own.
     return (sums.where(F.col("lang").isNotNull()).select("lang", words.alias("words"), "f")
