@@ -161,9 +161,9 @@ def conform_columns(df: DataFrame, schema) -> DataFrame:
 def load_ledger(feed: DataFrame) -> DataFrame:
     """Chart of accounts widened to 28 columns, one row per (ledger_account, start_date).
 
-    Repeated lines are identical; if a key came twice with other values the
-    later line in the feed would win.
+    The key's last line in the feed wins: the largest ``line_no``, or the last row of a feed that
+    comes as one file without line numbers.
     """
-    positioned = feed.withColumn("_pos", F.monotonically_increasing_id())
-    return conform_columns(last_line_per_key(positioned, ["ledger_account", "start_date"], "_pos"),
-                           LEDGER)
+    if "line_no" not in feed.columns:
+        feed = feed.withColumn("line_no", F.monotonically_increasing_id())
+    return conform_columns(last_line_per_key(feed, ["ledger_account", "start_date"]), LEDGER)

@@ -6,9 +6,11 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerlake.functions.codes import ASSET, LIABILITY
 from ledgerlake.functions.dates import parse_feed_date
+from ledgerlake.schemas import FEEDS
 
 # Required (NOT NULL) columns of each feed.
 REQUIRED = {
@@ -31,29 +33,38 @@ INTERVALS = {
 
 
 def _not_a_type(c: Column) -> Column:
-    return ~F.coalesce(c.isin(ASSET, LIABILITY), F.lit(False))
+    """Whether a value isn't an account type; a missing one is the business of ``REQUIRED``."""
+    return ~c.isin(ASSET, LIABILITY)
 
 
-def feed_rules(name: str, feed: DataFrame, line: Column) -> DataFrame:
-    """(feed, line, rule) for every rule a feed's lines break."""
-    checks: list[tuple[str, Column]] = []
-    checks.append(("required", F.greatest(*[F.col(c).isNull() for c in REQUIRED[name]])
-                   if len(REQUIRED[name]) > 1 else F.col(REQUIRED[name][0]).isNull()))
+def broken_rules(name: str, empty_is_null: bool = False) -> Column:
+    """The rules that a line of the feed breaks, as an array; an empty one for a good line.
+
+    ``empty_is_null``: an empty text counts as missing, as in CSV files.
+    """
+    texts = {f.name for f in FEEDS[name].fields if isinstance(f.dataType, StringType)}
+    value = lambda c: F.nullif(F.col(c), F.lit("")) if empty_is_null and c in texts else F.col(c)
+    missing = F.lit(False)
+    for column in REQUIRED[name]:
+        missing |= value(column).isNull()
+    checks: list[tuple[str, Column]] = [("required", missing)]
     if name == "opening_balance":
-        checks.append(("bad_date", F.col("on_date").isNotNull()
-                       & parse_feed_date(F.col("on_date")).isNull()))
+        checks.append(("bad_date", value("on_date").isNotNull() & parse_feed_date(F.col("on_date")).isNull()))
     if name == "account_version":
         checks.append(("too_long", F.length("account_number") > 20))
-        checks.append(("bad_type", _not_a_type(F.col("char_type"))))
+        checks.append(("bad_type", _not_a_type(value("char_type"))))
     if name == "ledger_account":
-        checks.append(("bad_type", _not_a_type(F.col("characteristic"))))
+        checks.append(("bad_type", _not_a_type(value("characteristic"))))
     if name in INTERVALS:
         start, end = INTERVALS[name]
         checks.append(("bad_interval", F.col(end) < F.col(start)))
-    broken = F.filter(F.array(*[F.when(F.coalesce(test, F.lit(False)), F.lit(rule))
-                                for rule, test in checks]), lambda x: x.isNotNull())
+    return F.filter(F.array(*[F.when(test, F.lit(rule)) for rule, test in checks]), lambda x: x.isNotNull())
+
+
+def feed_rules(name: str, feed: DataFrame, line: Column) -> DataFrame:
+    """(feed, line, rule) for every rule a feed's lines break."""
     return (feed.select(F.lit(name).alias("feed"), line.cast("bigint").alias("line"),
-                        F.explode(broken).alias("rule"))
+                        F.explode(broken_rules(name)).alias("rule"))
             .distinct())
 
 

@@ -26,6 +26,12 @@ from ledgerlake.warehouse.store import Warehouse
 
 REPORT_DATE = dt.date(2018, 2, 1)
 LATE_CUTOFF = dt.date(2018, 2, 15)
+# The warehouse's tables under the names that the bank's database gives them.
+DATABASE_NAMES = {
+    "balance": "ft_balance_f", "posting": "ft_posting_f", "account": "md_account_d",
+    "currency": "md_currency_d", "rate": "md_exchange_rate_d", "ledger": "md_ledger_account_s",
+    "turnover": "dm_account_turnover_f", "balance_mart": "dm_account_balance_f", "form101": "dm_f101_round_f",
+}
 LOAD_OUTCOME_SCHEMA = "load_name string, status string, rows_written bigint"
 
 
@@ -95,21 +101,41 @@ def load_resume(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint, matches boolean")
 
 
-def month_close(spark: SparkSession, folder: str) -> DataFrame:
-    """Close January 2018: load, build marts and report, export; the export read back."""
-    wh = _warehouse(spark, "month-close")
+def close_january(wh: Warehouse, feeds_folder: str, export: str) -> None:
+    """Load the feeds, build January's marts and report and export the report."""
     audit = AuditLog(wh)
-    export = f"{wh.root}/export/form101"
     try:
         with audit.stage("warehouse init"):
             wh.initialize()
-        _lenient_load(spark, folder, wh, audit)
+        _lenient_load(wh.spark, feeds_folder, wh, audit)
         publish.close_month(wh, audit, RANGE_LO, export)
     finally:
         audit.flush()
+
+
+def month_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Close January 2018: load, build marts and report, export; the export read back."""
+    wh = _warehouse(spark, "month-close")
+    export = f"{wh.root}/export/form101"
+    close_january(wh, folder, export)
     return csv.read_by_header(spark, export, FORM101)
 
 
+def warehouse_reset(spark: SparkSession, folder: str) -> DataFrame:
+    """Close January on a new warehouse, then reset it: rows of each table before and after."""
+    wh = _warehouse(spark, "reset")
+    close_january(wh, folder, f"{wh.root}/export/form101")
+    before = {table: wh.count(table) for table in DATABASE_NAMES}
+    audit = AuditLog(wh)
+    try:
+        with audit.stage("warehouse reset"):
+            wh.reset()
+    finally:
+        audit.flush()
+    rows = [(name, before[table], wh.count(table)) for table, name in DATABASE_NAMES.items()]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
+
+
 def close_quarter(wh: Warehouse, feeds_folder: str, audit: AuditLog) -> None:
     """Load the feeds and close January, February and March 2018 one after another."""
     try:
@@ -256,3 +282,16 @@ LOAD_RESUME_SQL = (
     "SELECT 'posting', COUNT(*), true FROM (" + load_queries.LOAD_POSTINGS_SQL + ") UNION ALL "
     "SELECT 'rate', COUNT(*), true FROM (" + load_queries.LOAD_RATES_SQL + ") UNION ALL "
     "SELECT 'ledger', COUNT(*), true FROM (" + load_queries.LOAD_LEDGER_SQL + ")")
+
+WAREHOUSE_RESET_SQL = " UNION ALL ".join(
+    f"SELECT '{DATABASE_NAMES[table]}' AS table_name, COUNT(*) AS rows_before, 0 AS rows_after FROM ({rows}) WHERE {kept}"
+    for table, rows, kept in (
+        ("balance", load_queries.LOAD_BALANCES_SQL, "true"),
+        ("posting", load_queries.LOAD_POSTINGS_SQL, "true"),
+        ("account", load_queries.LOAD_ACCOUNTS_SQL, "status = 'ok'"),
+        ("currency", load_queries.LOAD_CURRENCIES_SQL, "true"),
+        ("rate", load_queries.LOAD_RATES_SQL, "true"),
+        ("ledger", load_queries.LOAD_LEDGER_SQL, "true"),
+        ("turnover", mart_queries.TURNOVER_RANGE_SQL, "on_date < DATE '2018-02-01'"),
+        ("balance_mart", mart_queries.BALANCE_RANGE_SQL, "on_date < DATE '2018-02-01'"),
+        ("form101", report_queries.FORM101_SQL, "true")))

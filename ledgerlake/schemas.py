@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     DateType,
     IntegerType,
     LongType,
@@ -112,6 +113,12 @@ REJECTED_LINE = StructType([
     StructField("run_id", StringType(), False), StructField("load_name", StringType(), False),
     StructField("line_no", LongType(), False)])
 
+# Lines of a CSV delivery that break table rules, with their place in the file they came in.
+SET_ASIDE_LINE = StructType([
+    StructField("run_id", StringType(), False), StructField("feed", StringType(), False),
+    StructField("file", StringType(), False), StructField("line", LongType(), False),
+    StructField("rules", ArrayType(StringType()), False)])
+
 KEYS: dict[str, tuple[str, ...]] = {
     "balance": ("on_date", "account_rk"),
     "account": ("data_actual_date", "account_rk"),

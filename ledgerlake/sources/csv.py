@@ -8,21 +8,48 @@ text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
+from ledgerlake.operators.joins import broadcast_if_small
+
 # The 128 characters of code page 866 above ASCII, in byte order 0x80-0xFF,
 # and the ISO-8859-1 characters that stand for the same bytes.
 CP866_HIGH = bytes(range(0x80, 0x100)).decode("cp866")
 LATIN1_HIGH = "".join(chr(c) for c in range(0x80, 0x100))
 
+PLACES = ("file", "_block", "_at")      # columns that tell where a line stands
+
 
 def _text_schema(names) -> StructType:
     return StructType([StructField(n, StringType(), True) for n in names])
 
 
-def read_positional(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _places(wanted: bool) -> list[Column]:
+    """Where each line stands, for ``number_lines``."""
+    return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_at")] if wanted else []
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of a scan that was asked for ``places``, however its files were split.
+
+    ``line`` counts from 1 within ``file``, the header left out; ``line_no`` counts on over all files in
+    the order of their paths. Each task reads its blocks from front to back, so the lines of a block
+    follow from the block's first line and the counts of the blocks before it; only these go round.
+    """
+    blocks = lines.groupBy("file", "_block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = lambda w: F.coalesce(F.sum("_n").over(w.orderBy("file", "_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = blocks.select("file", "_block", "_first", before(Window.partitionBy("file")).alias("_in_file"),
+                            before(Window.partitionBy()).alias("_in_all"))
+    place = F.col("_at") - F.col("_first") + 1
+    return (lines.join(broadcast_if_small(offsets), ["file", "_block"])
+            .withColumns({"line": place + F.col("_in_file"), "line_no": place + F.col("_in_all")})
+            .drop("_block", "_at", "_first", "_in_file", "_in_all"))
+
+
+def read_positional(spark: SparkSession, path: str, schema: StructType, places: bool = False) -> DataFrame:
     """Read a ``;`` CSV by column position, discarding its header names.
 
     Every field is read as text; a line with another number of fields fails
@@ -32,10 +59,10 @@ def read_positional(spark: SparkSession, path: str, schema: StructType) -> DataF
     """
     raw = (spark.read.schema(_text_schema([f.name for f in schema.fields]))
            .option("sep", ";").option("header", True).option("mode", "FAILFAST")
-           .option("enforceSchema", True).option("encoding", "UTF-8")
+           .option("recursiveFileLookup", True).option("enforceSchema", True).option("encoding", "UTF-8")
            .option("columnPruning", False)
            .csv(path))
-    return raw.select(*[_cast_field(f) for f in schema.fields])
+    return raw.select(*[_cast_field(f) for f in schema.fields], *_places(places))
 
 
 def _cast_field(field: StructField):
@@ -45,7 +72,7 @@ def _cast_field(field: StructField):
     return F.when(col == "", None).otherwise(col).cast(field.dataType).alias(field.name)
 
 
-def read_cp866(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_cp866(spark: SparkSession, path: str, schema: StructType, places: bool = False) -> DataFrame:
     """Read a ``;`` CSV delivered in code page 866.
 
     Bytes are read as ISO-8859-1 (one character per byte) and the upper
@@ -54,10 +81,10 @@ def read_cp866(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """
     raw = (spark.read.schema(_text_schema([f.name for f in schema.fields]))
            .option("sep", ";").option("header", True).option("mode", "FAILFAST")
-           .option("encoding", "ISO-8859-1").csv(path))
+           .option("encoding", "ISO-8859-1").option("columnPruning", False).csv(path))
     decoded = raw.select(*[F.translate(F.col(f.name), LATIN1_HIGH, CP866_HIGH).alias(f.name)
-                           for f in schema.fields])
-    return decoded.select(*[_cast_field(f) for f in schema.fields])
+                           for f in schema.fields], *_places(places))
+    return decoded.select(*[_cast_field(f) for f in schema.fields], *(PLACES if places else ()))
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
@@ -80,7 +107,7 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
 
 
 def read_by_header(spark: SparkSession, path: str, schema: StructType,
-                   strict_names: bool = True, line_sep: str | None = "\r\n") -> DataFrame:
+                   strict_names: bool = True, line_sep: str | None = "\r\n", places: bool = False) -> DataFrame:
     """Read a ``;`` CSV binding columns by header name and cast them to ``schema``.
 
     Names are matched without regard to case. Reordered columns load; missing
@@ -97,8 +124,8 @@ def read_by_header(spark: SparkSession, path: str, schema: StructType,
         raise ValueError(f"unknown columns in {path}: {unknown}")
     raw = (reader.schema(_text_schema(header)).option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False).option("mode", "FAILFAST")
-           .csv(path))
+           .option("columnPruning", False).csv(path))
     return raw.select(*[
         (F.when(F.col(f.name) == "", None).otherwise(F.col(f.name)).cast(f.dataType)
          if f.name in header else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields])
+        for f in schema.fields], *_places(places))

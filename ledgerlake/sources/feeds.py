@@ -34,11 +34,12 @@ class Feeds:
 
 
 class CsvFeeds:
-    """The six feeds of one delivery as ``;`` CSV files, FOLDER/NAME.csv, read lazily by name.
+    """The six feeds of one delivery as ``;`` CSV files, read lazily by name.
 
-    Columns are taken by position, those of the chart of accounts by header name; the currency feed
-    is in code page 866. Dates are year-month-day or day-month-year. ``load_date`` is the day of the
-    delivery, and ``line_no`` grows along the lines of a file.
+    FOLDER/NAME.csv is a file or a folder of files. Columns are taken by position, those of the chart of
+    accounts by header name; the currency feed is in code page 866. Dates are year-month-day or
+    day-month-year. Files with a date (year-month-day) in their path were delivered on that day, others
+    on ``day``; ``line_no`` counts the lines of a feed, file after file.
     """
 
     def __init__(self, spark: SparkSession, folder: str, day: dt.date):
@@ -49,31 +50,26 @@ class CsvFeeds:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in FEEDS:
             raise AttributeError(name)
+        return self.numbered(name).select(*FEEDS[name].fieldNames())
+
+    def numbered(self, name: str) -> DataFrame:
+        """The feed with ``load_date``, ``line_no``, and each line's ``file`` and ``line`` in it."""
         fields = [f for f in FEEDS[name].fields if f.name not in STAMPS]
         # Dates are read as text first, as their layouts differ.
         layout = StructType([StructField(f.name, StringType()) if isinstance(f.dataType, DateType) else f
                              for f in fields])
         path = f"{self.folder}/{name}.csv"
         if name == "ledger_account":
-            lines = csv.read_by_header(self.spark, path, layout, line_sep=None)
+            lines = csv.read_by_header(self.spark, path, layout, line_sep=None, places=True)
         else:
             read = csv.read_cp866 if name == "currency_version" else csv.read_positional
-            lines = read(self.spark, path, layout)
-        stamps = {"load_date": F.lit(self.day), "line_no": _line_position()}
-        return lines.select(*[
-            (stamps[f.name] if f.name in stamps else _date(F.col(f.name)) if isinstance(f.dataType, DateType)
-             else F.col(f.name)).alias(f.name) for f in FEEDS[name].fields])
+            lines = read(self.spark, path, layout, places=True)
+        below = F.substring_index("file", f"{name}.csv", -1)
+        day = F.coalesce(F.try_to_date(F.regexp_extract(below, r".*(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd"), F.lit(self.day))
+        return csv.number_lines(lines).select(
+            *[_date(F.col(f.name)).alias(f.name) if isinstance(f.dataType, DateType) else f.name for f in fields],
+            day.alias("load_date"), "line_no", "file", "line")
 
 
 def _date(text: Column) -> Column:
     return F.coalesce(parse_feed_date(text), F.try_to_date(text, "dd-MM-yyyy"))
-
-
-def _line_position() -> Column:
-    """Where the line's block starts in the file, plus the line's number within its task.
-
-    In a file that one task reads this is the number of the line, without the header. A later block
-    starts further on than the lines of the earlier ones can count, since every line has two bytes.
-    """
-    within = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    return F.col("_metadata.file_block_start") + within + 1

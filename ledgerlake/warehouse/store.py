@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.schemas import AUDIT_LOG, FORM101, REJECTED_LINE, TABLES
+from ledgerlake.schemas import AUDIT_LOG, FORM101, REJECTED_LINE, SET_ASIDE_LINE, TABLES
 from ledgerlake.session import shared_dir
 
+# Tables that record what runs did; a reset leaves them as they are.
+LOGS = ("audit_log", "rejected_line", "set_aside_line")
+
 # Table name -> partition column (None: unpartitioned).
 PARTITIONS: dict[str, str | None] = {
     "balance": "on_date",
@@ -30,10 +33,11 @@ PARTITIONS: dict[str, str | None] = {
     "form101_copy": None,
     "audit_log": None,
     "rejected_line": None,
+    "set_aside_line": None,
 }
 
 SCHEMAS: dict[str, StructType] = dict(TABLES, form101_copy=FORM101, audit_log=AUDIT_LOG,
-                                      rejected_line=REJECTED_LINE)
+                                      rejected_line=REJECTED_LINE, set_aside_line=SET_ASIDE_LINE)
 
 
 class Warehouse:
@@ -86,6 +90,20 @@ class Warehouse:
                 writer = writer.partitionBy(part)
             writer.parquet(self.path(name))
 
+    def reset(self) -> None:
+        """Leave every data table empty and typed, used, new or missing; the logs keep their rows.
+
+        Each table is emptied by one overwrite with no rows, so a failure leaves it as it was or empty.
+        """
+        for name in SCHEMAS:
+            if name in LOGS or not self.exists(name):
+                self.create(name)
+                continue
+            writer = (self.spark.createDataFrame([], self.schema(name)).write.mode("overwrite")
+                      .option("partitionOverwriteMode", "static"))
+            part = PARTITIONS[name]
+            (writer.partitionBy(part) if part else writer).parquet(self.path(name))
+
     def initialize(self) -> None:
         """Create every warehouse table empty and typed, leaving existing ones as they are."""
         for name in SCHEMAS:
