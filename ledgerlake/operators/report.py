@@ -156,23 +156,56 @@ def _finish(grouped: DataFrame) -> DataFrame:
     return grouped.select(*cols)
 
 
-def _report(figures: DataFrame, ledger: DataFrame, first_month: dt.date,
-            last_month: dt.date) -> DataFrame:
+def _on_lines(figures: DataFrame, ledger: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
+    """Each account's monthly figures with the report line that it counts in."""
     ledgers = broadcast_if_small(ledger_by_month(ledger, first_month, last_month))
     joined = figures.join(ledgers, (figures["from_date"] == ledgers["from_date"])
                           & (figures["prefix"] == ledgers["ledger_account"]), "left")
-    parts = {"balance_in": F.col("bal_in"), "turn_deb": F.col("deb"),
-             "turn_cre": F.col("cre"), "balance_out": F.col("bal_out")}
-    grouped = (joined.groupBy(figures["from_date"].alias("from_date"),
-                              F.lpad(F.col("prefix").cast("string"), 5, "0").alias("ledger_account"),
-                              F.col("chapter"),
-                              F.when(F.col("asset"), F.lit(ASSET)).otherwise(F.lit(LIABILITY))
-                              .alias("characteristic"))
-               .agg(*_measure_columns(parts, F.col("rub")))
+    return joined.select(figures["from_date"], "account_rk",
+                         F.lpad(F.col("prefix").cast("string"), 5, "0").alias("ledger_account"), "chapter",
+                         F.when(F.col("asset"), F.lit(ASSET)).otherwise(F.lit(LIABILITY)).alias("characteristic"),
+                         "rub", F.col("bal_in").alias("balance_in"), F.col("deb").alias("turn_deb"),
+                         F.col("cre").alias("turn_cre"), F.col("bal_out").alias("balance_out"))
+
+
+def _report(figures: DataFrame, ledger: DataFrame, first_month: dt.date,
+            last_month: dt.date) -> DataFrame:
+    grouped = (_on_lines(figures, ledger, first_month, last_month)
+               .groupBy("from_date", "ledger_account", "chapter", "characteristic")
+               .agg(*_measure_columns({m: F.col(m) for m in F101_MEASURES}, F.col("rub")))
                .withColumn("to_date", F.last_day("from_date")))
     return _finish(grouped)
 
 
+def accounts_behind(accounts_ok: DataFrame, ledger: DataFrame, rows: DataFrame, first_month: dt.date,
+                    last_month: dt.date) -> DataFrame:
+    """The accounts that each line of the report sums up, with what each adds to it in roubles.
+
+    ``is_foreign`` tells whether an account counts in the line's ``_val`` measures or in its ``_rub`` ones.
+    """
+    figures = _figures_from_rows(accounts_ok, rows, first_month, last_month)
+    amount = lambda m: F.coalesce(F.col(m), F.lit(0)).cast(MONEY).alias(m)
+    return _on_lines(figures, ledger, first_month, last_month).select(
+        "from_date", "account_rk", "ledger_account", "chapter", "characteristic",
+        (~F.col("rub")).alias("is_foreign"), *[amount(m) for m in F101_MEASURES])
+
+
+def changed_measures(before: DataFrame, after: DataFrame, names: tuple[str, str]) -> DataFrame:
+    """Totals that differ between two reports: one row per line and measure, with both values and ``diff``.
+
+    A line that only one of the reports has counts as 0 in the other.
+    """
+    none = F.lit(0).cast(MONEY)
+    totals = lambda report, at: report.select("ledger_account", "chapter", "characteristic", F.inline(F.array(*[
+        F.struct(F.lit(f"{m}_total").alias("measure"),
+                 *[(F.col(f"{m}_total") if i == at else none).alias(n) for i, n in enumerate(names)])
+        for m in F101_MEASURES])))
+    both = (totals(before, 0).unionByName(totals(after, 1))
+            .groupBy("ledger_account", "chapter", "characteristic", "measure")
+            .agg(*[F.sum(n).cast(MONEY).alias(n) for n in names]))
+    return both.withColumn("diff", (F.col(names[1]) - F.col(names[0])).cast(MONEY)).where("diff != 0")
+
+
 def form101(accounts_ok: DataFrame, ledger: DataFrame, balance_mart: DataFrame,
             turnover_mart: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
     """Form 101 rows for every month from ``first_month`` to ``last_month`` (first days)."""

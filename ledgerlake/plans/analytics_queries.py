@@ -411,24 +411,30 @@ GROUP BY account_rk
 """
 
 
-def balance_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Balances stated by the source at month ends against the computed mart."""
-    ledger = Ledger(spark, folder)
-    stated = (ledger.balances.where(F.col("on_date").isin(*RECONCILED_DAYS))
-              .select("on_date", "account_rk", F.col("balance_out").alias("stated")))
-    computed = (ledger.balance_mart(max(RECONCILED_DAYS))
-                .where(F.col("on_date").isin(*RECONCILED_DAYS))
-                .select("on_date", "account_rk", F.col("balance_out").alias("computed"),
-                        F.lit(True).alias("_found")))
-    joined = stated.join(computed, ["on_date", "account_rk"], "left")
+def _reconciled(stated: DataFrame, computed: DataFrame) -> DataFrame:
+    """Stated balances beside the computed ones of the same day and account, and how they compare."""
+    joined = (stated.select("on_date", "account_rk", F.col("balance_out").alias("stated"))
+              .join(computed.select("on_date", "account_rk", F.col("balance_out").alias("computed"),
+                                    F.lit(True).alias("_found")), ["on_date", "account_rk"], "left"))
     diff = (F.col("stated") - F.col("computed")).cast(MONEY)
-    status = (F.when(F.col("_found").isNull(), "missing")
-              .when(F.col("stated").isNull(), "unknown")
+    status = (F.when(F.col("_found").isNull(), "missing").when(diff.isNull(), "unknown")
               .when(diff == 0, "match").otherwise("differs"))
     return joined.select("on_date", "account_rk", "stated", "computed", diff.alias("diff"),
                          status.alias("status"))
 
 
+def balance_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Balances stated by the source at month ends against the computed mart."""
+    ledger, days = Ledger(spark, folder), F.col("on_date").isin(*RECONCILED_DAYS)
+    return _reconciled(ledger.balances.where(days), ledger.balance_mart(max(RECONCILED_DAYS)).where(days))
+
+
+def balance_reconciliation_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Balances stated for any month end against the computed mart, its first day included."""
+    ledger, month_end = Ledger(spark, folder), F.col("on_date") == F.last_day("on_date")
+    return _reconciled(ledger.balances.where(month_end), ledger.balance_mart().where(month_end))
+
+
 BALANCE_RECONCILIATION_SQL = MART_VIEWS + """
 SELECT s.on_date, s.account_rk, s.balance_out AS stated, c.balance_out AS computed,
        CAST(s.balance_out - c.balance_out AS DECIMAL(23,8)) AS diff,
@@ -441,6 +447,18 @@ WHERE s.on_date IN (DATE '2018-01-31', DATE '2018-02-28')
 """
 
 
+BALANCE_RECONCILIATION_RANGE_SQL = MART_VIEWS + """
+SELECT s.on_date, s.account_rk, s.balance_out AS stated, c.balance_out AS computed,
+       CAST(s.balance_out - c.balance_out AS DECIMAL(23,8)) AS diff,
+       CASE WHEN c.account_rk IS NULL THEN 'missing'
+            WHEN s.balance_out IS NULL OR c.balance_out IS NULL THEN 'unknown'
+            WHEN s.balance_out = c.balance_out THEN 'match' ELSE 'differs' END AS status
+FROM balances s
+LEFT JOIN balance_mart c ON c.on_date = s.on_date AND c.account_rk = s.account_rk
+WHERE s.on_date = last_day(s.on_date)
+"""
+
+
 def balance_identity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Opening plus signed turnover equals closing, per account and fully covered month.
 

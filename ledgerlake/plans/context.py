@@ -42,8 +42,26 @@ class Ledger:
         self.lo = lo
         self.hi = hi
         self.share = share
+        self.known_on: dt.date | None = None
         self._memo: dict = {}
 
+    def as_known_on(self, day: dt.date) -> Ledger:
+        """The same ledger as it stood when only the files delivered up to ``day`` had arrived.
+
+        Postings and account versions carry their day of delivery; the other feeds are whole. Both
+        ledgers read one consolidation of the posting lines: a key's first file decides its amounts,
+        so the earlier state is the keys whose first file had arrived.
+        """
+        if "consolidated" not in self.__dict__:
+            shared_dir(self.spark)
+            self.consolidated = self.consolidated.checkpoint()
+        earlier = Ledger(self.spark, self.folder, self.lo, self.hi, self.share)
+        earlier.known_on, earlier.consolidated = day, self.consolidated
+        return earlier
+
+    def _arrived(self, lines: DataFrame) -> DataFrame:
+        return lines if self.known_on is None else lines.where(F.col("load_date") <= F.lit(self.known_on))
+
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.share:
             return df
@@ -57,15 +75,20 @@ class Ledger:
 
     @cached_property
     def accounts(self) -> DataFrame:
-        return ingest.load_accounts(self.feeds.account_version)
+        return ingest.load_accounts(self._arrived(self.feeds.account_version))
 
     @cached_property
     def accounts_ok(self) -> DataFrame:
         return ingest.ok_accounts(self.accounts)
 
+    @cached_property
+    def consolidated(self) -> DataFrame:
+        """The posting table with the day on which each key first arrived."""
+        return ingest.consolidate_postings(self.feeds.posting)
+
     @cached_property
     def postings(self) -> DataFrame:
-        return ingest.load_postings(self.feeds.posting)
+        return self._arrived(self.consolidated).drop("load_date")
 
     @cached_property
     def rates(self) -> DataFrame:

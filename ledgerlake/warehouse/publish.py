@@ -77,7 +77,7 @@ def close_month(wh: Warehouse, audit: AuditLog, month: dt.date, export: str | No
     build_balances(wh, audit, lo, hi)
     build_form101(wh, audit, hi + DAY)
     if export:
-        export_form101(wh, audit, export)
+        export_form101(wh, audit, export, lo)
 
 
 def build_balances(wh: Warehouse, audit: AuditLog, lo: dt.date, hi: dt.date) -> int:
@@ -109,10 +109,12 @@ def build_form101(wh: Warehouse, audit: AuditLog, report_date: dt.date) -> int:
     return stage.rows
 
 
-def export_form101(wh: Warehouse, audit: AuditLog, path: str) -> int:
-    """Write the whole report table to one CSV file in folder ``path``."""
+def export_form101(wh: Warehouse, audit: AuditLog, path: str, month: dt.date | None = None) -> int:
+    """Write the report of the month that begins on ``month``, or all reports, to one CSV file in folder ``path``."""
     with audit.stage(f"form101 export to {path}") as stage:
-        stage.rows = csv.export_csv(wh.read("form101"), path, single_file=True)
+        rows = wh.read("form101")
+        stage.rows = csv.export_csv(rows if month is None else rows.where(F.col("from_date") == F.lit(month)),
+                                    path, single_file=True)
     return stage.rows
 
 
