@@ -81,17 +81,11 @@ def load_resume(spark: SparkSession, folder: str) -> DataFrame:
     halfway = files[len(files) // 2 - 1] if len(files) > 1 else None
     resumed = _warehouse(spark, "resumed")
     audit = AuditLog(resumed)
-    try:
-        _lenient_load(spark, folder, resumed, audit, posting_until=halfway)
-        _lenient_load(spark, folder, resumed, audit)
-    finally:
-        audit.flush()
+    _lenient_load(spark, folder, resumed, audit, posting_until=halfway)
+    _lenient_load(spark, folder, resumed, audit)
     single = _warehouse(spark, "single")
     reference_audit = AuditLog(single)
-    try:
-        _lenient_load(spark, folder, single, reference_audit)
-    finally:
-        reference_audit.flush()
+    _lenient_load(spark, folder, single, reference_audit)
     rows = []
     for name in LOAD_ORDER:
         table = TARGET[name]
@@ -101,16 +95,13 @@ def load_resume(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint, matches boolean")
 
 
-def close_january(wh: Warehouse, feeds_folder: str, export: str) -> None:
+def close_january(wh: Warehouse, feeds_folder: str, export: str, audit: AuditLog | None = None) -> None:
     """Load the feeds, build January's marts and report and export the report."""
-    audit = AuditLog(wh)
-    try:
-        with audit.stage("warehouse init"):
-            wh.initialize()
-        _lenient_load(wh.spark, feeds_folder, wh, audit)
-        publish.close_month(wh, audit, RANGE_LO, export)
-    finally:
-        audit.flush()
+    audit = audit or AuditLog(wh)
+    with audit.stage("warehouse init"):
+        wh.initialize()
+    _lenient_load(wh.spark, feeds_folder, wh, audit)
+    publish.close_month(wh, audit, RANGE_LO, export)
 
 
 def month_close(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,31 +112,54 @@ def month_close(spark: SparkSession, folder: str) -> DataFrame:
     return csv.read_by_header(spark, export, FORM101)
 
 
+class _StoppedAtBalances(Warehouse):
+    """A warehouse on which the process is stopped just before a range of balances is stored."""
+
+    def replace_slices(self, name: str, rows: DataFrame, values) -> int:
+        if name == "balance_mart" and len(values) > 1:
+            raise KeyboardInterrupt
+        return super().replace_slices(name, rows, values)
+
+
+def interrupted_close(spark: SparkSession, folder: str) -> DataFrame:
+    """A drill: stop January's close while it builds balances, tell so from the log, and close again.
+
+    One row per run: whether the log shows that it was interrupted, its last stage, and the rows that
+    the turnover mart and the report table held right after it.
+    """
+    root, outcome = new_run_dir(spark, "interrupted-close"), []
+    for run, kind in enumerate((_StoppedAtBalances, Warehouse), 1):
+        wh = kind(spark, root)
+        audit = AuditLog(wh)
+        try:
+            close_january(wh, folder, f"{root}/export/form101", audit)
+        except KeyboardInterrupt:       # stands for the end of the process
+            pass
+        stage, over = audit.last_stage()
+        outcome.append((run, "finished" if over else "interrupted", stage.split(" ")[0],
+                        wh.count("turnover"), wh.count("form101")))
+    return spark.createDataFrame(outcome, "run int, status string, last_stage string, turnover_rows bigint, report_rows bigint")
+
+
 def warehouse_reset(spark: SparkSession, folder: str) -> DataFrame:
     """Close January on a new warehouse, then reset it: rows of each table before and after."""
     wh = _warehouse(spark, "reset")
     close_january(wh, folder, f"{wh.root}/export/form101")
     before = {table: wh.count(table) for table in DATABASE_NAMES}
     audit = AuditLog(wh)
-    try:
-        with audit.stage("warehouse reset"):
-            wh.reset()
-    finally:
-        audit.flush()
+    with audit.stage("warehouse reset"):
+        wh.reset()
     rows = [(name, before[table], wh.count(table)) for table, name in DATABASE_NAMES.items()]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
 
 
 def close_quarter(wh: Warehouse, feeds_folder: str, audit: AuditLog) -> None:
     """Load the feeds and close January, February and March 2018 one after another."""
-    try:
-        with audit.stage("warehouse init"):
-            wh.initialize()
-        _lenient_load(wh.spark, feeds_folder, wh, audit)
-        for month in (1, 2, 3):
-            publish.close_month(wh, audit, dt.date(2018, month, 1), f"{wh.root}/export/form101-2018-{month:02}")
-    finally:
-        audit.flush()
+    with audit.stage("warehouse init"):
+        wh.initialize()
+    _lenient_load(wh.spark, feeds_folder, wh, audit)
+    for month in (1, 2, 3):
+        publish.close_month(wh, audit, dt.date(2018, month, 1), f"{wh.root}/export/form101-2018-{month:02}")
 
 
 def quarter_close(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,20 +180,17 @@ def late_batch_refresh(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, "late-refresh")
     audit = AuditLog(wh)
     feeds = Feeds(spark, folder)
-    try:
-        _lenient_load(spark, folder, wh, audit, posting_until=LATE_CUTOFF)
-        for name in ("load_rates", "load_ledger"):
-            Loader(wh, feeds, audit, strict=False).run(name)
-        _build_range(wh, audit, RANGE_LO, RANGE_HI)
-        late = feeds.posting.where(F.col("load_date") > F.lit(LATE_CUTOFF))
-        earliest = late.agg(F.min("oper_date")).first()[0]
-        Loader(wh, feeds, audit, strict=False).run("load_postings")
-        if earliest is not None and earliest <= RANGE_HI:
-            start = max(earliest, RANGE_LO)
-            publish.build_turnover(wh, audit, start, RANGE_HI)
-            publish.build_balances(wh, audit, start, RANGE_HI)
-    finally:
-        audit.flush()
+    _lenient_load(spark, folder, wh, audit, posting_until=LATE_CUTOFF)
+    for name in ("load_rates", "load_ledger"):
+        Loader(wh, feeds, audit, strict=False).run(name)
+    _build_range(wh, audit, RANGE_LO, RANGE_HI)
+    late = feeds.posting.where(F.col("load_date") > F.lit(LATE_CUTOFF))
+    earliest = late.agg(F.min("oper_date")).first()[0]
+    Loader(wh, feeds, audit, strict=False).run("load_postings")
+    if earliest is not None and earliest <= RANGE_HI:
+        start = max(earliest, RANGE_LO)
+        publish.build_turnover(wh, audit, start, RANGE_HI)
+        publish.build_balances(wh, audit, start, RANGE_HI)
     return wh.read("balance_mart")
 
 
@@ -194,11 +205,8 @@ def _marts_warehouse(spark: SparkSession, folder: str, purpose: str):
 def form101_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Report for February 1, then March 1, then February 1 again; the table after."""
     wh, audit = _marts_warehouse(spark, folder, "form101-rerun")
-    try:
-        for report_date in (dt.date(2018, 2, 1), dt.date(2018, 3, 1), dt.date(2018, 2, 1)):
-            publish.build_form101(wh, audit, report_date)
-    finally:
-        audit.flush()
+    for report_date in (dt.date(2018, 2, 1), dt.date(2018, 3, 1), dt.date(2018, 2, 1)):
+        publish.build_form101(wh, audit, report_date)
     return wh.read("form101")
 
 
@@ -206,11 +214,8 @@ def form101_export(spark: SparkSession, folder: str) -> DataFrame:
     """January's report exported to one CSV file and read back by header."""
     wh, audit = _marts_warehouse(spark, folder, "form101-export")
     path = f"{wh.root}/export/form101"
-    try:
-        publish.build_form101(wh, audit, REPORT_DATE)
-        publish.export_form101(wh, audit, path)
-    finally:
-        audit.flush()
+    publish.build_form101(wh, audit, REPORT_DATE)
+    publish.export_form101(wh, audit, path)
     return csv.read_by_header(spark, path, FORM101)
 
 
@@ -218,12 +223,9 @@ def form101_import(spark: SparkSession, folder: str) -> DataFrame:
     """The exported report imported into a new copy table."""
     wh, audit = _marts_warehouse(spark, folder, "form101-import")
     path = f"{wh.root}/export/form101"
-    try:
-        publish.build_form101(wh, audit, REPORT_DATE)
-        publish.export_form101(wh, audit, path)
-        publish.import_form101(wh, audit, path)
-    finally:
-        audit.flush()
+    publish.build_form101(wh, audit, REPORT_DATE)
+    publish.export_form101(wh, audit, path)
+    publish.import_form101(wh, audit, path)
     return wh.read("form101_copy")
 
 
@@ -231,10 +233,7 @@ def balance_mart_export(spark: SparkSession, folder: str) -> DataFrame:
     """The whole balance mart exported as CSV files and read back by header."""
     wh, audit = _marts_warehouse(spark, folder, "balance-export")
     path = f"{wh.root}/export/balance_mart"
-    try:
-        publish.export_balance_mart(wh, audit, path)
-    finally:
-        audit.flush()
+    publish.export_balance_mart(wh, audit, path)
     return csv.read_by_header(spark, path, BALANCE_MART)
 
 
@@ -247,19 +246,16 @@ def audit_failure(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, "audit-failure")
     audit = AuditLog(wh)
     lo, hi = RANGE_LO, dt.date(2018, 1, 31)
+    _lenient_load(spark, folder, wh, audit)
+    publish.build_turnover(wh, audit, lo, hi)
+    stored = wh.count("turnover")
     try:
-        _lenient_load(spark, folder, wh, audit)
-        publish.build_turnover(wh, audit, lo, hi)
-        stored = wh.count("turnover")
-        try:
-            with audit.stage("turnover from failing rows"):
-                failing = F.when(F.col("on_date") == F.lit(hi), F.raise_error(F.lit("broken row")))
-                rows = wh.read("turnover").withColumn("credit_amount", failing.otherwise(F.col("credit_amount")))
-                wh.replace_slices("turnover", rows, [lo, hi])
-        except PySparkException:
-            audit.event(f"turnover holds {wh.count('turnover')} of {stored} rows after the failure")
-    finally:
-        audit.flush()
+        with audit.stage("turnover from failing rows"):
+            failing = F.when(F.col("on_date") == F.lit(hi), F.raise_error(F.lit("broken row")))
+            rows = wh.read("turnover").withColumn("credit_amount", failing.otherwise(F.col("credit_amount")))
+            wh.replace_slices("turnover", rows, [lo, hi])
+    except PySparkException:
+        audit.event(f"turnover holds {wh.count('turnover')} of {stored} rows after the failure")
     return wh.read("audit_log")
 
 
@@ -295,3 +291,10 @@ WAREHOUSE_RESET_SQL = " UNION ALL ".join(
         ("turnover", mart_queries.TURNOVER_RANGE_SQL, "on_date < DATE '2018-02-01'"),
         ("balance_mart", mart_queries.BALANCE_RANGE_SQL, "on_date < DATE '2018-02-01'"),
         ("form101", report_queries.FORM101_SQL, "true")))
+
+INTERRUPTED_CLOSE_SQL = f"""
+SELECT run, status, last_stage, turnover_rows, CASE run WHEN 1 THEN 0 ELSE report_rows END AS report_rows
+FROM (VALUES (1, 'interrupted', 'balance_range'), (2, 'finished', 'form101_export')) runs(run, status, last_stage),
+     (SELECT COUNT(*) AS turnover_rows FROM ({mart_queries.TURNOVER_RANGE_SQL}) WHERE on_date < DATE '2018-02-01'),
+     (SELECT COUNT(*) AS report_rows FROM ({report_queries.FORM101_SQL}))
+"""

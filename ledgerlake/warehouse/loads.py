@@ -207,21 +207,18 @@ def load_all(warehouse: Warehouse, feeds: Feeds | CsvFeeds, audit: AuditLog,
 
     Returns (load_name, status, rows_written) per load when every load
     succeeded; on failure the outcome is attached to the exception as
-    ``outcome``. The audit events are written in both cases.
+    ``outcome``.
     """
     loader = Loader(warehouse, feeds, audit, strict)
     outcome: list[tuple[str, str, int]] = []
-    try:
-        for name in LOAD_ORDER:
-            try:
-                rows = loader.run(name)
-            except LoadFailed as exc:
-                outcome.append((name, "failed", warehouse.count(TARGET[name])))
-                done = {n for n, _, _ in outcome}
-                outcome.extend((n, "skipped", 0) for n in LOAD_ORDER if n not in done)
-                exc.outcome = outcome
-                raise
-            outcome.append((name, "ok", rows))
-    finally:
-        audit.flush()
+    for name in LOAD_ORDER:
+        try:
+            rows = loader.run(name)
+        except LoadFailed as exc:
+            outcome.append((name, "failed", warehouse.count(TARGET[name])))
+            done = {n for n, _, _ in outcome}
+            outcome.extend((n, "skipped", 0) for n in LOAD_ORDER if n not in done)
+            exc.outcome = outcome
+            raise
+        outcome.append((name, "ok", rows))
     return outcome

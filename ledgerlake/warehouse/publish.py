@@ -36,7 +36,7 @@ def _rate_days(wh: Warehouse, lo: dt.date, hi: dt.date) -> DataFrame:
 
 def build_turnover(wh: Warehouse, audit: AuditLog, lo: dt.date, hi: dt.date) -> int:
     """Replace the turnover mart for every day of [lo, hi]; empty days are cleared."""
-    with audit.stage(f"turnover {lo} .. {hi}") as stage:
+    with audit.stage(f"turnover_range {lo} .. {hi}") as stage:
         days = _days(lo, hi)
         rows = marts.turnover(wh.read("posting"), wh.read("account"), _rate_days(wh, lo, hi),
                               lo, hi)
@@ -46,7 +46,7 @@ def build_turnover(wh: Warehouse, audit: AuditLog, lo: dt.date, hi: dt.date) ->
 
 def build_seed(wh: Warehouse, audit: AuditLog, lo: dt.date) -> int:
     """Replace the balance mart's seed day ``lo - 1`` with the converted opening balances."""
-    with audit.stage(f"balance seed {lo - DAY}") as stage:
+    with audit.stage(f"balance_seed {lo - DAY}") as stage:
         rows = marts.balance_seed(wh.read("balance"), _rate_days(wh, lo - DAY, lo - DAY), lo)
         stage.rows = wh.replace_slices("balance_mart", rows, [lo - DAY])
     return stage.rows
@@ -86,7 +86,7 @@ def build_balances(wh: Warehouse, audit: AuditLog, lo: dt.date, hi: dt.date) ->
     Movements come from the stored turnover mart, so the turnover of the
     range must be built first.
     """
-    with audit.stage(f"balances {lo} .. {hi}") as stage:
+    with audit.stage(f"balance_range {lo} .. {hi}") as stage:
         days = _days(lo, hi)
         rate_days = _rate_days(wh, lo, hi)
         islands = temporal.account_islands(wh.read("account"), lo, hi)
@@ -111,7 +111,7 @@ def build_form101(wh: Warehouse, audit: AuditLog, report_date: dt.date) -> int:
 
 def export_form101(wh: Warehouse, audit: AuditLog, path: str, month: dt.date | None = None) -> int:
     """Write the report of the month that begins on ``month``, or all reports, to one CSV file in folder ``path``."""
-    with audit.stage(f"form101 export to {path}") as stage:
+    with audit.stage(f"form101_export to {path}") as stage:
         rows = wh.read("form101")
         stage.rows = csv.export_csv(rows if month is None else rows.where(F.col("from_date") == F.lit(month)),
                                     path, single_file=True)
@@ -120,7 +120,7 @@ def export_form101(wh: Warehouse, audit: AuditLog, path: str, month: dt.date | N
 
 def import_form101(wh: Warehouse, audit: AuditLog, path: str, table: str = "form101_copy") -> int:
     """Append an exported report CSV to the copy table, creating it if absent."""
-    with audit.stage(f"form101 import from {path}") as stage:
+    with audit.stage(f"form101_import from {path}") as stage:
         wh.create(table)
         rows = csv.read_by_header(wh.spark, path, FORM101)
         stage.rows = wh.append(table, rows)
@@ -129,6 +129,6 @@ def import_form101(wh: Warehouse, audit: AuditLog, path: str, table: str = "form
 
 def export_balance_mart(wh: Warehouse, audit: AuditLog, path: str) -> int:
     """Write the whole balance mart as CSV files in folder ``path``."""
-    with audit.stage(f"balance mart export to {path}") as stage:
+    with audit.stage(f"balance_mart_export to {path}") as stage:
         stage.rows = csv.export_csv(wh.read("balance_mart"), path)
     return stage.rows

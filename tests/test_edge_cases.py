@@ -208,7 +208,9 @@ def test_strict_account_load_stops_at_bad_batch(spark, tmp_path):
     with pytest.raises(LoadFailed):
         Loader(wh, Feeds(spark, folder), audit).run("load_accounts")
     assert [r.account_rk for r in wh.read("account").collect()] == [1]
-    assert [text.split(":")[1].strip() for _, _, text, _ in audit.events] == ["started", "failed"]
+    events = wh.read("audit_log").orderBy("seq").collect()
+    assert [r.log_data.split(":")[1].strip() for r in events] == ["started", "failed"]
+    assert audit.last_stage() == ("load_accounts", True)
 
 
 def test_csv_positional_keeps_text(spark, tmp_path):
