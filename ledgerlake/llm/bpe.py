@@ -182,7 +182,8 @@ def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text",
         one = codec(tokenizer).encode
         return pa.array([one(t) for t in texts.to_pylist()], pa.binary())
 
-    return docs.withColumn(ids, encode(full_text(text)))
+    # Spark repeats a deterministic function wherever its column is used, and encodes a text twice.
+    return docs.withColumn(ids, encode.asNondeterministic()(full_text(text)))
 
 
 def decode_documents(docs: DataFrame, tokenizer: str, ids: str = "ids",

@@ -7,11 +7,13 @@ of compression. A fingerprint holds the smallest hashes of the phrase set and es
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +21,7 @@ from ledgerlake.llm.ranges import key_bounds, partitions, range_of
 from ledgerlake.llm.text import full_text
 
 HASHES = 128
+ROWS_AT_ONCE = 1000
 
 
 def phrases(data: bytes, known: set[bytes], start: int = 0) -> tuple[list[bytes], int]:
@@ -114,13 +117,6 @@ def lz_fingerprint(texts: pa.Array) -> pa.Array:
     return pa.array([fingerprint(t or "") for t in texts.to_pylist()], pa.string())
 
 
-@F.arrow_udf(T.StructType().add("text", T.StringType()).add("edited", T.StringType()))
-def lz_fingerprint_versions(texts: pa.Array, edited: pa.Array) -> pa.Array:
-    """Fingerprints of a text and of its edited version, quicker than each apart."""
-    both = [fingerprint_versions(t or "", e or "") for t, e in zip(texts.to_pylist(), edited.to_pylist())]
-    return pa.StructArray.from_arrays([pa.array([p[i] for p in both], pa.string()) for i in (0, 1)], ["text", "edited"])
-
-
 @F.arrow_udf(T.DoubleType())
 def lz_likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     """Likeness of two fingerprint columns."""
@@ -128,10 +124,10 @@ def lz_likeness(a: pa.Array, b: pa.Array) -> pa.Array:
                     pa.float64())
 
 
-def in_descending_order(docs: DataFrame, key: str = "doc_id", text: str = "text"):
-    """Lay the documents out so that a window function reaches the next one in descending key order.
+def in_descending_order(docs: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, list]:
+    """Lay the documents out so that the next row of a part is the next one in descending key order.
 
-    Returns the rows (key, text, part, guest, tie) and the window to use with ``lead``; after the last
+    Returns the rows (key, text, part, guest, tie) and their order within a part; after the last
     document comes the first. Key ranges are ordered apart. The largest key of a range also goes to
     the range above, as what follows that range's last document: drop these ``guest`` rows in the end.
     key: an integer column without nulls; rows that share a key follow one another by their text.
@@ -145,7 +141,42 @@ def in_descending_order(docs: DataFrame, key: str = "doc_id", text: str = "text"
         F.array(place(at, False)))
     rows = (docs.select(key, text, F.xxhash64(text).alias("tie"), F.explode(places).alias("to"))
             .select(key, text, "tie", "to.part", "to.guest"))
-    return rows, Window.partitionBy("part").orderBy("guest", F.desc(key), "tie")
+    return rows, ["guest", F.desc(key), "tie"]
+
+
+COMPARED = ("n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+            "near_edited double, near_next double")
+
+
+def _with_next(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """(part, guest, key, text) of each row with the text of the part's next row; "" after the last."""
+    held = None
+    for batch in batches:
+        for row in zip(*[column.to_pylist() for column in batch.columns]):
+            if held:
+                yield *held, row[3] if row[0] == held[0] else ""
+            held = row
+    if held:
+        yield *held, ""
+
+
+def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["key", *[column.split()[0] for column in COMPARED.split(", ")]]
+    before, part_before, done = None, None, []
+    for part, guest, key, text, following in _with_next(batches):
+        third = len(text) // 3
+        edited = text[:len(text) - third] + following[:third]
+        prints = fingerprint_versions(text, edited)
+        if before and part == part_before:
+            done.append((*before, likeness(before[3], prints[0])))
+        before, part_before = None, part
+        if not guest:                   # a guest only lends its fingerprint to the row before it
+            before = (key, len(text), sha256(edited.encode()).hexdigest(), *prints, likeness(*prints))
+        if len(done) == ROWS_AT_ONCE:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*done))), names)
+            done = []
+    if done:
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*done))), names)
 
 
 def compare_edited(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -156,17 +187,6 @@ def compare_edited(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next (likeness of the
     document's fingerprint to the edited version's and to the next document's). Null texts are empty.
     """
-    rows, order = in_descending_order(docs.select(key, full_text(text).alias(text)), key, text)
-    third = F.floor(F.length(text) / 3).cast("int")
-    edited = F.concat(F.left(text, F.length(text) - third), F.left(F.coalesce("next_text", F.lit("")), third))
-    place = [key, "tie", "part", "guest"]
-    return (rows.withColumn("next_text", F.lead(text).over(order))
-            .select(*place, text, edited.alias("edited"))
-            .select(*place, F.length(text).cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                    lz_fingerprint_versions(text, "edited").alias("prints"))
-            .select(*place, "n_chars", "edited_sha256", F.col("prints.text").alias("fingerprint"),
-                    F.col("prints.edited").alias("edited_fingerprint"))
-            .withColumn("next_fingerprint", F.lead("fingerprint").over(order)).where("not guest")
-            .select(key, "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                    lz_likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-                    lz_likeness("fingerprint", "next_fingerprint").alias("near_next")))
+    rows, order = in_descending_order(docs.select(F.col(key).cast("long").alias(key), full_text(text).alias(text)), key, text)
+    return (rows.repartition("part").sortWithinPartitions("part", *order).select("part", "guest", key, text)
+            .mapInArrow(_compare_neighbours, f"key long, {COMPARED}").withColumnRenamed("key", key))
