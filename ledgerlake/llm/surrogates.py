@@ -9,43 +9,41 @@ check moves data, one row per distinct entity.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.permutation import permute, unpermute
 from ledgerlake.llm.text import bind, full_text
+from ledgerlake.session import shared_dir
 
-# Forms of address by the gender that they tell, if any, and the script of the name after them.
+# Forms of address by the gender that they tell, if any.
 TITLES = {
-    ("male", "latin"): ["Mr", "Sir", "Herr", "Monsieur", "Señor"],
-    ("female", "latin"): ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora"],
-    ("male", "cyrillic"): ["Господин", "господин", "г-н"],
-    ("female", "cyrillic"): ["Госпожа", "госпожа", "г-жа"],
-    ("any", "latin"): ["Dr", "Doctor", "Prof", "Professor", "Mx", "Rev"],
-    ("any", "cyrillic"): ["Доктор", "доктор", "Профессор", "профессор"],
+    "male": ["Mr", "Sir", "Herr", "Monsieur", "Señor", "Господин", "господин", "г-н"],
+    "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Госпожа", "госпожа", "г-жа"],
+    "any": ["Dr", "Doctor", "Prof", "Professor", "Mx", "Rev", "Доктор", "доктор", "Профессор", "профессор"],
 }
+# What invented given names of a gender begin with, by script.
 GIVEN_NAMES = {
-    ("male", "latin"): ["Adam", "Bruno", "David", "Felix", "Hugo", "Jonas", "Leo", "Martin"],
-    ("female", "latin"): ["Anna", "Clara", "Emma", "Julia", "Laura", "Maria", "Nora", "Sophie"],
-    ("male", "cyrillic"): ["Антон", "Борис", "Иван", "Максим", "Олег", "Павел", "Роман", "Юрий"],
-    ("female", "cyrillic"): ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга"],
+    "latin": {"male": ["Adam", "Bruno", "David", "Felix", "Hugo", "Jonas", "Leo", "Martin"],
+              "female": ["Anna", "Clara", "Emma", "Julia", "Laura", "Maria", "Nora", "Sophie"]},
+    "cyrillic": {"male": ["Антон", "Борис", "Иван", "Максим", "Олег", "Павел", "Роман", "Юрий"],
+                 "female": ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга"]},
 }
-for _script in ("latin", "cyrillic"):
-    GIVEN_NAMES["any", _script] = GIVEN_NAMES["male", _script] + GIVEN_NAMES["female", _script]
 # Consonants and vowels that make up invented names.
 SOUNDS = {"latin": ("bdfgklmnprstvz", "aeio"), "cyrillic": ("бвгдзклмнпрст", "аеио")}
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _GROUP = r"[\da-fA-F]{1,4}"
-_NAME_WORD = r"\p{Lu}(?:\p{L}|['’](?![sS](?!\p{L})))+"      # without the ending of a possessive
+# Runs of letters never give back what they took, so a word of any length needs no stack.
+_APOSTROPHE = r"['’](?![sS](?!\p{L}))"         # not that of a possessive
+_NAME_WORD = rf"\p{{Lu}}(?:\p{{L}}++|(?={_APOSTROPHE}\p{{L}}))(?:{_APOSTROPHE}\p{{L}}++){{0,3}}"
 _NAME = rf"{_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,2}}"
 # In capitals the full stop is needed, as "MS" and "DR" mean other things too.
-_TITLE = ("(?:(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.? |(?:"
-          + "|".join(t.upper() for (_, script), titles in TITLES.items() if script == "latin" for t in titles) + r")\. )+")
+_ALL_TITLES = [t for titles in TITLES.values() for t in titles]
+_TITLE = rf"(?:(?:{'|'.join(_ALL_TITLES)})\.? |(?:{'|'.join(t.upper() for t in _ALL_TITLES)})\. )++"
 PATTERNS = {
-    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+\-]*+@[\p{L}\p{N}\-]+(?:\.[\p{L}\p{N}\-]+)*\.\p{L}{2,}",
+    # Domain names have 127 parts at most.
+    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+\-]{0,254}+@[\p{L}\p{N}\-]+(?:\.[\p{L}\p{N}\-]+){0,125}\.\p{L}{2,}+",
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\p{{N}})",
     # Short forms of version 6 have a digit, which tells them from qualified names in source code.
     "ip6": rf"(?:(?:{_GROUP}:){{7}}{_GROUP}|(?=[a-fA-F:]*\d)(?:{_GROUP}:){{1,6}}(?::{_GROUP}){{1,6}})(?![\p{{L}}\p{{N}}:])",
@@ -57,9 +55,9 @@ PATTERNS = {
              r"|0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})"
              r"|(?<!\d[.,])(?:[2-9]\d{9}|0[1-9]\d{8,9})(?![.,]\d))(?!\p{N})",
     "social": r"\d{3}-\d{2}-\d{4}(?!\p{N})",
-    "card": r"(?:\d{13,18}|[3-6]\d{3}[ \-]\d{4}[ \-]\d{4}[ \-]\d{4}|3[47]\d\d[ \-]\d{6}[ \-]\d{5})(?!\p{N})",
-    "iban": r"\p{Lu}{2}\d{2}(?: ?[\p{Lu}\d]{4}){3,7}(?: ?[\p{Lu}\d]{1,3})?(?![\p{L}\p{N}])",
-    "secret": r"(?:(?=[a-fA-F]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})|AKIA[0-9A-Z]{16}|gh[opsu]_\w{36}|sk-\w{20,}"
+    "card": r"(?:\d{13,18}|[3-6]\d{18}|[3-6]\d{3}(?:[ \-]\d{4}){3}(?:[ \-]\d{3})?|3[47]\d\d[ \-]\d{6}[ \-]\d{5})(?!\p{N})",
+    "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?(?![\p{L}\p{N}])",
+    "secret": r"(?:(?=[a-fA-F]*\d)(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)|AKIA[0-9A-Z]{16}|gh[opsu]_\w{36}|sk-\w{20,}"
               r"|(?<=(?i:token|secret|password|api.key) ?[=:] ?[\"']?)(?=\S*\d)"
               r"(?=[\w+/\-]{8})[_+/\-]*+[a-zA-Z\d][\w+/\-]*)(?![\p{L}\p{N}])",
     "name": _TITLE + _NAME,
@@ -108,11 +106,11 @@ def _shuffled(digits: Column, key: str) -> Column:
     return bind(digits, place)
 
 
-def _fill(form: Column, digits: Column) -> Column:
-    """Put new digits in the places of the old ones."""
-    gaps = F.split(form, r"\d")
-    return F.array_join(F.zip_with(gaps, F.split(digits, ""), lambda gap, digit: F.concat(
-        gap, F.coalesce(digit, F.lit("")))), "")
+def _fill(form: Column, new: Column, place: str = r"\d") -> Column:
+    """Put new characters in the places of the old ones."""
+    gaps = F.split(form, place)
+    return F.array_join(F.zip_with(gaps, F.split(new, ""), lambda gap, c: F.concat(
+        gap, F.coalesce(c, F.lit("")))), "")
 
 
 def _check_digit(digits: Column) -> Column:
@@ -183,13 +181,15 @@ def _alphabets(entity: Column) -> Column:
     Letters may turn into any letter up to the last one beyond F; from there on they keep to their
     side of it. So hexadecimal strings stay hexadecimal, and no other string becomes one.
     """
-    def choices(c: Column, i: Column) -> Column:
-        free = F.substr(entity, i + 2).rlike("[g-zG-Z]")
+    last = F.length(F.regexp_extract(entity, "^.*[g-zG-Z]", 0))
+
+    def choices(last: Column, c: Column, i: Column) -> Column:
+        free = i + 1 < last
         small = (F.when(free, "abcdefghijklmnopqrstuvwxyz").when(c.rlike("[a-fA-F]"), "abcdef")
                  .otherwise("ghijklmnopqrstuvwxyz"))
         return (F.when(c.rlike("[0-9]"), "0123456789").when(c.rlike("[a-z]"), small)
                 .when(c.rlike("[A-Z]"), F.upper(small)).otherwise(c))
-    return F.transform(F.split(entity, ""), choices)
+    return bind(last, lambda n: F.transform(F.split(entity, ""), lambda c, i: choices(n, c, i)))
 
 
 def _next_of_form(entity: Column, alphabets: Column, key: str) -> Column:
@@ -220,6 +220,23 @@ def _secret(entity: Column, key: str) -> Column:
             .otherwise(_next_of_form(entity, _alphabets(entity), key)))
 
 
+def _iban(entity: Column, key: str) -> Column:
+    """Keep the country, and right check digits right."""
+    def remainder(country: Column, account: Column) -> Column:
+        value = lambda c: F.conv(c, 36, 10).cast("int")
+        return F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), lambda rest, c: (
+            (rest * F.when(value(c) > 9, 100).otherwise(10) + value(c)) % 97).cast("int"))
+
+    def number(old: Column) -> Column:
+        country, account = F.left(old, F.lit(2)), F.substr(old, F.lit(5))
+        same_kind = F.transform(F.split(account, ""), lambda c: F.when(
+            c.rlike("[0-9]"), "0123456789").otherwise("ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+        off = F.substr(old, F.lit(3), F.lit(2)).cast("int") + remainder(country, account)
+        return bind(_next_of_form(account, same_kind, key), lambda new: F.concat(country, F.lpad(F.pmod(
+            off - remainder(country, new), F.lit(100)).cast("string"), 2, "0"), new))
+    return _fill(entity, bind(F.replace(entity, F.lit(" "), F.lit("")), number), "[A-Z0-9]")
+
+
 def _invented(word: Column, key: str, sounds: Column, syllables: int) -> Column:
     """A name of consonants and vowels in turn."""
     sound = lambda digest: lambda i: _letters(digest, F.get(sounds, i % 2), i, 1)
@@ -229,75 +246,95 @@ def _invented(word: Column, key: str, sounds: Column, syllables: int) -> Column:
 
 def _name_words(entity: Column, key: str, longer: int) -> Column:
     """(word, new) of each given name and the family name, which comes last. Each has a surrogate of
-    its own, whatever the names beside it, and in capitals the same one in capitals."""
-    title = F.regexp_extract(entity, "^" + _TITLE, 0)
+    its own, whatever the names beside it, and in capitals the same one in capitals. The form of
+    address tells the gender, the word itself its script."""
+    title = F.lower(F.regexp_extract(entity, "^[^ .]+", 0))
+    said = lambda gender: title.isin(sorted({t.lower() for t in TITLES[gender]}))
     names = F.split(F.regexp_replace(entity, "^" + _TITLE, ""), " ")
-    texts = lambda values: F.array(*[F.lit(v) for v in values])
-    # What the first form of address tells: the given names of its gender, and the sounds of its script.
-    kinds = [(F.lower(F.regexp_extract(title, "^[^ .]+", 0)).isin([t.lower() for t in titles]),
-              texts(GIVEN_NAMES[kind]), texts(SOUNDS[kind[1]])) for kind, titles in TITLES.items()]
-    chosen = reduce(lambda other, kind: F.when(kind[0], F.struct(kind[1].alias("names"), kind[2].alias("sounds")))
-                    .otherwise(other), kinds, F.lit(None))
-
-    def person(kind: Column) -> Column:
+    half = len(GIVEN_NAMES["latin"]["male"])
+    scripts = [(" ".join(GIVEN_NAMES[s]["male"] + GIVEN_NAMES[s]["female"]), *SOUNDS[s]) for s in GIVEN_NAMES]
+
+    def person(first: Column) -> Column:
         def renamed(word: Column, i: Column) -> Column:
-            same = F.lower(word)
-            first = F.get(kind["names"], _byte(_digest(same, key), F.lit(40)) % F.size(kind["names"]))
-            new = (F.when(i == F.size(names) - 1, _invented(same, key, kind["sounds"], 6 + longer))
-                   .otherwise(F.concat(first, F.lit("-"), _invented(same, key, kind["sounds"], 5 + longer))))
-            return F.struct(word.alias("word"), bind(new, lambda n: F.when(
+            def invented(script: Column) -> Column:
+                same, sounds = F.lower(word), F.slice(script, 2, 2)
+                pick = F.pmod(_byte(_digest(same, key), F.lit(40)), first["n"]) + first["start"]
+                end = i == F.size(names) - 1
+                tail = _invented(same, key, sounds, F.when(end, 5 + longer).otherwise(4 + longer))
+                return F.when(end, tail).otherwise(F.concat(F.get(F.split(script[0], " "), pick), F.lower(tail)))
+            script = F.get(F.lit([list(s) for s in scripts]), word.rlike(r"\p{IsCyrillic}").cast("int"))
+            return F.struct(word.alias("word"), bind(bind(script, invented), lambda n: F.when(
                 word == F.upper(word), F.upper(n)).otherwise(n)).alias("new"))
         return F.transform(names, renamed)
 
-    return bind(chosen, person)
-
+    return bind(F.struct(F.when(said("female"), half).otherwise(0).alias("start"),
+                         F.when(said("any"), 2 * half).otherwise(half).alias("n")), person)
 
-def _name(entity: Column, key: str, longer: int) -> Column:
-    """Keep the form of address."""
-    return F.concat(F.regexp_extract(entity, "^" + _TITLE, 0),
-                    F.array_join(F.transform(_name_words(entity, key, longer), lambda w: w["new"]), " "))
 
-
-def _mentions(entities: Column, key: str, longer: int) -> Column:
-    """(word, new) for the names among the entities, as written and in the other case."""
+def _person(entity: Column, key: str, longer: int) -> Column:
+    """(word, new) for a form of address with its names, which keeps the form of address, and for each
+    of the names alone, as written and in the other case."""
     def cases(w: Column) -> Column:
         small = lambda x: F.array_join(F.transform(F.split(x, "-"), lambda part: F.initcap(part)), "-")
         other = lambda x: F.when(w["word"] == F.upper(w["word"]), small(x)).otherwise(F.upper(x))
         return F.array(w, F.struct(other(w["word"]).alias("word"), other(w["new"]).alias("new")))
-    names = F.filter(entities, lambda e: e.rlike("^" + _TITLE))
-    return F.flatten(F.transform(F.flatten(F.transform(names, lambda e: _name_words(e, key, longer))), cases))
-
-
-def surrogate(entity: Column, key: str, longer: int = 0) -> Column:
-    """The replacement of one entity; ``longer`` lengthens those that are picked by a digest."""
-    is_a = lambda kind: entity.rlike(f"^(?:{PATTERNS[kind]})$")
-    return (F.when(F.contains(entity, F.lit("@")), _email(entity, key, longer))
-            .when(is_a("ip"), _ip(entity, key))
-            .when(is_a("ip6"), _ip6(entity, key))
-            .when(is_a("social"), _fill(entity, _shuffled(_digits(entity), key)))
-            .when(is_a("card"), _card(entity, key))
-            .when(is_a("phone"), _phone(entity, key))
-            .when(entity.rlike("^" + _TITLE), _name(entity, key, longer))
+
+    def all_of(words: Column) -> Column:
+        new = F.array_join(F.transform(words, lambda w: w["new"]), " ")
+        full = F.struct(entity.alias("word"), F.concat(F.regexp_extract(entity, "^" + _TITLE, 0), new).alias("new"))
+        return F.concat(F.array(full), F.flatten(F.transform(words, cases)))
+    return bind(_name_words(entity, key, longer), all_of)
+
+
+def _is_name(entity: Column) -> Column:
+    return entity.rlike("^" + _TITLE)
+
+
+def _kind(entity: Column) -> Column:
+    """What an entity other than a name is, told by its form."""
+    kinds = F.when(F.contains(entity, F.lit("@")), "email")
+    for kind in ("ip", "ip6", "social", "card", "phone", "iban"):
+        kinds = kinds.when(entity.rlike(f"^(?:{PATTERNS[kind]})$"), kind)
+    return kinds.otherwise("secret")
+
+
+def surrogate(entity: Column, kind: Column, key: str, longer: int = 0) -> Column:
+    """The replacement of an entity other than a name; ``longer`` lengthens those picked by a digest."""
+    return (F.when(kind == "email", _email(entity, key, longer))
+            .when(kind == "ip", _ip(entity, key))
+            .when(kind == "ip6", _ip6(entity, key))
+            .when(kind == "social", _fill(entity, _shuffled(_digits(entity), key)))
+            .when(kind == "card", _card(entity, key))
+            .when(kind == "phone", _phone(entity, key))
+            .when(kind == "iban", _iban(entity, key))
             .otherwise(_secret(entity, key)))
 
 
-def _bare(entity: Column) -> Column:
-    """What tells an entity apart whatever its format: digits for numbers, small letters for addresses."""
-    numeric = ~entity.rlike(r"[\p{L}.@]")
-    return F.when(entity.rlike(f"^{PATTERNS['ip6']}$"), _ip6_digits(entity)).when(numeric, _digits(entity)).when(F.contains(entity, F.lit("@")), F.lower(entity)).otherwise(entity)
+def _bare(entity: Column, kind: Column) -> Column:
+    """What tells an entity apart from others of its kind, whatever its format."""
+    return F.concat(kind, F.lit("/"), F.when(kind == "ip6", _ip6_digits(entity))
+                    .when(kind.isin("social", "card", "phone"), _digits(entity))
+                    .when(kind == "email", F.lower(entity))
+                    .when(kind == "iban", F.replace(entity, F.lit(" "), F.lit(""))).otherwise(entity))
+
 
+def find_entities(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The distinct entities of the corpus, in one column ``entity``."""
+    return docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
+        full_text(text), F.lit(ENTITY), F.lit(0)))).alias("entity")).distinct()
 
-def collisions(docs: DataFrame, key: str, longer: int = 0, text: str = "text") -> DataFrame:
-    """Surrogates that two different entities of the corpus share, or that equal their entity."""
-    found = docs.select(F.explode(F.regexp_extract_all(full_text(text), F.lit(ENTITY), F.lit(0))).alias("entity"))
+
+def collisions(found: DataFrame, key: str, longer: int = 0) -> DataFrame:
+    """Surrogates that two different entities of ``found`` share, or that equal their entity."""
     entity = F.col("entity")
     pair = lambda old, new: F.struct(old.alias("entity"), new.alias("surrogate"))
     # Names are compared word by word, since each may be mentioned alone.
-    pairs = (found.groupBy("entity").count().select(F.inline(
-        F.when(entity.rlike("^" + _TITLE), F.transform(
-            _name_words(entity, key, longer), lambda w: pair(F.lower(w["word"]), F.lower(w["new"]))))
-        .otherwise(F.array(pair(_bare(entity), _bare(surrogate(entity, key, longer))))))))
-    met = pairs.groupBy("surrogate").agg(F.min("entity").alias("first"), F.max("entity").alias("last"))
+    names = found.where(_is_name(entity)).select(F.inline(F.transform(
+        _name_words(entity, key, longer), lambda w: pair(F.lower(w["word"]), F.lower(w["new"])))))
+    others = (found.where(~_is_name(entity)).withColumn("kind", _kind(entity))
+              .withColumn("new", surrogate(entity, F.col("kind"), key, longer))
+              .select(_bare(entity, F.col("kind")).alias("entity"), _bare(F.col("new"), F.col("kind")).alias("surrogate")))
+    met = names.union(others).groupBy("surrogate").agg(F.min("entity").alias("first"), F.max("entity").alias("last"))
     return met.where((F.col("first") != F.col("last")) | (F.col("first") == F.col("surrogate")))
 
 
@@ -307,31 +344,38 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     Names are found after a form of address; then each of their words is replaced wherever it stands
     in the same text.
 
-    The corpus is checked first: while two entities share a surrogate, a new key and longer names and
-    addresses are tried. Null texts stay null and have no entities; all other text stays as it is.
+    The distinct entities of the corpus are checked first: while two of them share a surrogate, a new
+    key and longer names and addresses are tried. Null texts stay null and have no entities; all other
+    text stays as it is.
     """
-    longer = 0
-    while not collisions(docs, f"{key}/{longer}", longer, text).isEmpty():
+    shared_dir(docs.sparkSession)
+    distinct, longer = find_entities(docs, text).checkpoint(), 0
+    while not collisions(distinct, f"{key}/{longer}", longer).isEmpty():
         longer += 1
     whole, new_key = F.col(text), f"{key}/{longer}"
 
-    def put(entities: Column, pattern: Column, new: Column) -> Column:
-        parts = F.zip_with(F.split(whole, pattern), new, lambda gap, e: F.concat(gap, F.coalesce(e, F.lit(""))))
-        return F.struct(F.when(F.size(entities) == 0, whole).otherwise(F.array_join(parts, "")).alias("text"),
-                        F.size(entities).alias("n"))
-
-    def with_mentions(names: Column) -> Column:
-        words = F.array_join(F.array_distinct(F.transform(names, lambda n: n["word"])), "|")
-        pattern = F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{N}])(?:"), words, F.lit(r")(?![\p{L}\p{N}])"))
-        new = lambda e: F.coalesce(F.get(F.filter(names, lambda n: n["word"] == e), F.lit(0))["new"],
-                                   surrogate(e, new_key, longer))
-        return bind(pattern, lambda p: bind(F.regexp_extract_all(whole, p, F.lit(0)),
-                                            lambda all_of: put(all_of, p, F.transform(all_of, new))))
+    def with_names(entities: Column, known: Column) -> Column:
+        """``known``: (word, new) of all names in the text."""
+        alone = F.filter(F.transform(known, lambda n: n["word"]), lambda word: ~F.contains(word, F.lit(" ")))
+        words = F.array_join(F.array_distinct(alone), "|")
+        nobody = F.size(known) == 0
+        pattern = F.when(nobody, ENTITY).otherwise(F.concat(
+            F.lit(ENTITY + r"|(?<![\p{L}\p{N}])(?:"), words, F.lit(r")(?![\p{L}\p{N}])")))
+        new = lambda e: F.coalesce(F.get(F.filter(known, lambda n: n["word"] == e), F.lit(0))["new"],
+                                   bind(_kind(e), lambda kind: surrogate(e, kind, new_key, longer)))
+
+        def put(pattern: Column, mentions: Column) -> Column:
+            parts = F.zip_with(F.split(whole, pattern), F.transform(mentions, new),
+                               lambda gap, e: F.concat(gap, F.coalesce(e, F.lit(""))))
+            return F.struct(F.array_join(parts, "").alias("text"), F.size(mentions).alias("n"))
+        return bind(pattern, lambda p: bind(
+            F.when(nobody, entities).otherwise(F.regexp_extract_all(whole, p, F.lit(0))), lambda m: put(p, m)))
 
     def replaced(entities: Column) -> Column:
-        plain = put(entities, F.lit(ENTITY), F.transform(entities, lambda e: surrogate(e, new_key, longer)))
-        return F.when(F.exists(entities, lambda e: e.rlike("^" + _TITLE)),
-                      bind(_mentions(entities, new_key, longer), with_mentions)).otherwise(plain)
+        names = F.array_distinct(F.filter(entities, _is_name))
+        known = F.flatten(F.transform(names, lambda e: _person(e, new_key, longer)))
+        return F.when(F.size(entities) == 0, F.struct(whole.alias("text"), F.lit(0).alias("n"))).otherwise(
+            bind(known, lambda k: with_names(entities, k)))
 
     found = bind(F.regexp_extract_all(full_text(text), F.lit(ENTITY), F.lit(0)), replaced)
     return docs.withColumn("__found", found).withColumns(

@@ -37,12 +37,13 @@ def test_lines_are_cleaned_before_the_verdict(spark):
 
 
 def test_clean_lines_with_emphasis_or_other_scripts_stay(spark):
-    # The last two lines are noise made up for the test.
+    # The last three lines are noise made up for the test.
     lines = ["Click **Save** to store the file.", "What?? Nobody knew.", "**Note:** use **both keys** here.", "यह एक वाक्य है।",
-             "یہ ایک جملہ ہے۔", "كيف حالك اليوم؟", "Buy$$ now## it is cheap.", "a&&& b*** c."]
+             "یہ ایک جملہ ہے۔", "كيف حالك اليوم؟", "Սա պարզ նախադասություն է։", "ይህ ቀላል ዓረፍተ ነገር ነው።", "នេះជាប្រយោគសាមញ្ញ។",
+             "นี่คือประโยคธรรมดา", "- two fresh eggs and some milk", "Buy$$ now## it is cheap.", "a&&& b*** c.", "- About us"]
     rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     kept = {r.doc_id for r in quality.clean_lines(rows).collect() if r.clean_text}
-    assert kept == set(range(6))
+    assert kept == set(range(11))
 
 
 def _print(text: str) -> int:
@@ -205,7 +206,7 @@ def test_many_short_secrets_stay_apart(spark):
     secrets += [f"{'_' * i}-{'_' * (9 - i)}a1" for i in range(9)] + ["abcdef1g", "abcdef12", "ABCDEF1g", "Zebra-77"]
     rows = [(i, f"token: {s} end") for i, s in enumerate(secrets)] + [(-1, "Password:________(8-20 characters)")]
     table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
-    assert surrogates.collisions(table, "key/0").isEmpty()
+    assert surrogates.collisions(surrogates.find_entities(table), "key/0").isEmpty()
     out = {r.doc_id: r.text for r in surrogates.replace_entities(table, "key").collect()}
     assert out[-1] == rows[-1][1]
     new = [out[i].removeprefix("token: ").removesuffix(" end") for i in range(len(secrets))]
@@ -238,3 +239,31 @@ def test_names_are_replaced_wherever_they_are_mentioned(spark):
     assert not {john, smith, jane, roe} & {"John", "Smith", "Jane", "Roe"}
     assert out == (f"Mr. {john} {smith} came. {smith}'s dog and {john} left; {smith.upper()} said so to Dr. {jane} {roe}. "
                    f"MR. {smith.upper()} met Prof. Dr. {roe}. MS Word")
+
+
+def _replaced(spark, texts: list[str]) -> list[str]:
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in surrogates.replace_entities(rows, "key").orderBy("doc_id").collect()]
+
+
+def test_words_and_addresses_of_any_length(spark):
+    # Names, addresses and keys made up for the test.
+    long_name, long_key = "A" + "b" * 100_000, "0f" * 10_000
+    out = _replaced(spark, [f"Mr. {long_name} came.", "me@" + "a." * 20_000 + "com", f"key {long_key} end", "Dr. " * 5_000 + "Roe",
+                            "a." * 50_000, "Mr. O" + "'Neil" * 5_000, "x" * 100_000 + "@" + "y" * 100_000 + ".org"])
+    assert long_name not in out[0] and out[0].startswith("Mr. ") and out[0].endswith(" came.")
+    assert re.fullmatch("key [0-9a-f]{20000} end", out[2]) and long_key not in out[2]
+    assert "Roe" not in out[3] and out[4] == "a." * 50_000
+
+
+def test_names_keep_their_script_and_accounts_their_country(spark):
+    # People and a bank account made up for the test.
+    account = "DE89 3704 0044 0532 0130 00"
+    out = _replaced(spark, ["Mr. Иван Петров", "Mr. John Roe", "Mrs. John Roe", account, account.replace(" ", ""),
+                            "4000 1234 5678 9010 123"])
+    assert re.fullmatch(r"Mr\. [А-Я][а-я]+ [А-Я][а-я]+", out[0])
+    assert re.fullmatch(r"Mr\. [A-Z][a-z]+ [A-Z][a-z]+", out[1])
+    assert re.fullmatch(r"DE\d\d( \d{4}){4} \d\d", out[3]) and out[3].replace(" ", "") == out[4] != account.replace(" ", "")
+    moved = out[4][4:] + out[4][:4]
+    assert int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
+    assert re.fullmatch(r"4\d{3}( \d{4}){3} \d{3}", out[5]) and out[5] != "4000 1234 5678 9010 123"
