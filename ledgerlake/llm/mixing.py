@@ -78,20 +78,39 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
         F.col("bucket") + F.when(F.col("left") * 2 > F.col("last_words"), 1).otherwise(0)).alias("threshold"))
 
 
+def _planned(docs: DataFrame, weights: list[float], key: str, text: str, source: str,
+             max_repeats: int, seed: str) -> tuple[DataFrame, DataFrame, Column]:
+    """The documents' sizes and hashes, the thresholds of all sources, and the hash expression."""
+    shared_dir(docs.sparkSession)
+    # The text counts too, so that rows with one key or none are still chosen one by one.
+    hashed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, text), 64 - HASH_BITS)
+    sized = docs.select(F.col(key).alias("id"), F.col(source).alias("source"),
+                        F.size(words(full_text(text))).cast("long").alias("size"), hashed.alias("hash")).checkpoint()
+    return sized, thresholds(sized, source_targets(sized, weights, max_repeats).checkpoint()), hashed
+
+
+def _times() -> Column:
+    return F.col("repeats") + F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0)
+
+
 def mix(docs: DataFrame, weights: list[float], key: str = "doc_id", text: str = "text",
         source: str = "source", max_repeats: int = MAX_REPEATS, seed: str = "mix") -> DataFrame:
     """How often the mix takes each document: one row per document.
 
     Columns: key, source, size (words of the text; none for null), source_size, target and repeats,
-    0 to max_repeats. The choice depends on the key and the seed only, so reruns agree; rows that
-    share a key are taken together.
+    0 to max_repeats. The choice depends on the key, the text and the seed only, so reruns agree; rows
+    that share both key and text are taken together.
     """
-    shared_dir(docs.sparkSession)
-    hashed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 64 - HASH_BITS)
-    sized = docs.select(F.col(key).alias("id"), F.col(source).alias("source"),
-                        F.size(words(full_text(text))).cast("long").alias("size"), hashed.alias("hash")).checkpoint()
-    plan = thresholds(sized, source_targets(sized, weights, max_repeats).checkpoint())
-    once_more = F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0)
+    sized, plan, _ = _planned(docs, weights, key, text, source, max_repeats, seed)
     return (sized.alias("d").join(plan.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
             .select(F.col("id").alias(key), F.col("d.source").alias(source), "size", "source_size", "target",
-                    (F.col("repeats") + once_more).alias("repeats")))
+                    _times().alias("repeats")))
+
+
+def take_mix(docs: DataFrame, weights: list[float], key: str = "doc_id", text: str = "text",
+             source: str = "source", max_repeats: int = MAX_REPEATS, seed: str = "mix") -> DataFrame:
+    """The documents as ``mix`` takes them: left out, once or repeatedly, with all their columns."""
+    _, plan, hashed = _planned(docs, weights, key, text, source, max_repeats, seed)
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), hashed.alias("hash"))
+    taken = rows.join(plan, F.col("doc")[source].eqNullSafe(F.col("source"))).where(_times() > 0)
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), _times()))).select("doc.*")

@@ -120,3 +120,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ids = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return (printed.join(named.join(ids, "component").select("print", "component_id"), "print")
             .select(F.col("id").alias(key), "print", "component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                         shingle: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
+    """One document of each near-duplicate group, that with the smallest key, with all its columns.
+
+    Rows are told apart by key and text together: different texts under one key, or under none, are
+    different documents, and of rows equal in both one stays.
+    """
+    row = F.struct(F.col(key).alias("key"), F.md5(F.col(text).cast("binary")).alias("digest"))
+    groups = near_duplicates(docs.select(row.alias("row"), text), "row", text, shingle, radius)
+    first = groups.where(F.col("row") == F.col("component_id")).select("row").distinct()
+    once = docs.select(row.alias("row"), F.struct(*docs.columns).alias("doc")).dropDuplicates(["row"])
+    return once.join(first, "row", "left_semi").select("doc.*")
