@@ -7,6 +7,8 @@ executor never sets the run back by more than one stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,34 +16,35 @@ from ledgerlake.llm import bpe, mixing, quality, queries, simhash, surrogates
 from ledgerlake.session import new_run_dir
 
 
+def _with_text(docs: DataFrame, change: Callable[[DataFrame], DataFrame], text: str) -> DataFrame:
+    """The documents that ``change`` returns, with the column ``text`` of its result as their text.
+
+    ``change`` sees the other columns as one, so none of them can clash with those that it adds.
+    """
+    others = F.struct(*[c for c in docs.columns if c != "text"])
+    new = {"text": F.col(text), "n_chars": F.length(text).cast("long")}
+    return change(docs.select(others.alias("doc"), "text")).select(
+        *[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop failing lines, and documents that fail the rules or lose too much text."""
-    cleaned = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
-    return quality.judge(docs).where("kept").withColumns(cleaned).select(*docs.columns)
+    return _with_text(docs, lambda rows: quality.judge(rows).where("kept"), "clean_text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
-
-    Rows that share an id are one document. Rows without an id can't be told apart, and all stay.
-    """
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group."""
+    return simhash.drop_near_duplicates(docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put surrogates in the place of personal data and secrets."""
-    replaced = surrogates.replace_entities(docs, queries.SURROGATE_KEY)
-    return replaced.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return _with_text(docs, lambda rows: surrogates.replace_entities(rows, queries.SURROGATE_KEY), "text")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as the mix of sources asks for: not at all, once or repeatedly."""
-    mixed = mixing.mix(docs, queries.SOURCE_WEIGHTS)
-    times = mixed.where("repeats > 0").select("doc_id", "source", "repeats").distinct()
-    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"t.{c}")) for c in ("doc_id", "source")]
-    taken = docs.alias("d").join(times.alias("t"), same).select("d.*", "repeats")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select(*docs.columns)
+    return mixing.take_mix(docs, queries.SOURCE_WEIGHTS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
