@@ -23,9 +23,12 @@ BOILERPLATE = (
     r"terms of (use|service)|enable javascript|subscribe to our|sign up for our|click here|"
     r"read more|skip to content|share on (facebook|twitter)|powered by)\b")
 BOILERPLATE_WORDS = 20
-# A line ends like a sentence, or at least holds the end of one: the signs of Latin, Cyrillic and Greek,
-# Chinese and Japanese, Indian, Arabic, Armenian, Ethiopic, Khmer, Burmese and Tibetan texts.
-SENTENCE_END = r"[.!?:;…。！？．｡।॥۔؟։።፧፨។៕၊။།༎][\"'”’»)\]」』]*(\s|$)"
+# A line ends like a sentence, or at least holds the end of one. The signs of Latin, Cyrillic and Greek
+# texts are tried first, as a search for many signs beyond ASCII is slow.
+_AFTER_END = r"[\"'”’»)\]」』]*(\s|$)"
+SENTENCE_END = r"[.!?:;]" + _AFTER_END
+# Ellipsis, Chinese and Japanese, Indian, Arabic, Armenian, Ethiopic, Khmer, Burmese and Tibetan signs.
+OTHER_SENTENCE_END = r"[…。！？．｡।॥۔؟։።፧፨។៕၊။།༎]" + _AFTER_END
 # Thai and Lao part sentences by a space only. An item of a list needs no end if it says something.
 NO_END_NEEDED = r"[\p{IsThai}\p{IsLao}]{4}|^\s*(?:[-*•–]|\d{1,3}[.)])\s+(?:\S+\s+){3}"
 # Signs that part the links of a menu, standing alone.
@@ -47,7 +50,7 @@ def failing(line: Column) -> Column:
     noisy = line.rlike(NOISY_WORD) & (n_noisy >= MIN_NOISY_WORDS) & (n_noisy * 10 > n_words)
     menu = line.rlike(MENU_SIGN) & (_count(line, MENU_SIGN) * 5 > n_words)
     furniture = (F.length(line) < 300) & line.rlike(BOILERPLATE) & (n_words <= BOILERPLATE_WORDS)
-    endless = ~line.rlike(SENTENCE_END) & ~line.rlike(NO_END_NEEDED)
+    endless = ~line.rlike(SENTENCE_END) & ~line.rlike(OTHER_SENTENCE_END) & ~line.rlike(NO_END_NEEDED)
     return endless | noisy | menu | furniture
 
 
