@@ -16,7 +16,10 @@ from ledgerlake.operators.joins import broadcast_if_small
 
 
 def account_day_rates(lines: DataFrame, accounts_ok: DataFrame, closure: DataFrame) -> DataFrame:
-    """Per (oper_date, account_rk) named by a line: the rate of the valid ok version, or 1."""
+    """Per (oper_date, account_rk) named by a line: the rate of the ok version valid that day, or 1.
+
+    ``valid`` tells whether there is such a version.
+    """
     pairs = (lines.select("oper_date", F.explode(F.array("credit_account_rk", "debet_account_rk"))
                           .alias("account_rk"))
              .distinct())
@@ -32,17 +35,27 @@ def account_day_rates(lines: DataFrame, accounts_ok: DataFrame, closure: DataFra
                         & (rates["valid_to"].isNull()
                            | (valued["oper_date"] <= rates["valid_to"])), "left")
     return dated.select("oper_date", "account_rk",
-                        F.coalesce(F.col("reduced_cource"), F.lit(1).cast(RATE)).alias("rate"))
+                        F.coalesce(F.col("reduced_cource"), F.lit(1).cast(RATE)).alias("rate"),
+                        F.col("_acc").isNotNull().alias("valid"))
 
 
-def with_side_rates(lines: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add ``credit_rate`` and ``debet_rate`` to each line."""
+def with_side_rates(lines: DataFrame, rates: DataFrame, how: str = "left") -> DataFrame:
+    """Add ``credit_rate`` and ``debet_rate`` to each line; an inner join drops lines without both."""
     credit = rates.select("oper_date", F.col("account_rk").alias("credit_account_rk"),
                           F.col("rate").alias("credit_rate"))
     debit = rates.select("oper_date", F.col("account_rk").alias("debet_account_rk"),
                          F.col("rate").alias("debet_rate"))
-    return (lines.join(credit, ["oper_date", "credit_account_rk"], "left")
-            .join(debit, ["oper_date", "debet_account_rk"], "left"))
+    return (lines.join(credit, ["oper_date", "credit_account_rk"], how)
+            .join(debit, ["oper_date", "debet_account_rk"], how))
+
+
+def possibly_large(lines: DataFrame, closure: DataFrame, threshold: int) -> DataFrame:
+    """Lines that could reach ``threshold`` roubles if both sides had the highest of all rates.
+
+    This leaves few lines to look up and drops none that is large at its own rates.
+    """
+    highest = closure.agg(F.greatest(F.max(F.abs("reduced_cource")), F.lit(1).cast(RATE))).scalar()
+    return lines.where(F.greatest(F.abs("credit_amount"), F.abs("debet_amount")) * highest >= threshold)
 
 
 def large_lines(lines: DataFrame, rates: DataFrame, threshold: int) -> DataFrame:

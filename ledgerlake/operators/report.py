@@ -15,16 +15,19 @@ single shuffle; the ledger is a small, size-checked broadcast.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.codes import ASSET, LIABILITY, is_rouble, ledger_prefix
-from ledgerlake.functions.money import MONEY, null_money
+from ledgerlake.functions.codes import ASSET, LIABILITY, is_rouble, ledger_prefix, sign_of
+from ledgerlake.functions.money import MONEY, null_money, zero_if_null
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.schemas import F101_COLUMNS, F101_MEASURES
 
 _DAY = dt.timedelta(days=1)
+# Measures of the report and the columns of an account's monthly figures that they sum.
+_FIGURES = {"balance_in": "bal_in", "turn_deb": "deb", "turn_cre": "cre", "balance_out": "bal_out"}
 
 
 def _months_overlapping(start: Column, end: Column, first: dt.date, last: dt.date) -> Column:
@@ -62,18 +65,17 @@ def _no_version() -> list:
             F.lit(None).cast("boolean").alias("asset"), F.lit(None).cast("boolean").alias("rub")]
 
 
-def _by_account_month(versions: DataFrame, amounts: DataFrame, first: dt.date,
-                      last: dt.date) -> DataFrame:
+def _by_account_month(versions: DataFrame, amounts: DataFrame, first: dt.date, last: dt.date,
+                      figures: tuple[str, ...] = tuple(_FIGURES.values())) -> DataFrame:
     """Versions and amounts gathered per (month, account) by one aggregation."""
-    rows = versions.unionByName(amounts)
+    rows = versions.unionByName(amounts, allowMissingColumns=True)
     return (rows.where(F.col("from_date").between(F.lit(first), F.lit(last)))
             .groupBy("from_date", "account_rk")
             .agg(F.max("vstart").alias("vstart"),
                  F.max_by("prefix", "vstart").alias("prefix"),
                  F.max_by("asset", "vstart").alias("asset"),
                  F.max_by("rub", "vstart").alias("rub"),
-                 F.sum("bal_in").alias("bal_in"), F.sum("bal_out").alias("bal_out"),
-                 F.sum("deb").alias("deb"), F.sum("cre").alias("cre"))
+                 *[F.sum(c).alias(c) for c in figures])
             .where(F.col("vstart").isNotNull()))
 
 
@@ -156,16 +158,16 @@ def _finish(grouped: DataFrame) -> DataFrame:
     return grouped.select(*cols)
 
 
-def _on_lines(figures: DataFrame, ledger: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
-    """Each account's monthly figures with the report line that it counts in."""
+def _on_lines(figures: DataFrame, ledger: DataFrame, first_month: dt.date, last_month: dt.date,
+              names: dict[str, str] = _FIGURES) -> DataFrame:
+    """Each account's monthly figures, renamed by ``names``, with the report line that it counts in."""
     ledgers = broadcast_if_small(ledger_by_month(ledger, first_month, last_month))
     joined = figures.join(ledgers, (figures["from_date"] == ledgers["from_date"])
                           & (figures["prefix"] == ledgers["ledger_account"]), "left")
     return joined.select(figures["from_date"], "account_rk",
                          F.lpad(F.col("prefix").cast("string"), 5, "0").alias("ledger_account"), "chapter",
                          F.when(F.col("asset"), F.lit(ASSET)).otherwise(F.lit(LIABILITY)).alias("characteristic"),
-                         "rub", F.col("bal_in").alias("balance_in"), F.col("deb").alias("turn_deb"),
-                         F.col("cre").alias("turn_cre"), F.col("bal_out").alias("balance_out"))
+                         "rub", *[F.col(source).alias(name) for name, source in names.items()])
 
 
 def _report(figures: DataFrame, ledger: DataFrame, first_month: dt.date,
@@ -190,22 +192,94 @@ def accounts_behind(accounts_ok: DataFrame, ledger: DataFrame, rows: DataFrame,
         (~F.col("rub")).alias("is_foreign"), *[amount(m) for m in F101_MEASURES])
 
 
-def changed_measures(before: DataFrame, after: DataFrame, names: tuple[str, str]) -> DataFrame:
-    """Totals that differ between two reports: one row per line and measure, with both values and ``diff``.
+def rollforward(accounts_ok: DataFrame, ledger: DataFrame, rows: DataFrame, first_month: dt.date,
+                last_month: dt.date) -> DataFrame:
+    """How each report line gets from last month's closing balance to this month's, in roubles.
 
-    A line that only one of the reports has counts as 0 in the other.
+    ``reclassified`` is what the line's accounts brought in beyond the line's last closing balance (NULL in
+    the first month), ``dropped`` the balances of accounts on the last day before a gap in their validity,
+    and ``revaluation`` the change that neither movements nor gaps explain. A line that only the month
+    before had is listed with what it lost. ``rows`` are balance and movement rows
+    (``marts.balances_from_legs(..., keep_moves=True)``), read once.
     """
-    none = F.lit(0).cast(MONEY)
-    totals = lambda report, at: report.select("ledger_account", "chapter", "characteristic", F.inline(F.array(*[
-        F.struct(F.lit(f"{m}_total").alias("measure"),
-                 *[(F.col(f"{m}_total") if i == at else none).alias(n) for i, n in enumerate(names)])
-        for m in F101_MEASURES])))
-    both = (totals(before, 0).unionByName(totals(after, 1))
-            .groupBy("ledger_account", "chapter", "characteristic", "measure")
-            .agg(*[F.sum(n).cast(MONEY).alias(n) for n in names]))
+    names = {c: c for c in ("balance_in", "movement", "dropped", "balance_out")}
+    is_move = F.col("kind") == "move"
+    tomorrow = Window.partitionBy("account_rk").orderBy(F.unix_date("on_date")).rangeBetween(1, 1)
+    goes_on = F.coalesce(F.bool_or(~is_move).over(tomorrow), F.lit(False))
+    next_day = F.date_add("on_date", 1)
+    month_end = ~is_move & (F.day(next_day) == 1)
+    balance = zero_if_null(F.col("balance_out_rub"))
+    moved = (sign_of(F.col("char_type")) * (zero_if_null(F.col("debet_amount_rub"))
+                                            - zero_if_null(F.col("credit_amount_rub"))))
+
+    def entry(month: Column, name: str, value: Column) -> Column:
+        return F.struct(month.alias("from_date"),
+                        *[(value.cast(MONEY) if c == name else null_money()).alias(c) for c in names])
+
+    entries = F.array_compact(F.array(
+        F.when(is_move, entry(F.trunc("on_date", "month"), "movement", moved)),
+        F.when(month_end, entry(F.trunc("on_date", "month"), "balance_out", balance)),
+        F.when(month_end, entry(next_day, "balance_in", balance)),
+        F.when(~is_move & ~F.col("goes_on"), entry(F.trunc(next_day, "month"), "dropped", balance))))
+    amounts = rows.withColumn("goes_on", goes_on).select("account_rk", F.inline(entries))
+    figures = _by_account_month(_version_months(accounts_ok, first_month, last_month), amounts,
+                                first_month, last_month, tuple(names))
+    line = ["ledger_account", "chapter", "characteristic"]
+    zero = F.lit(0).cast(MONEY)
+    lines = (_on_lines(figures, ledger, first_month, last_month, names).groupBy("from_date", *line)
+             .agg(*[F.sum(zero_if_null(F.col(c))).cast(MONEY).alias(c) for c in names]))
+    # Each line also tells the next month how it closed.
+    both = lines.select(*line, F.inline(F.array(
+        F.struct("from_date", *names, zero.alias("closed")),
+        F.struct(F.add_months("from_date", 1).alias("from_date"), *[zero.alias(c) for c in names],
+                 F.col("balance_out").alias("closed")))))
+    sums = (both.where(F.col("from_date") <= F.lit(last_month)).groupBy("from_date", *line)
+            .agg(*[F.sum(c).cast(MONEY).alias(c) for c in [*names, "closed"]]))
+    return sums.select(
+        "from_date", *line,
+        F.when(F.col("from_date") > F.lit(first_month), F.col("balance_in") - F.col("closed"))
+        .cast(MONEY).alias("reclassified"),
+        "balance_in", "movement",
+        (F.col("balance_out") - F.col("balance_in") - F.col("movement") + F.col("dropped"))
+        .cast(MONEY).alias("revaluation"),
+        "dropped", "balance_out")
+
+
+def _side_by_side(reports: dict[str, DataFrame], measures: list[str]) -> DataFrame:
+    """One row per line and measure with its value in each report; what a report lacks counts as 0."""
+    zero = F.lit(0).cast(MONEY)
+    line = ["ledger_account", "chapter", "characteristic"]
+
+    def cells(name: str) -> DataFrame:
+        return reports[name].select(*line, F.inline(F.array(*[
+            F.struct(F.lit(m).alias("measure"),
+                     *[(F.coalesce(F.col(m), zero) if n == name else zero).alias(n) for n in reports])
+            for m in measures])))
+
+    return (reduce(DataFrame.unionByName, map(cells, reports)).groupBy(*line, "measure")
+            .agg(*[F.sum(n).cast(MONEY).alias(n) for n in reports]))
+
+
+def changed_measures(before: DataFrame, after: DataFrame, names: tuple[str, str]) -> DataFrame:
+    """Totals that differ between two reports: one row per line and measure, with both values and ``diff``."""
+    both = _side_by_side(dict(zip(names, (before, after))), [f"{m}_total" for m in F101_MEASURES])
     return both.withColumn("diff", (F.col(names[1]) - F.col(names[0])).cast(MONEY)).where("diff != 0")
 
 
+def changeover(old: DataFrame, new: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Every figure that differs between the original report and the corrected one, with its causes.
+
+    ``mixed`` is the corrected report over the original daily marts: its distance from the new value is due
+    to the marts, the rest to the original report's own rules.
+    """
+    measures = [c for c in F101_COLUMNS if c.startswith(tuple(F101_MEASURES))]
+    cells = _side_by_side({"old_value": old, "new_value": new, "mixed": mixed}, measures)
+    return cells.where("old_value != new_value").select(
+        "ledger_account", "chapter", "characteristic", "measure", "old_value", "new_value",
+        (F.col("mixed") - F.col("new_value")).cast(MONEY).alias("by_marts"),
+        (F.col("old_value") - F.col("mixed")).cast(MONEY).alias("by_report"))
+
+
 def form101(accounts_ok: DataFrame, ledger: DataFrame, balance_mart: DataFrame,
             turnover_mart: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
     """Form 101 rows for every month from ``first_month`` to ``last_month`` (first days)."""

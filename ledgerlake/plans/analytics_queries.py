@@ -313,7 +313,7 @@ FROM (SELECT *, on_date - CAST(row_number() OVER (PARTITION BY account_rk ORDER
 def large_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Posting lines whose larger side is worth at least 600,000 roubles."""
     ledger = Ledger(spark, folder)
-    lines = ledger.feeds.posting
+    lines = lookups.possibly_large(ledger.feeds.posting, ledger.rate_closure, LARGE_POSTING_RUB)
     rates = lookups.account_day_rates(lines, ledger.accounts_ok, ledger.rate_closure)
     return lookups.large_lines(lines, rates, LARGE_POSTING_RUB)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_bounds, reporting_period
 from ledgerlake.operators import marts, report, temporal
+from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.schemas import FORM101
 from ledgerlake.sources import csv
 from ledgerlake.warehouse.audit import AuditLog
@@ -80,22 +81,33 @@ def close_month(wh: Warehouse, audit: AuditLog, month: dt.date, export: str | No
         export_form101(wh, audit, export, lo)
 
 
-def build_balances(wh: Warehouse, audit: AuditLog, lo: dt.date, hi: dt.date) -> int:
+def build_balances(wh: Warehouse, audit: AuditLog, lo: dt.date, hi: dt.date,
+                   touched: DataFrame | None = None) -> int:
     """Replace balances of [lo, hi], rolled forward from the stored rows of ``lo - 1``.
 
     Movements come from the stored turnover mart, so the turnover of the
-    range must be built first.
+    range must be built first. With ``touched`` (distinct ``account_rk``), only these
+    accounts are rolled forward; the stored rows of all others are taken over as they are.
     """
     with audit.stage(f"balance_range {lo} .. {hi}") as stage:
         days = _days(lo, hi)
-        rate_days = _rate_days(wh, lo, hi)
-        islands = temporal.account_islands(wh.read("account"), lo, hi)
-        stored_turnover = wh.read("turnover").where(F.col("on_date").between(F.lit(lo),
-                                                                            F.lit(hi)))
-        detail = marts.attach_versions(stored_turnover, islands)
-        previous = wh.read("balance_mart").where(F.col("on_date") == F.lit(lo - DAY))
-        rows = marts.balance_detail(detail, islands, previous, rate_days, lo)
-        stage.rows = wh.replace_slices("balance_mart", rows.select(*marts.BALANCE_COLUMNS), days)
+        if touched is not None:
+            touched = broadcast_if_small(touched)
+
+        def read(name: str, first: dt.date, last: dt.date) -> DataFrame:
+            return wh.read(name).where(F.col("on_date").between(F.lit(first), F.lit(last)))
+
+        def affected(rows: DataFrame) -> DataFrame:
+            return rows if touched is None else rows.join(touched, "account_rk", "left_semi")
+
+        islands = temporal.account_islands(affected(wh.read("account")), lo, hi)
+        detail = marts.attach_versions(affected(read("turnover", lo, hi)), islands)
+        previous = affected(read("balance_mart", lo - DAY, lo - DAY))
+        rows = (marts.balance_detail(detail, islands, previous, _rate_days(wh, lo, hi), lo)
+                .select(*marts.BALANCE_COLUMNS))
+        if touched is not None:
+            rows = rows.unionByName(read("balance_mart", lo, hi).join(touched, "account_rk", "left_anti"))
+        stage.rows = wh.replace_slices("balance_mart", rows, days)
     return stage.rows
 
 

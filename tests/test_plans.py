@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlake.plans import analytics_queries, mart_queries, report_queries
+from ledgerlake.plans import analytics_queries, mart_queries, quality_queries, report_queries
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -30,6 +30,16 @@ def test_turnover_scans_postings_once_and_pushes_the_range(spark, data_dir):
     assert "GreaterThanOrEqual(oper_date,2018-01-01)" in scans[0]
 
 
+# Six of the shuffles of large postings are over the small rate table, for the highest rate.
+@pytest.mark.parametrize("query, scans, shuffles", [
+    (quality_queries.posting_imbalance, 3, 18), (analytics_queries.large_postings, 3, 18)],
+    ids=["imbalance", "large"])
+def test_scans_and_shuffles_are_bounded(spark, data_dir, query, scans, shuffles):
+    plan = _plan(query(spark, f"{data_dir}/sf0.001"))
+    assert sum("FileScan" in line and "posting.parquet" in line for line in plan.splitlines()) <= scans
+    assert plan.count("Exchange hashpartitioning") <= shuffles
+
+
 def test_posting_repeats_collapse_before_the_shuffle(spark, data_dir):
     plan = _plan(mart_queries.turnover_range(spark, f"{data_dir}/sf0.001"))
     near_scan = plan.split("posting.parquet")[0].rsplit("Exchange", 1)[1]
