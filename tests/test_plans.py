@@ -58,3 +58,9 @@ def test_report_listing_by_ledger_nulls_last(spark, data_dir):
     present = [x for x in ledgers if x is not None]
     assert present == sorted(present)
     assert ledgers[:len(present)] == present
+
+
+def test_statement_never_broadcasts_calendar_days(spark, data_dir):
+    plan = _plan(analytics_queries.account_statement(spark, f"{data_dir}/sf0.001"))
+    generated = [part for part in plan.split("BroadcastExchange")[1:] if "Generate explode(sequence" in part.split("Exchange")[0]]
+    assert not generated
