@@ -101,9 +101,9 @@ def build_balances(wh: Warehouse, audit: AuditLog, lo: dt.date, hi: dt.date,
             return rows if touched is None else rows.join(touched, "account_rk", "left_semi")
 
         islands = temporal.account_islands(affected(wh.read("account")), lo, hi)
-        detail = marts.attach_versions(affected(read("turnover", lo, hi)), islands)
+        moves = affected(read("turnover", lo, hi))
         previous = affected(read("balance_mart", lo - DAY, lo - DAY))
-        rows = (marts.balance_detail(detail, islands, previous, _rate_days(wh, lo, hi), lo)
+        rows = (marts.balance_detail(moves, islands, previous, _rate_days(wh, lo, hi), lo)
                 .select(*marts.BALANCE_COLUMNS))
         if touched is not None:
             rows = rows.unionByName(read("balance_mart", lo, hi).join(touched, "account_rk", "left_anti"))

@@ -64,3 +64,9 @@ def test_statement_never_broadcasts_calendar_days(spark, data_dir):
     plan = _plan(analytics_queries.account_statement(spark, f"{data_dir}/sf0.001"))
     generated = [part for part in plan.split("BroadcastExchange")[1:] if "Generate explode(sequence" in part.split("Exchange")[0]]
     assert not generated
+
+
+def test_balances_fill_in_days_after_all_shuffles(spark, data_dir):
+    plan = _plan(mart_queries.balance_range(spark, f"{data_dir}/sf0.001"))
+    above = plan.split("Generate explode(")[0]
+    assert "Exchange hashpartitioning(account_rk" not in above and "Window" not in above
