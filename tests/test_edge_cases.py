@@ -270,3 +270,14 @@ def test_export_round_trip_keeps_nulls_decimals_and_text(spark, tmp_path):
     assert b"\r\n" in raw and b"E-" not in raw and "А".encode() in raw
     back = csv.read_by_header(spark, path, FORM101).collect()
     assert [tuple(r) for r in back] == [tuple(r) for r in rows.collect()]
+
+
+def test_only_accounts_with_disagreeing_versions_are_rolled_day_by_day(spark):
+    """Accounts 1 and 2 have overlapping versions, of one sign and of two; account 3 changes its sign."""
+    rows = [(1, "2018-01-01", "2018-01-05", 1), (1, "2018-01-04", "2018-01-09", 1),
+            (2, "2018-01-01", "2018-01-05", 1), (2, "2018-01-05", "2018-01-09", None),
+            (3, "2018-01-01", "2018-01-05", 1), (3, "2018-01-06", "2018-01-09", -1)]
+    versions = spark.createDataFrame([(rk, d(first), d(first), d(last), sign) for rk, first, last, sign in rows],
+                                     "account_rk bigint, version date, first date, last date, sign int")
+    found = marts._disagreeing(versions).where("disagree").select("account_rk").distinct().collect()
+    assert [r.account_rk for r in found] == [2]
