@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from ledgerlake.functions.dates import reporting_period
-from ledgerlake.operators import ingest, marts, temporal
+from ledgerlake.operators import ingest, marts, report, temporal
 from ledgerlake.schemas import ACCOUNT, CURRENCY, FORM101
 from ledgerlake.session import new_run_dir
 from ledgerlake.sources import csv
@@ -281,3 +281,24 @@ def test_only_accounts_with_disagreeing_versions_are_rolled_day_by_day(spark):
                                      "account_rk bigint, version date, first date, last date, sign int")
     found = marts._disagreeing(versions).where("disagree").select("account_rk").distinct().collect()
     assert [r.account_rk for r in found] == [2]
+
+
+def test_original_report_counts_copies_instead_of_making_them(spark):
+    """Two rates a day double the rows of account 1 for 30 days; account 2 has no currency code. All invented."""
+    versions = ingest.load_accounts(feed(spark, "account_version", [
+        account(1, "2018-01-01", "2018-01-31", cur=35, code="840", line=1),
+        dict(account(2, "2018-01-01", "2018-01-31", line=2), currency_code=None)]))
+    seed = ingest.load_balances(feed(spark, "opening_balance", [
+        {"on_date": "31.12.2017", "account_rk": rk, "currency_rk": 34, "balance_out": money(10 * rk), "line_no": rk}
+        for rk in (1, 2)]))
+    rates = temporal.rates_as_written(ingest.load_rates(_rates(spark, [
+        ("2018-01-01", "2018-01-30", 35, 2), ("2017-12-31", "2018-01-30", 35, 3)])), LO - dt.timedelta(1), HI)
+    turnover = marts.turnover_as_written(ingest.load_postings(feed(spark, "posting", [])), versions, rates, LO, HI)
+    balances = marts.counted_balances_as_written(turnover, versions, seed, rates, LO, HI)
+    ledger = ingest.load_ledger(feed(spark, "ledger_account", []))
+    rows = report.form101_as_written(versions.where("account_rk = 1"), ledger, balances, turnover, LO, HI).collect()
+    assert [(r.balance_in_total, r.balance_out_val, r.balance_out_rub) for r in rows] == [
+        (money(10 * 2 ** 30), money(10 * 2 ** 30), money(0))]
+    rows = report.form101_as_written(versions.where("account_rk = 2"), ledger, balances, turnover, LO, HI).collect()
+    assert [(r.balance_out_total, r.balance_out_val, r.balance_out_rub) for r in rows] == [
+        (money(20), money(0), money(0))]
