@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from ledgerlake.plans import analytics_queries, mart_queries, quality_queries, report_queries
+from ledgerlake.session import new_run_dir
+from ledgerlake.sources.feeds import Feeds
+from ledgerlake.warehouse import publish
+from ledgerlake.warehouse.audit import AuditLog
+from ledgerlake.warehouse.loads import Loader
+from ledgerlake.warehouse.store import Warehouse
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -42,8 +50,34 @@ def test_scans_and_shuffles_are_bounded(spark, data_dir, query, scans, shuffles)
 
 def test_posting_repeats_collapse_before_the_shuffle(spark, data_dir):
     plan = _plan(mart_queries.turnover_range(spark, f"{data_dir}/sf0.001"))
-    near_scan = plan.split("posting.parquet")[0].rsplit("Exchange", 1)[1]
-    assert "partial_sum(credit_amount" in near_scan
+    # The first shuffle brings the lines of a key together; repeats and later files are gone before the next one.
+    near_scan = plan.split("posting.parquet")[0].rsplit("Exchange", 2)[1]
+    assert "sum(credit_amount" in near_scan and "row_number()" in near_scan
+
+
+class _PlansOfWrites(Warehouse):
+    """A warehouse that keeps the plan by which each table was written last."""
+
+    plans: dict[str, str] = {}
+
+    def _by_partition(self, name, rows):
+        written = super()._by_partition(name, rows)
+        self.plans[name] = _plan(written)
+        return written
+
+
+def test_large_tables_are_stored_without_another_shuffle(spark, data_dir):
+    wh = _PlansOfWrites(spark, new_run_dir(spark, "plans"))
+    audit = AuditLog(wh)
+    loader = Loader(wh, Feeds(spark, f"{data_dir}/sf0.001"), audit, strict=False)
+    for name in ("load_balances", "load_accounts", "load_postings", "load_rates"):
+        loader.run(name)
+    publish.close_month(wh, audit, dt.date(2018, 1, 1))
+    for table in ("posting", "turnover", "balance_mart"):
+        assert "REBALANCE" not in wh.plans[table]
+    assert wh.plans["posting"].count("Exchange") == 1
+    loader.run("load_postings")
+    assert wh.plans["posting"].count("Exchange") == 1
 
 
 def test_listing_newest_first(spark, data_dir):
