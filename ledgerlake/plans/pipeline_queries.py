@@ -74,6 +74,12 @@ def _lenient_load(spark: SparkSession, folder: str, wh: Warehouse, audit: AuditL
         loader.run(name)
 
 
+def _same_rows(got: DataFrame, want: DataFrame) -> bool:
+    """Whether two tables hold the same rows equally often, found in one pass over both."""
+    both = got.withColumn("_n", F.lit(1)).unionByName(want.withColumn("_n", F.lit(-1)))
+    return both.groupBy(*got.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0").isEmpty()
+
+
 def load_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a load halfway through the posting files, rerun it, compare with one run."""
     feeds = Feeds(spark, folder)
@@ -90,8 +96,7 @@ def load_resume(spark: SparkSession, folder: str) -> DataFrame:
     for name in LOAD_ORDER:
         table = TARGET[name]
         got, want = resumed.read(table), single.read(table)
-        same = got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
-        rows.append((table, resumed.count(table), bool(same)))
+        rows.append((table, resumed.count(table), _same_rows(got, want)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, matches boolean")
 
 
