@@ -104,3 +104,21 @@ def test_balances_fill_in_days_after_all_shuffles(spark, data_dir):
     plan = _plan(mart_queries.balance_range(spark, f"{data_dir}/sf0.001"))
     above = plan.split("Generate explode(")[0]
     assert "Exchange hashpartitioning(account_rk" not in above and "Window" not in above
+
+
+def _shuffles_above(plan: str, table: str) -> int:
+    """Shuffles that the rows of ``table`` pass on their way to the top of the plan."""
+    lines = plan.splitlines()
+    at = next(i for i, line in enumerate(lines) if "FileScan" in line and f"{table}.parquet" in line)
+    depth, shuffles = len(lines[at]), 0
+    for line in reversed(lines[:at + 1]):
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if indent < depth:
+            depth, shuffles = indent, shuffles + line.lstrip(" :+-").startswith("Exchange")
+    return shuffles
+
+
+@pytest.mark.parametrize("query", [mart_queries.balance_range, mart_queries.turnover_range, analytics_queries.fx_revaluation],
+                         ids=lambda q: q.__name__)
+def test_posting_legs_are_shuffled_once_after_consolidation(spark, data_dir, query):
+    assert _shuffles_above(_plan(query(spark, f"{data_dir}/sf0.001")), "posting") == 2

@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from ledgerlake.operators import ingest, temporal
+from ledgerlake.operators import ingest, marts, temporal
 from ledgerlake.operators.statement import counted_legs, statement
 from tests.helpers import d, feed, money
 
@@ -54,3 +54,25 @@ def test_hot_account_statement_matches_a_running_sum(spark):
     for r, (_, counter) in zip(rows, expected):
         running += counter
         assert r.balance_after == money(running)
+
+
+def test_parts_of_a_day_are_one_movement(spark):
+    accounts = feed(spark, "account_version", [
+        {"data_actual_date": start, "data_actual_end_date": end, "account_rk": 1, "account_number": "30102810" + "0" * 12,
+         "char_type": "А", "currency_rk": 34, "currency_code": "643", "load_date": LO, "line_no": n}
+        for n, (start, end) in enumerate([(LO, d("2018-01-03")), (d("2018-01-05"), d("2018-01-06"))])])
+    islands = temporal.account_islands(ingest.ok_accounts(ingest.load_accounts(accounts)), LO, HI)
+    parts = spark.createDataFrame(
+        [(d(f"2018-01-0{day}"), 1, money(credit), money(debet)) for day, credit, debet in
+         [(2, None, 5), (2, None, 6), (2, 1, None), (4, None, 100), (5, None, 2), (5, None, 3)]],
+        "on_date date, account_rk bigint, credit_amount decimal(23,8), debet_amount decimal(23,8)")
+    seed = spark.createDataFrame([(d("2017-12-31"), 1, 34, money(7))],
+                                 "on_date date, account_rk bigint, currency_rk bigint, balance_out decimal(23,8)")
+    rates = spark.createDataFrame([], "currency_rk bigint, on_date date, reduced_cource decimal(14,8)")
+    rows = marts.balances_from_legs(parts, islands, seed, rates, LO, keep_moves=True).collect()
+    assert sorted((r.on_date.day, r.credit_amount, r.debet_amount) for r in rows if r.kind == "move") == [
+        (2, money(1), money(11)), (5, None, money(5))]
+    balances = [(1, money(7)), (2, money(17)), (3, money(17)), (5, money(5)), (6, money(5)), (31, money(7))]
+    assert sorted((r.on_date.day, r.balance_out) for r in rows if r.kind != "move") == balances
+    plain = marts.balances_from_legs(parts, islands, seed, rates, LO).collect()
+    assert sorted((r.on_date.day, r.balance_out) for r in plain) == balances
