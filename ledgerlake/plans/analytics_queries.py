@@ -465,25 +465,27 @@ def balance_identity_check(spark: SparkSession, folder: str) -> DataFrame:
     One pass over the combined balance and movement rows: each day row
     counts towards its month (days, type, closing balance), each month-end
     balance opens the next month, each movement adds to its month's net.
+    Account types are compared by their sign: numbers are aggregated without
+    sorting the rows first.
     """
     ledger = Ledger(spark, folder)
     rows = ledger.mart_rows()
     month = F.trunc("on_date", "month")
     none = F.lit(None)
-    entry = "struct<month:date,day:int,char_type:string,on_date:date,balance:decimal(23,8)," \
+    entry = "struct<month:date,day:int,sign:int,on_date:date,balance:decimal(23,8)," \
             "opening:decimal(23,8),opens:boolean,net:decimal(23,8)>"
 
-    def item(month_col, day, char_type, on_date, balance, opening, opens, net):
-        return F.struct(month_col.alias("month"), day.alias("day"), char_type.alias("char_type"),
+    def item(month_col, day, sign, on_date, balance, opening, opens, net):
+        return F.struct(month_col.alias("month"), day.alias("day"), sign.alias("sign"),
                         on_date.alias("on_date"), balance.alias("balance"),
                         opening.alias("opening"), opens.alias("opens"), net.alias("net"))
 
     no_money = null_money()
-    as_day = item(month, F.lit(1), F.col("char_type"), F.col("on_date"), F.col("balance_out"),
+    as_day = item(month, F.lit(1), sign_of(F.col("char_type")).cast("int"), F.col("on_date"), F.col("balance_out"),
                   no_money, F.lit(None).cast("boolean"), no_money)
-    as_opening = item(F.date_add("on_date", 1), F.lit(0), none.cast("string"),
+    as_opening = item(F.date_add("on_date", 1), F.lit(0), none.cast("int"),
                       none.cast("date"), no_money, F.col("balance_out"), F.lit(True), no_money)
-    as_move = item(month, F.lit(0), none.cast("string"), none.cast("date"), no_money, no_money,
+    as_move = item(month, F.lit(0), none.cast("int"), none.cast("date"), no_money, no_money,
                    F.lit(None).cast("boolean"),
                    (zero_if_null(F.col("debet_amount")) - zero_if_null(F.col("credit_amount")))
                    .cast(MONEY))
@@ -497,14 +499,14 @@ def balance_identity_check(spark: SparkSession, folder: str) -> DataFrame:
     per_month = (rows.select("account_rk", F.inline(entries))
                  .where(F.col("month") >= F.lit(ledger.lo))
                  .groupBy("month", "account_rk")
-                 .agg(F.sum("day").alias("days"), F.min("char_type").alias("first_type"),
-                      F.max("char_type").alias("char_type"),
+                 .agg(F.sum("day").alias("days"), F.min("sign").alias("least_sign"),
+                      F.max("sign").alias("sign"),
                       F.max_by("balance", "on_date").alias("closing"),
                       F.max("opening").alias("opening"), F.max("opens").alias("opens"),
                       F.sum("net").alias("net")))
     covered = per_month.where((F.col("days") == F.dayofmonth(F.last_day("month")))
-                              & F.col("opens") & (F.col("first_type") == F.col("char_type")))
-    movement = (sign_of(F.col("char_type")) * zero_if_null(F.col("net"))).cast(MONEY)
+                              & F.col("opens") & (F.col("least_sign") == F.col("sign")))
+    movement = (F.col("sign") * zero_if_null(F.col("net"))).cast(MONEY)
     return covered.select(
         "month", "account_rk", "opening", movement.alias("movement"), "closing",
         (zero_if_null(F.col("opening")) + movement == F.col("closing")).alias("holds"))

@@ -122,3 +122,8 @@ def _shuffles_above(plan: str, table: str) -> int:
                          ids=lambda q: q.__name__)
 def test_posting_legs_are_shuffled_once_after_consolidation(spark, data_dir, query):
     assert _shuffles_above(_plan(query(spark, f"{data_dir}/sf0.001")), "posting") == 2
+
+
+def test_identity_check_aggregates_without_sorting_the_days(spark, data_dir):
+    plan = _plan(analytics_queries.balance_identity_check(spark, f"{data_dir}/sf0.001"))
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
