@@ -127,3 +127,9 @@ def test_posting_legs_are_shuffled_once_after_consolidation(spark, data_dir, que
 def test_identity_check_aggregates_without_sorting_the_days(spark, data_dir):
     plan = _plan(analytics_queries.balance_identity_check(spark, f"{data_dir}/sf0.001"))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_balances_carry_no_account_numbers(spark, data_dir):
+    plan = _plan(analytics_queries.daily_position_by_currency(spark, f"{data_dir}/sf0.001"))
+    rolled = plan.split("Exchange hashpartitioning(account_rk")[0]
+    assert "Window" in rolled and "account_number" not in rolled
